@@ -22,6 +22,7 @@ from fleetscope.functions.scalars import (
     to_hour,
     to_minute,
 )
+from fleetscope.operators.series import series_growth
 from fleetscope.operators.snapshots import complete_bounds, resolve_interval, snapshot_at
 
 FILE_KEY = ["server_id", "collected_at", "database_id", "file_id"]
@@ -274,3 +275,20 @@ def io_restart_detection(file_stats: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("files_seen"),
     )
     return per_collection.where(F.col("files_reset") > 0)
+
+
+def database_growth_rate(master_files: DataFrame) -> DataFrame:
+    """Per database and file type: least-squares growth of size in MB per day, with
+    the first and last size and the database's latest name."""
+    catalog = master_files.dropDuplicates(FILE_KEY)
+    per_point = catalog.groupBy("server_id", "database_id", "type_desc", "collected_at").agg(
+        (F.sum("size_pages").cast("double") / F.lit(128.0)).alias("mb"),
+        F.min("database_name").alias("database_name"),
+    )
+    keys = ["server_id", "database_id", "type_desc"]
+    grown = series_growth(per_point, keys, "mb", "mb_per_day")
+    names = per_point.groupBy(*keys).agg(F.max_by("database_name", "collected_at").alias("database_name"))
+    return grown.join(names, keys, "inner").select(
+        *keys[:2], "type_desc", "database_name", "points", "mb_per_day",
+        F.col("first_value").alias("first_mb"), F.col("last_value").alias("last_mb"),
+    )

@@ -123,3 +123,172 @@ def io_restart_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collections where file handles change or cumulative counters fall."""
     fs, _ = _inputs(spark, data_dir)
     return file_io.io_restart_detection(fs)
+
+
+def database_growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per database and file type: how fast data and log files grow."""
+    _, mf = _inputs(spark, data_dir)
+    return file_io.database_growth_rate(mf)
+
+
+# Reference SQL (DuckDB dialect, export tables registered as views) stating what
+# the jobs above return for their default parameters.  Tests compare against it.
+
+_STAMPED = """
+fs AS (SELECT DISTINCT * FROM file_stats),
+st AS (SELECT *, date_trunc('minute', collected_at) AS stamp,
+         min(collected_at) OVER (PARTITION BY server_id, date_trunc('minute', collected_at)) AS first_at
+       FROM fs),
+kept AS (SELECT * EXCLUDE (first_at) FROM st WHERE collected_at = first_at)"""
+
+_HISTORY = _STAMPED + """,
+hist AS (SELECT k.*, m.database_name, m.physical_name, m.type_desc, m.size_pages
+         FROM kept k JOIN master_files m USING (server_id, collected_at, database_id, file_id)),
+bounds AS (SELECT server_id,
+             min(stamp) FILTER (WHERE stamp >= date_trunc('minute', TIMESTAMPTZ '{start}')) AS first_stamp,
+             max(stamp) FILTER (WHERE stamp <= date_trunc('minute', TIMESTAMPTZ '{end}')) AS last_stamp
+           FROM hist GROUP BY server_id),
+fst AS (SELECT h.* FROM hist h JOIN bounds b ON h.server_id = b.server_id AND h.stamp = b.first_stamp
+        WHERE b.last_stamp IS NOT NULL),
+lst AS (SELECT h.* FROM hist h JOIN bounds b ON h.server_id = b.server_id AND h.stamp = b.last_stamp
+        WHERE b.first_stamp IS NOT NULL),
+activity AS (
+  SELECT l.server_id, l.database_id, l.file_id, l.database_name, l.physical_name, l.type_desc,
+    CASE WHEN f.file_handle IS NULL THEN l.num_of_reads ELSE l.num_of_reads - f.num_of_reads END AS r,
+    CASE WHEN f.file_handle IS NULL THEN l.num_of_writes ELSE l.num_of_writes - f.num_of_writes END AS w,
+    CASE WHEN f.file_handle IS NULL THEN l.io_stall_read_ms ELSE l.io_stall_read_ms - f.io_stall_read_ms END AS rs,
+    CASE WHEN f.file_handle IS NULL THEN l.io_stall_write_ms ELSE l.io_stall_write_ms - f.io_stall_write_ms END AS ws,
+    CASE WHEN f.file_handle IS NULL THEN l.num_of_bytes_read ELSE l.num_of_bytes_read - f.num_of_bytes_read END AS br,
+    CASE WHEN f.file_handle IS NULL THEN l.num_of_bytes_written ELSE l.num_of_bytes_written - f.num_of_bytes_written END AS bw
+  FROM lst l LEFT JOIN fst f ON l.server_id = f.server_id AND l.file_handle = f.file_handle)"""
+
+IO_STAMPED_COLLECTIONS_SQL = "WITH" + _STAMPED + """
+SELECT server_id, collected_at, stamp, database_id, file_id, file_handle, num_of_reads, num_of_writes,
+  io_stall_read_ms, io_stall_write_ms, io_stall_queued_read_ms, io_stall_queued_write_ms,
+  num_of_bytes_read, num_of_bytes_written
+FROM kept"""
+
+IO_FILE_METRICS_SQL = """
+WITH fs AS (SELECT DISTINCT * FROM file_stats)
+SELECT s.server_id, s.collected_at, s.database_id, s.file_id, s.file_handle, m.database_name, m.physical_name,
+  m.type_desc,
+  CAST(((2 * s.io_stall_read_ms * 10 + (s.num_of_reads + 1)) // (2 * (s.num_of_reads + 1))) / 10 AS DECIMAL(10,1)) AS avg_read_latency_ms,
+  CAST(((2 * s.io_stall_write_ms * 10 + (s.num_of_writes + 1)) // (2 * (s.num_of_writes + 1))) / 10 AS DECIMAL(10,1)) AS avg_write_latency_ms,
+  CAST(((2 * (s.io_stall_read_ms + s.io_stall_write_ms) * 10 + (s.num_of_reads + s.num_of_writes + 1))
+        // (2 * (s.num_of_reads + s.num_of_writes + 1))) / 10 AS DECIMAL(10,1)) AS avg_io_latency_ms,
+  CAST(((2 * m.size_pages * 100 + 128) // 256) / 100 AS DECIMAL(10,2)) AS file_size_mb,
+  s.io_stall_read_ms, s.num_of_reads, s.io_stall_write_ms, s.num_of_writes,
+  s.io_stall_read_ms + s.io_stall_write_ms AS io_stalls_ms, s.num_of_reads + s.num_of_writes AS total_io,
+  s.io_stall_queued_read_ms, s.io_stall_queued_write_ms, s.num_of_bytes_read, s.num_of_bytes_written
+FROM fs s JOIN master_files m USING (server_id, collected_at, database_id, file_id)"""
+
+RESOLVED_INTERVAL_SQL = """
+SELECT server_id,
+  min(date_trunc('minute', collected_at)) FILTER (WHERE date_trunc('minute', collected_at) >= TIMESTAMPTZ '{start}') AS first_stamp,
+  max(date_trunc('minute', collected_at)) FILTER (WHERE date_trunc('minute', collected_at) <= TIMESTAMPTZ '{end}') AS last_stamp,
+  min(date_trunc('minute', collected_at)) FILTER (WHERE date_trunc('minute', collected_at) >= TIMESTAMPTZ '{start}')
+    > max(date_trunc('minute', collected_at)) FILTER (WHERE date_trunc('minute', collected_at) <= TIMESTAMPTZ '{end}') AS is_reversed
+FROM file_stats GROUP BY server_id"""
+
+LAST_SNAPSHOT_ROWS_SQL = "WITH" + _STAMPED + """,
+b AS (SELECT server_id, max(date_trunc('minute', collected_at)) FILTER (
+        WHERE date_trunc('minute', collected_at) <= TIMESTAMPTZ '{end}') AS last_stamp
+      FROM file_stats GROUP BY server_id)
+SELECT k.server_id, k.stamp, k.database_id, k.file_id, k.file_handle, k.num_of_reads, k.num_of_writes,
+  k.io_stall_read_ms, k.io_stall_write_ms, k.num_of_bytes_read, k.num_of_bytes_written
+FROM kept k JOIN b ON k.server_id = b.server_id AND k.stamp = b.last_stamp"""
+
+IO_NEW_FILES_SQL = "WITH" + _HISTORY + """
+SELECT l.server_id, l.database_id, l.file_id, l.physical_name, l.type_desc, l.num_of_reads, l.num_of_writes,
+  l.io_stall_read_ms, l.io_stall_write_ms, l.io_stall_queued_read_ms, l.num_of_bytes_read, l.num_of_bytes_written
+FROM lst l WHERE NOT EXISTS (SELECT 1 FROM fst f WHERE f.server_id = l.server_id AND f.file_handle = l.file_handle)"""
+
+IO_COUNTER_DELTAS_SQL = "WITH" + _HISTORY + """
+SELECT l.server_id, l.database_id, l.file_id, l.physical_name, l.type_desc,
+  l.num_of_reads - f.num_of_reads AS num_of_reads, l.num_of_writes - f.num_of_writes AS num_of_writes,
+  l.io_stall_read_ms - f.io_stall_read_ms AS io_stall_read_ms, l.io_stall_write_ms - f.io_stall_write_ms AS io_stall_write_ms,
+  l.io_stall_queued_read_ms - f.io_stall_queued_read_ms AS io_stall_queued_read_ms,
+  l.num_of_bytes_read - f.num_of_bytes_read AS num_of_bytes_read,
+  l.num_of_bytes_written - f.num_of_bytes_written AS num_of_bytes_written
+FROM lst l JOIN fst f ON l.server_id = f.server_id AND l.file_handle = f.file_handle"""
+
+IO_LATENCY_REPORT_SQL = "WITH" + _HISTORY + """
+SELECT server_id, database_id, file_id, database_name, substr(physical_name, 1, 2) AS drive, type_desc,
+  r AS num_of_reads, w AS num_of_writes,
+  CASE WHEN r = 0 THEN 0 ELSE rs // r END AS read_latency_ms,
+  CASE WHEN w = 0 THEN 0 ELSE ws // w END AS write_latency_ms,
+  CASE WHEN r = 0 THEN 0 ELSE br // r END AS bytes_per_read,
+  CASE WHEN w = 0 THEN 0 ELSE bw // w END AS bytes_per_write,
+  physical_name
+FROM activity ORDER BY write_latency_ms DESC"""
+
+IO_LATENCY_BY_DATABASE_SQL = "WITH" + _HISTORY + """
+SELECT server_id, database_name, type_desc, count(*) AS files, CAST(sum(r) AS BIGINT) AS reads,
+  CAST(sum(w) AS BIGINT) AS writes, CAST(sum(rs) AS BIGINT) AS read_stall_ms, CAST(sum(ws) AS BIGINT) AS write_stall_ms,
+  CASE WHEN sum(r) = 0 THEN NULL ELSE sum(rs) / sum(r) END AS avg_read_ms,
+  CASE WHEN sum(w) = 0 THEN NULL ELSE sum(ws) / sum(w) END AS avg_write_ms
+FROM activity GROUP BY server_id, database_name, type_desc"""
+
+IO_DRIVE_SUMMARY_SQL = "WITH" + _HISTORY + """
+SELECT server_id, upper(substr(physical_name, 1, 2)) AS drive, count(*) AS files, CAST(sum(r) AS BIGINT) AS reads,
+  CAST(sum(w) AS BIGINT) AS writes, CAST(sum(rs) AS BIGINT) AS read_stall_ms, CAST(sum(ws) AS BIGINT) AS write_stall_ms,
+  CASE WHEN sum(r) = 0 THEN NULL ELSE sum(rs) / sum(r) END AS avg_read_ms,
+  CASE WHEN sum(w) = 0 THEN NULL ELSE sum(ws) / sum(w) END AS avg_write_ms
+FROM activity GROUP BY server_id, upper(substr(physical_name, 1, 2))"""
+
+_PAIRS = "WITH" + _STAMPED + """,
+pairs AS (
+  SELECT *, lag(file_handle) OVER w AS p_handle, lag(num_of_reads) OVER w AS p_r, lag(num_of_writes) OVER w AS p_w,
+    lag(io_stall_read_ms) OVER w AS p_rs, lag(io_stall_write_ms) OVER w AS p_ws,
+    lag(num_of_bytes_read) OVER w AS p_br, lag(num_of_bytes_written) OVER w AS p_bw,
+    row_number() OVER w AS n
+  FROM kept WINDOW w AS (PARTITION BY server_id, database_id, file_id ORDER BY collected_at))"""
+
+IO_LATENCY_HOURLY_SQL = _PAIRS + """
+SELECT server_id, date_trunc('hour', collected_at) AS hour,
+  CAST(sum(num_of_reads - p_r) AS BIGINT) AS reads, CAST(sum(num_of_writes - p_w) AS BIGINT) AS writes,
+  CAST(sum(io_stall_read_ms - p_rs) AS BIGINT) AS read_stall_ms, CAST(sum(io_stall_write_ms - p_ws) AS BIGINT) AS write_stall_ms,
+  CASE WHEN sum(num_of_reads - p_r) = 0 THEN NULL ELSE sum(io_stall_read_ms - p_rs) / sum(num_of_reads - p_r) END AS avg_read_ms,
+  CASE WHEN sum(num_of_writes - p_w) = 0 THEN NULL ELSE sum(io_stall_write_ms - p_ws) / sum(num_of_writes - p_w) END AS avg_write_ms
+FROM pairs
+WHERE n > 1 AND file_handle = p_handle AND num_of_reads >= p_r AND num_of_writes >= p_w
+  AND io_stall_read_ms >= p_rs AND io_stall_write_ms >= p_ws AND num_of_bytes_read >= p_br AND num_of_bytes_written >= p_bw
+GROUP BY server_id, date_trunc('hour', collected_at)"""
+
+IO_RESTART_DETECTION_SQL = _PAIRS + """
+SELECT server_id, collected_at,
+  count(*) FILTER (WHERE n > 1 AND (file_handle <> p_handle OR num_of_reads < p_r OR num_of_writes < p_w)) AS files_reset,
+  count(*) AS files_seen
+FROM pairs GROUP BY server_id, collected_at
+HAVING count(*) FILTER (WHERE n > 1 AND (file_handle <> p_handle OR num_of_reads < p_r OR num_of_writes < p_w)) > 0"""
+
+DATABASE_GROWTH_RATE_SQL = """
+WITH m AS (SELECT DISTINCT * FROM master_files),
+p AS (SELECT server_id, database_id, type_desc, collected_at, sum(size_pages) / 128.0 AS mb,
+        min(database_name) AS database_name
+      FROM m GROUP BY server_id, database_id, type_desc, collected_at)
+SELECT server_id, database_id, type_desc, arg_max(database_name, collected_at) AS database_name,
+  count(*) AS points,
+  regr_slope(mb, epoch_us(collected_at) / 86400000000.0) AS mb_per_day,
+  CAST(arg_min(mb, collected_at) AS DOUBLE) AS first_mb, CAST(arg_max(mb, collected_at) AS DOUBLE) AS last_mb
+FROM p GROUP BY server_id, database_id, type_desc HAVING count(*) >= 2"""
+
+
+def _params(sql: str) -> str:
+    return sql.replace("{start}", DEFAULT_START).replace("{end}", DEFAULT_END)
+
+
+ORACLE_SQL = {
+    "io_stamp_snapshot": IO_STAMPED_COLLECTIONS_SQL,
+    "io_file_metrics": IO_FILE_METRICS_SQL,
+    "resolve_interval": _params(RESOLVED_INTERVAL_SQL),
+    "snapshot_at": _params(LAST_SNAPSHOT_ROWS_SQL),
+    "io_new_files": _params(IO_NEW_FILES_SQL),
+    "io_counter_deltas": _params(IO_COUNTER_DELTAS_SQL),
+    "io_latency_report": _params(IO_LATENCY_REPORT_SQL),
+    "io_latency_by_database": _params(IO_LATENCY_BY_DATABASE_SQL),
+    "io_drive_summary": _params(IO_DRIVE_SUMMARY_SQL),
+    "io_latency_hourly": IO_LATENCY_HOURLY_SQL,
+    "io_restart_detection": IO_RESTART_DETECTION_SQL,
+    "database_growth_rate": DATABASE_GROWTH_RATE_SQL,
+}
