@@ -207,3 +207,250 @@ def memory_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def memory_distribution_delta(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Change in MB per distribution row between two times."""
     return mt.memory_distribution_delta(memory_distribution(spark, data_dir), start, end)
+
+
+# Reference SQL (DuckDB dialect, export tables registered as views) stating what
+# the jobs above return.  Tests compare against it.
+
+_SELECTED = """
+pc AS (SELECT DISTINCT * FROM perf_counters),
+si AS (SELECT server_id, collected_at, service_name,
+         CAST(split_part(product_version, '.', 1) AS INTEGER) < 11 AS is_old,
+         CASE WHEN upper(service_name) = 'MSSQLSERVER' THEN 'sqlserver:' ELSE 'mssql$' || lower(service_name) || ':' END AS prefix
+       FROM server_info),
+j AS (SELECT pc.*, si.is_old, si.prefix, lower(rtrim(pc.object_name)) AS obj, lower(rtrim(pc.counter_name)) AS ctr,
+        lower(rtrim(pc.instance_name)) AS inst
+      FROM pc JOIN si USING (server_id, collected_at)),
+selected AS (
+  SELECT server_id, collected_at, object_name, counter_name, instance_name, cntr_value, is_old FROM j
+  WHERE starts_with(obj, prefix) AND (
+    (substr(obj, length(prefix) + 1) IN ('buffer node', 'buffer manager', 'memory node', 'plan cache')
+       AND (contains(ctr || ' ', 'pages ') OR contains(ctr, 'node memory (kb)') OR ctr = 'page life expectancy'))
+    OR (substr(obj, length(prefix) + 1) = 'memory manager' AND ctr IN (
+       'memory grants outstanding', 'memory grants pending', 'granted workspace memory (kb)',
+       'maximum workspace memory (kb)', 'target server memory (kb)', 'total server memory (kb)',
+       'connection memory (kb)', 'lock memory (kb)', 'optimizer memory (kb)', 'sql cache memory (kb)',
+       'free memory (kb)', 'reserved server memory (kb)', 'database cache memory (kb)',
+       'stolen server memory (kb)', 'log pool memory (kb)'))
+    OR (substr(obj, length(prefix) + 1) = 'cursor manager by type' AND ctr = 'cursor memory usage' AND inst = '_total'))),
+classified AS (
+  SELECT server_id, collected_at,
+    CASE WHEN contains(lower(object_name), 'memory manager') THEN 'Memory Manager'
+         WHEN contains(lower(object_name), 'buffer manager') THEN 'Buffer Manager'
+         WHEN contains(lower(object_name), 'plan cache') THEN 'Plan Cache'
+         WHEN contains(lower(object_name), 'buffer node') THEN 'Buffer Node'
+         WHEN contains(lower(object_name), 'memory node') THEN 'Memory Node'
+         WHEN contains(lower(object_name), 'cursor') THEN 'Cursor'
+         WHEN contains(lower(object_name), 'databases') THEN 'Databases' END AS family,
+    rtrim(counter_name) AS counter_name, rtrim(instance_name) AS instance_name,
+    split_part(rtrim(counter_name), ' ', 1) AS short_name, cntr_value, is_old
+  FROM selected),
+normalized AS (
+  SELECT server_id, collected_at, family,
+    trim(regexp_replace(regexp_replace(counter_name, ' \\(KB\\)', '', 'i'), ' [Pp]ages$', '')) AS name,
+    instance_name, short_name,
+    CASE WHEN lower(counter_name) LIKE '%pages'
+           THEN CAST(sign(cntr_value) * ((2 * abs(cntr_value) * 100 + 128) // 256) / 100 AS DECIMAL(20,2))
+         WHEN lower(counter_name) LIKE '%(kb)' OR lower(counter_name) = 'cursor memory usage'
+           THEN CAST(sign(cntr_value) * ((2 * abs(cntr_value) * 100 + 1024) // 2048) / 100 AS DECIMAL(20,2))
+         ELSE CAST(cntr_value AS DECIMAL(20,2)) END AS value_mb,
+    cntr_value, is_old
+  FROM classified)"""
+
+_HEALTH = _SELECTED + """,
+ple AS (
+  SELECT c.*, (SELECT count(DISTINCT instance_name) FROM classified n WHERE n.server_id = c.server_id
+                 AND n.collected_at = c.collected_at AND n.family = 'Buffer Node') AS nodes
+  FROM classified c WHERE c.family IN ('Buffer Manager', 'Buffer Node') AND lower(c.counter_name) = 'page life expectancy'),
+cache AS (
+  SELECT server_id, collected_at, 'Buffer Manager' AS family, instance_name,
+    CAST(sign(cntr_value) * ((2 * abs(cntr_value) * 100 + 1024) // 2048) / 100 AS DECIMAL(20,2)) AS cache_mb
+  FROM classified WHERE NOT is_old AND family = 'Memory Manager' AND lower(counter_name) = 'database cache memory (kb)'
+  UNION ALL
+  SELECT server_id, collected_at, family, instance_name,
+    CAST(sign(cntr_value) * ((2 * abs(cntr_value) * 100 + 128) // 256) / 100 AS DECIMAL(20,2))
+  FROM classified WHERE is_old AND family IN ('Buffer Manager', 'Buffer Node') AND lower(counter_name) = 'database pages'),
+hrows AS (
+  SELECT server_id, collected_at, counter_name, cntr_value AS value, CAST(NULL AS BIGINT) AS recommended_minimum
+  FROM classified WHERE family = 'Memory Manager'
+    AND lower(counter_name) IN ('memory grants outstanding', 'memory grants pending')
+  UNION ALL
+  SELECT p.server_id, p.collected_at,
+    CASE WHEN p.family = 'Buffer Node' THEN p.counter_name || ' (Node: ' || p.instance_name || ')' ELSE p.counter_name END,
+    p.cntr_value,
+    CASE WHEN c.cache_mb IS NOT NULL THEN CAST(greatest(300, ceil(c.cache_mb * 5 / 4096) * 60) AS BIGINT) END
+  FROM ple p LEFT JOIN cache c USING (server_id, collected_at, family, instance_name)
+  WHERE p.family = 'Buffer Manager' OR p.nodes >= 2),
+health AS (
+  SELECT server_id, collected_at,
+    CAST(row_number() OVER (PARTITION BY server_id, collected_at ORDER BY counter_name DESC) AS INTEGER) AS row_no,
+    counter_name, value, recommended_minimum
+  FROM hrows)"""
+
+_CONFIG = _SELECTED + """,
+tt AS (
+  SELECT server_id, collected_at,
+    max(CASE WHEN NOT is_old AND family = 'Memory Manager' AND lower(counter_name) = 'target server memory (kb)'
+               THEN CAST(((2 * cntr_value * 100 + 1024) // 2048) / 100 AS DECIMAL(15,2))
+             WHEN is_old AND family = 'Buffer Manager' AND lower(counter_name) = 'target pages'
+               THEN CAST(((2 * cntr_value * 100 + 128) // 256) / 100 AS DECIMAL(15,2)) END) AS target_mb,
+    max(CASE WHEN NOT is_old AND family = 'Memory Manager' AND lower(counter_name) = 'total server memory (kb)'
+               THEN CAST(((2 * cntr_value * 100 + 1024) // 2048) / 100 AS DECIMAL(15,2))
+             WHEN is_old AND family = 'Buffer Manager' AND lower(counter_name) = 'total pages'
+               THEN CAST(((2 * cntr_value * 100 + 128) // 256) / 100 AS DECIMAL(15,2)) END) AS total_mb
+  FROM classified GROUP BY server_id, collected_at),
+config AS (
+  SELECT s.server_id, s.collected_at,
+    CAST(list_filter(s.configurations, lambda c: lower(rtrim(c.name)) = 'min server memory (mb)')[1].value_in_use AS DECIMAL(15,2)) AS min_server_mb,
+    CAST(list_filter(s.configurations, lambda c: lower(rtrim(c.name)) = 'max server memory (mb)')[1].value_in_use AS DECIMAL(15,2)) AS max_server_mb,
+    tt.target_mb, tt.total_mb, CAST(s.physical_mb AS DECIMAL(15,2)) AS physical_mb,
+    CAST(sign(s.locked_page_allocations_kb) * ((2 * abs(s.locked_page_allocations_kb) * 100 + 1024) // 2048) / 100 AS DECIMAL(15,2)) AS locked_pages_mb,
+    1 AS row_no
+  FROM server_info s LEFT JOIN tt USING (server_id, collected_at))"""
+
+_BOUNDS = """
+bounds AS (SELECT server_id,
+             min(collected_at) FILTER (WHERE collected_at >= date_trunc('minute', TIMESTAMPTZ '{start}')) AS first_at,
+             max(collected_at) FILTER (WHERE collected_at <= date_trunc('minute', TIMESTAMPTZ '{end}')) AS last_at
+           FROM {rows} GROUP BY server_id)"""
+
+SELECT_MEMORY_COUNTERS_SQL = "WITH" + _SELECTED + """
+SELECT server_id, collected_at, object_name, counter_name, instance_name, cntr_value FROM selected"""
+
+CLASSIFY_COUNTERS_SQL = "WITH" + _SELECTED + """
+SELECT server_id, collected_at, family, counter_name, instance_name, short_name, cntr_value FROM classified"""
+
+NORMALIZE_COUNTER_UNITS_SQL = "WITH" + _SELECTED + """
+SELECT server_id, collected_at, family, name, instance_name, short_name, value_mb, cntr_value FROM normalized"""
+
+DROP_SUPERSEDED_COUNTERS_SQL = "WITH" + _SELECTED + """
+SELECT server_id, collected_at, family, name, instance_name, short_name, value_mb FROM normalized b
+WHERE NOT (b.family IN ('Buffer Manager', 'Buffer Node') AND EXISTS (
+  SELECT 1 FROM normalized m WHERE m.server_id = b.server_id AND m.collected_at = b.collected_at
+    AND m.family = CASE b.family WHEN 'Buffer Manager' THEN 'Memory Manager' ELSE 'Memory Node' END
+    AND lower(m.short_name) = lower(b.short_name)))"""
+
+MEMORY_HEALTH_SQL = "WITH" + _HEALTH + "\nSELECT * FROM health"
+
+MEMORY_CONFIG_SQL = "WITH" + _CONFIG + "\nSELECT * FROM config"
+
+MEMORY_HEALTH_DELTA_SQL = "WITH" + _HEALTH + "," + _BOUNDS.replace("{rows}", "health") + """
+SELECT f.server_id, f.row_no, f.counter_name, f.value AS start_value, l.value AS end_value, l.value - f.value AS delta
+FROM health f JOIN bounds b ON f.server_id = b.server_id AND f.collected_at = b.first_at
+JOIN health l ON l.server_id = b.server_id AND l.collected_at = b.last_at AND l.row_no = f.row_no
+  AND l.counter_name = f.counter_name
+ORDER BY f.server_id, f.row_no"""
+
+MEMORY_CONFIG_DELTA_SQL = "WITH" + _CONFIG + "," + _BOUNDS.replace("{rows}", "config") + """
+SELECT f.server_id, f.target_mb AS start_target_mb, l.target_mb AS end_target_mb,
+  CAST(l.target_mb - f.target_mb AS DECIMAL(16,2)) AS delta_target_mb,
+  f.total_mb AS start_total_mb, l.total_mb AS end_total_mb, CAST(l.total_mb - f.total_mb AS DECIMAL(16,2)) AS delta_total_mb,
+  f.locked_pages_mb AS start_locked_pages_mb, l.locked_pages_mb AS end_locked_pages_mb,
+  CAST(l.locked_pages_mb - f.locked_pages_mb AS DECIMAL(16,2)) AS delta_locked_pages_mb
+FROM config f JOIN bounds b ON f.server_id = b.server_id AND f.collected_at = b.first_at
+JOIN config l ON l.server_id = b.server_id AND l.collected_at = b.last_at"""
+
+MEMORY_PRESSURE_HOURLY_SQL = "WITH" + _SELECTED + """
+SELECT server_id, date_trunc('hour', collected_at) AS hour, count(DISTINCT collected_at) AS collections,
+  max(cntr_value) FILTER (WHERE family = 'Memory Manager' AND lower(counter_name) = 'memory grants pending') AS max_grants_pending,
+  min(cntr_value) FILTER (WHERE family = 'Buffer Manager' AND lower(counter_name) = 'page life expectancy') AS min_ple,
+  avg(cntr_value) FILTER (WHERE family = 'Buffer Manager' AND lower(counter_name) = 'page life expectancy') AS avg_ple
+FROM classified GROUP BY ALL"""
+
+PLE_LOW_RUNS_SQL = "WITH" + _HEALTH + """,
+p AS (SELECT server_id, collected_at, value, coalesce(value < recommended_minimum, false) AS low,
+        row_number() OVER (PARTITION BY server_id ORDER BY collected_at) AS idx
+      FROM health WHERE counter_name = 'Page life expectancy'),
+g AS (SELECT *, idx - row_number() OVER (PARTITION BY server_id ORDER BY idx) AS grp FROM p WHERE low)
+SELECT server_id, min(collected_at) AS run_start, max(collected_at) AS run_end, count(*) AS collections,
+  min(value) AS min_value
+FROM g GROUP BY server_id, grp"""
+
+MEMORY_SETTING_CHANGES_SQL = """
+WITH s AS (SELECT server_id, collected_at, unnest(configurations) AS c FROM server_info),
+v AS (SELECT server_id, collected_at, c.name AS name, c.value_in_use AS value FROM s),
+l AS (SELECT *, lag(value) OVER w AS old_value, row_number() OVER w AS n FROM v
+      WINDOW w AS (PARTITION BY server_id, name ORDER BY collected_at))
+SELECT server_id, name, collected_at AS changed_at, old_value, value AS new_value
+FROM l WHERE n > 1 AND value IS DISTINCT FROM old_value"""
+
+SERVER_INVENTORY_SQL = """
+SELECT server_id, max(collected_at) AS last_collected_at, arg_max(product_version, collected_at) AS product_version,
+  CAST(split_part(arg_max(product_version, collected_at), '.', 1) AS INTEGER) AS major,
+  CAST(split_part(arg_max(product_version, collected_at), '.', 1) AS INTEGER) < 11 AS is_old,
+  arg_max(service_name, collected_at) AS service_name, arg_max(physical_mb, collected_at) AS physical_mb,
+  list_filter(arg_max(configurations, collected_at), lambda c: c.name = 'max server memory (MB)')[1].value_in_use AS max_server_mb,
+  count(*) AS collections
+FROM server_info GROUP BY server_id"""
+
+PERF_COUNTER_DIFF_SQL = """
+WITH p AS (SELECT DISTINCT server_id, collected_at, rtrim(object_name) AS object_name, rtrim(counter_name) AS counter_name,
+             rtrim(instance_name) AS instance_name, cntr_value FROM perf_counters),""" + _BOUNDS.replace("{rows}", "p") + """
+SELECT f.server_id, f.object_name, f.counter_name, f.instance_name, f.cntr_value AS start_value,
+  l.cntr_value AS end_value, l.cntr_value - f.cntr_value AS delta
+FROM p f JOIN bounds b ON f.server_id = b.server_id AND f.collected_at = b.first_at
+JOIN p l ON l.server_id = b.server_id AND l.collected_at = b.last_at AND l.object_name = f.object_name
+  AND l.counter_name = f.counter_name AND l.instance_name = f.instance_name"""
+
+CLERK_USAGE_SQL = """
+WITH c AS (SELECT DISTINCT m.*, CAST(split_part(s.product_version, '.', 1) AS INTEGER) < 11 AS is_old
+           FROM memory_clerks m JOIN server_info s USING (server_id, collected_at)
+           WHERE m.type <> 'MEMORYCLERK_SQLQERESERVATIONS'),
+u AS (SELECT server_id, collected_at, type, 'pages' AS kind, pages_kb AS kb FROM c WHERE NOT is_old
+      UNION ALL SELECT server_id, collected_at, type, 'single_pages', single_pages_kb FROM c WHERE is_old
+      UNION ALL SELECT server_id, collected_at, type, 'multi_pages', multi_pages_kb FROM c WHERE is_old
+      UNION ALL SELECT server_id, collected_at, type, 'virtual', virtual_memory_committed_kb FROM c
+      UNION ALL SELECT server_id, collected_at, type, 'awe', awe_allocated_kb FROM c)
+SELECT server_id, collected_at, type, kind,
+  CAST(((2 * sum(kb) * 100 + 1024) // 2048) / 100 AS DECIMAL(20,2)) AS mb
+FROM u WHERE kb > 0 GROUP BY ALL"""
+
+CLERK_GROWTH_RATE_SQL = """
+WITH c AS (SELECT DISTINCT m.*, CAST(split_part(s.product_version, '.', 1) AS INTEGER) < 11 AS is_old
+           FROM memory_clerks m JOIN server_info s USING (server_id, collected_at)),
+k AS (SELECT server_id, collected_at, type,
+        sum(CASE WHEN is_old THEN coalesce(single_pages_kb, 0) + coalesce(multi_pages_kb, 0)
+                 ELSE coalesce(pages_kb, 0) END) AS kb
+      FROM c GROUP BY ALL)
+SELECT server_id, type, count(*) AS points, regr_slope(kb, epoch_us(collected_at) / 86400000000.0) AS kb_per_day,
+  CAST(arg_min(kb, collected_at) AS BIGINT) AS first_kb, CAST(arg_max(kb, collected_at) AS BIGINT) AS last_kb
+FROM k GROUP BY server_id, type HAVING count(*) >= 2"""
+
+FOREIGN_MEMORY_NODE_SQL = "WITH" + _SELECTED + """
+SELECT server_id, collected_at, 1150 AS node_id, 1000 AS parent_id, 'Foreign Node Memory' AS name,
+  CAST(((2 * sum(cntr_value) * 100 + 1024) // 2048) / 100 AS DECIMAL(20,2)) AS mb
+FROM classified WHERE family = 'Memory Node' AND lower(counter_name) = 'foreign node memory (kb)'
+GROUP BY server_id, collected_at HAVING sum(cntr_value) > 0"""
+
+WORKSPACE_NODES_SQL = """
+WITH k AS (SELECT server_id, collected_at,
+             CAST(((2 * coalesce(list_sum(semaphores_used_kb), 0) * 100 + 1024) // 2048) / 100 AS DECIMAL(20,2)) AS mb
+           FROM server_info)
+SELECT server_id, collected_at, 1111 AS node_id, 1110 AS parent_id, 'Used Workspace Memory' AS name, mb FROM k
+UNION ALL
+SELECT server_id, collected_at, 1221, 1220, 'Used Workspace Memory', mb FROM k"""
+
+
+def _params(sql: str) -> str:
+    return sql.replace("{start}", DEFAULT_START).replace("{end}", DEFAULT_END)
+
+
+ORACLE_SQL = {
+    "select_memory_counters": SELECT_MEMORY_COUNTERS_SQL,
+    "classify_counters": CLASSIFY_COUNTERS_SQL,
+    "normalize_counter_units": NORMALIZE_COUNTER_UNITS_SQL,
+    "drop_superseded_counters": DROP_SUPERSEDED_COUNTERS_SQL,
+    "memory_health": MEMORY_HEALTH_SQL,
+    "memory_config": MEMORY_CONFIG_SQL,
+    "memory_health_delta": _params(MEMORY_HEALTH_DELTA_SQL),
+    "memory_config_delta": _params(MEMORY_CONFIG_DELTA_SQL),
+    "memory_pressure_hourly": MEMORY_PRESSURE_HOURLY_SQL,
+    "ple_low_runs": PLE_LOW_RUNS_SQL,
+    "memory_setting_changes": MEMORY_SETTING_CHANGES_SQL,
+    "server_inventory": SERVER_INVENTORY_SQL,
+    "perf_counter_diff": _params(PERF_COUNTER_DIFF_SQL),
+    "clerk_usage": CLERK_USAGE_SQL,
+    "clerk_growth_rate": CLERK_GROWTH_RATE_SQL,
+    "foreign_memory_node": FOREIGN_MEMORY_NODE_SQL,
+    "workspace_nodes": WORKSPACE_NODES_SQL,
+}
