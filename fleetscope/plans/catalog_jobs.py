@@ -114,3 +114,147 @@ def decode_work_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each start event's work message decoded from its first Stat element."""
     (events,) = _read(spark, data_dir, "work_events")
     return work_events.decode_work_messages(events)
+
+
+# Reference SQL (DuckDB dialect, export tables registered as views) stating what
+# the jobs above return.  Tests compare against it.
+
+_EXPANDED = """
+obj AS (SELECT DISTINCT * FROM db_objects),
+refs AS (
+  SELECT DISTINCT d.server_id, d.database_name, d.referencing_id, o.object_id AS referenced_id,
+    o.type_desc AS referenced_type
+  FROM dependencies d JOIN obj o ON o.server_id = d.server_id AND o.database_name = d.database_name
+    AND o.schema_name = d.referenced_schema_name AND o.object_name = d.referenced_entity_name
+  WHERE d.referenced_minor_id = 0 AND d.referenced_schema_name IS NOT NULL),
+ex AS (SELECT unnest(['VIEW', 'SQL_INLINE_TABLE_VALUED_FUNCTION', 'SQL_STORED_PROCEDURE', 'CLR_STORED_PROCEDURE',
+         'SQL_SCALAR_FUNCTION', 'CLR_SCALAR_FUNCTION', 'SQL_TABLE_VALUED_FUNCTION', 'CLR_TABLE_VALUED_FUNCTION']) AS t),
+roots AS (SELECT server_id, database_name, object_id AS root_id FROM obj WHERE type_desc IN (SELECT t FROM ex)),
+hops AS (
+  SELECT r.server_id, r.database_name, r.root_id, e.referenced_id AS object_id, e.referenced_type AS type_desc, 1 AS hop
+  FROM roots r JOIN refs e ON e.server_id = r.server_id AND e.database_name = r.database_name AND e.referencing_id = r.root_id
+  UNION ALL
+  SELECT r.server_id, r.database_name, r.root_id, e2.referenced_id, e2.referenced_type, 2
+  FROM roots r JOIN refs e1 ON e1.server_id = r.server_id AND e1.database_name = r.database_name AND e1.referencing_id = r.root_id
+  JOIN refs e2 ON e2.server_id = r.server_id AND e2.database_name = r.database_name AND e2.referencing_id = e1.referenced_id
+  WHERE e1.referenced_type IN (SELECT t FROM ex)),
+expanded AS (SELECT server_id, database_name, root_id, object_id, type_desc, min(hop) AS hop FROM hops GROUP BY ALL),
+targets AS (
+  SELECT x.server_id, x.database_name, x.root_id, x.object_id, s.stats_id, o.schema_name, o.object_name, s.stat_name
+  FROM expanded x
+  JOIN (SELECT DISTINCT * FROM stats_catalog) s ON s.server_id = x.server_id AND s.database_name = x.database_name
+    AND s.object_id = x.object_id AND s.last_updated IS NOT NULL
+  JOIN obj o ON o.server_id = x.server_id AND o.database_name = x.database_name AND o.object_id = x.object_id
+  WHERE x.type_desc IN ('USER_TABLE', 'VIEW')),
+worklist AS (
+  SELECT server_id, database_name,
+    CAST(row_number() OVER (PARTITION BY server_id, database_name ORDER BY stat_name, schema_name, object_name) AS INTEGER) AS work_id,
+    schema_name, object_name, stat_name, 0 AS maxdop, false AS fullscan
+  FROM (SELECT DISTINCT server_id, database_name, schema_name, object_name, stat_name FROM targets))"""
+
+RESOLVE_REFERENCES_SQL = "WITH" + _EXPANDED + "\nSELECT * FROM refs"
+EXPAND_DEPENDENCIES_SQL = "WITH" + _EXPANDED + "\nSELECT * FROM expanded"
+STATISTICS_TARGETS_SQL = "WITH" + _EXPANDED + "\nSELECT * FROM targets"
+STATISTICS_WORKLIST_SQL = "WITH" + _EXPANDED + "\nSELECT * FROM worklist"
+
+STATISTICS_COMMANDS_SQL = "WITH" + _EXPANDED + """
+SELECT server_id, database_name, work_id, schema_name, object_name, stat_name,
+  'use [' || replace(database_name, ']', ']]') || ']; UPDATE STATISTICS [' || replace(schema_name, ']', ']]') || '].['
+    || replace(object_name, ']', ']]') || '] ([' || replace(stat_name, ']', ']]') || ']) with maxdop=0;' AS command
+FROM worklist"""
+
+OBJECT_IMPACT_SQL = "WITH" + _EXPANDED + """
+SELECT x.server_id, x.database_name, x.object_id, o.schema_name, o.object_name,
+  count(DISTINCT x.root_id) AS routines, count(DISTINCT x.root_id) FILTER (WHERE x.hop = 1) AS direct
+FROM expanded x JOIN obj o USING (server_id, database_name, object_id)
+WHERE x.type_desc IN ('USER_TABLE', 'VIEW') GROUP BY ALL"""
+
+UNRESOLVED_REFERENCES_SQL = """
+WITH d AS (SELECT DISTINCT server_id, database_name, referencing_id, referenced_database_name, referenced_schema_name,
+             referenced_entity_name FROM dependencies WHERE referenced_minor_id = 0),
+r AS (SELECT d.*,
+        CASE WHEN referenced_schema_name IS NULL THEN 'no_schema'
+             WHEN referenced_database_name IS NOT NULL AND referenced_database_name <> database_name THEN 'other_database'
+             WHEN NOT EXISTS (SELECT 1 FROM db_objects o WHERE o.server_id = d.server_id AND o.database_name = d.database_name
+                                AND o.schema_name = d.referenced_schema_name AND o.object_name = d.referenced_entity_name)
+               THEN 'not_found' END AS reason
+      FROM d)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+DEPENDENCY_CLOSURE_SQL = "WITH" + _EXPANDED + """,
+walk AS (
+  WITH RECURSIVE w(server_id, database_name, source_id, target_id, hops, path) AS (
+    SELECT server_id, database_name, referencing_id, referenced_id, 1, [referencing_id, referenced_id] FROM refs
+    UNION ALL
+    SELECT w.server_id, w.database_name, w.source_id, e.referenced_id, w.hops + 1, list_append(w.path, e.referenced_id)
+    FROM w JOIN refs e ON e.server_id = w.server_id AND e.database_name = w.database_name AND e.referencing_id = w.target_id
+    WHERE NOT list_contains(list_slice(w.path, 2, len(w.path)), e.referenced_id) AND w.target_id <> w.source_id)
+  SELECT * FROM w)
+SELECT server_id, database_name, source_id, target_id, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY ALL"""
+
+STALE_STATISTICS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM stats_catalog WHERE last_updated IS NOT NULL),
+j AS (SELECT s.server_id, s.database_name, s.object_id, s.stats_id, o.schema_name, o.object_name, s.stat_name,
+        CASE WHEN s.rows = 0 THEN NULL ELSE CAST(s.modification_counter AS DOUBLE) / s.rows END AS mod_ratio,
+        (epoch_us(TIMESTAMPTZ '{now}') - epoch_us(s.last_updated)) / 86400000000.0 AS age_days
+      FROM s JOIN (SELECT DISTINCT * FROM db_objects) o USING (server_id, database_name, object_id))
+SELECT *, CAST(row_number() OVER (PARTITION BY server_id, database_name
+                 ORDER BY mod_ratio DESC NULLS LAST, stat_name, object_id, stats_id) AS INTEGER) AS rank
+FROM j"""
+
+_LOG = """
+log AS (SELECT server_id, database_name, schema_name, object_name, stat_name,
+          min(event_time) FILTER (WHERE phase = 'start') AS begin_time,
+          max(event_time) FILTER (WHERE phase = 'finish') AS end_time
+        FROM work_events GROUP BY ALL HAVING min(event_time) FILTER (WHERE phase = 'start') IS NOT NULL)"""
+
+WORK_LOG_SQL = "WITH" + _LOG + "\nSELECT * FROM log"
+
+RUNNING_WORK_SQL = "WITH" + _LOG + """
+SELECT server_id, database_name, schema_name, object_name, stat_name, begin_time FROM log WHERE end_time IS NULL"""
+
+PENDING_WORK_SQL = "WITH" + _EXPANDED + """
+SELECT server_id, database_name, work_id, schema_name, object_name, stat_name FROM worklist w
+WHERE NOT EXISTS (SELECT 1 FROM work_events e WHERE e.phase = 'start' AND e.server_id = w.server_id
+  AND e.database_name = w.database_name AND e.schema_name = w.schema_name AND e.object_name = w.object_name
+  AND e.stat_name = w.stat_name)"""
+
+MAINTENANCE_STATUS_SQL = """
+WITH g AS (SELECT server_id, database_name, schema_name, object_name, stat_name,
+             min(event_time) FILTER (WHERE phase = 'start') AS begin_time,
+             max(event_time) FILTER (WHERE phase = 'finish') AS end_time,
+             count(DISTINCT event_id) FILTER (WHERE phase = 'start') AS starts
+           FROM work_events GROUP BY ALL)
+SELECT server_id, database_name, schema_name, object_name, stat_name, begin_time, end_time,
+  CASE WHEN end_time IS NULL THEN 'running' ELSE 'done' END AS status,
+  CASE WHEN end_time IS NOT NULL THEN (epoch_us(end_time) - epoch_us(begin_time)) / 1000000.0 END AS duration_s, starts
+FROM g WHERE begin_time IS NOT NULL"""
+
+DECODE_WORK_MESSAGES_SQL = """
+WITH f AS (SELECT event_id, regexp_extract(message_body, '<Stat>(.*?)</Stat>', 1) AS s FROM work_events
+           WHERE message_body IS NOT NULL)
+SELECT event_id,
+  CAST(regexp_extract(s, '<id>(.*?)</id>', 1) AS BIGINT) AS work_id,
+  replace(regexp_extract(s, '<name_schema>(.*?)</name_schema>', 1), '&amp;', '&') AS schema_name,
+  replace(regexp_extract(s, '<name_object>(.*?)</name_object>', 1), '&amp;', '&') AS object_name,
+  replace(regexp_extract(s, '<name_stat>(.*?)</name_stat>', 1), '&amp;', '&') AS stat_name,
+  CAST(regexp_extract(s, '<maxdop_work>(.*?)</maxdop_work>', 1) AS INTEGER) AS maxdop,
+  CAST(regexp_extract(s, '<fullscan_work>(.*?)</fullscan_work>', 1) AS INTEGER) <> 0 AS fullscan
+FROM f"""
+
+ORACLE_SQL = {
+    "resolve_references": RESOLVE_REFERENCES_SQL,
+    "unresolved_references": UNRESOLVED_REFERENCES_SQL,
+    "expand_dependencies": EXPAND_DEPENDENCIES_SQL,
+    "statistics_targets": STATISTICS_TARGETS_SQL,
+    "statistics_worklist": STATISTICS_WORKLIST_SQL,
+    "statistics_commands": STATISTICS_COMMANDS_SQL,
+    "object_impact": OBJECT_IMPACT_SQL,
+    "dependency_closure": DEPENDENCY_CLOSURE_SQL,
+    "stale_statistics": STALE_STATISTICS_SQL.replace("{now}", DEFAULT_NOW),
+    "work_log": WORK_LOG_SQL,
+    "running_work": RUNNING_WORK_SQL,
+    "pending_work": PENDING_WORK_SQL,
+    "maintenance_status": MAINTENANCE_STATUS_SQL,
+    "decode_work_messages": DECODE_WORK_MESSAGES_SQL,
+}
