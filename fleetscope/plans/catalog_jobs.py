@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import catalog, work_events
-from fleetscope.session import prepare
+from fleetscope.session import job_table_path, prepare
 from fleetscope.sources.tables import read_table
 
 DEFAULT_NOW = "2026-10-15 00:00:00"
@@ -258,3 +258,18 @@ ORACLE_SQL = {
     "maintenance_status": MAINTENANCE_STATUS_SQL,
     "decode_work_messages": DECODE_WORK_MESSAGES_SQL,
 }
+
+
+def statistics_update_plan(spark: SparkSession, data_dir: str, fullscan: bool = False, maxdop: int = 0,
+                           worklist_path: str | None = None) -> DataFrame:
+    """For every routine in the catalog, the statistics it depends on and the command
+    that would refresh each.  The worklist is written per database (replacing that
+    database's previous list); commands are returned, never run."""
+    plan = catalog.statistics_commands(_worklist(spark, data_dir, fullscan, maxdop))
+    path = worklist_path or job_table_path(spark, "statistics_worklist")
+    (plan.repartition("server_id", "database_name").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("server_id", "database_name").parquet(path))
+    return spark.read.parquet(path).select(
+        "server_id", "database_name", "work_id", "schema_name", "object_name", "stat_name", "maxdop",
+        "fullscan", "command",
+    )

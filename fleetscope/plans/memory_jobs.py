@@ -3,13 +3,16 @@ health and configuration, and their changes between two times."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import memory_counters as mc
 from fleetscope.operators import memory_tree as mt
 from fleetscope.operators.memory_counters import interval_delta
-from fleetscope.session import prepare
+from fleetscope.session import job_table_path, prepare
+from fleetscope.sources import history
 from fleetscope.sources.tables import read_table
 
 DEFAULT_START = "2026-10-02 06:00:00"
@@ -454,3 +457,24 @@ ORACLE_SQL = {
     "foreign_memory_node": FOREIGN_MEMORY_NODE_SQL,
     "workspace_nodes": WORKSPACE_NODES_SQL,
 }
+
+
+def memory_snapshot_history(spark: SparkSession, data_dir: str, now: str = "2026-10-15 00:00:00",
+                            retention_days: int = 7, history_dir: str | None = None) -> DataFrame:
+    """The whole memory collector: per collection, health, configuration and the
+    distribution tree are merged into three date-partitioned history tables, which
+    are then expired; returns the distribution history."""
+    base = history_dir or job_table_path(spark, "memory_history")
+    s = _counters(spark, data_dir)
+    described = _described(spark, data_dir, s["server_info"])
+    tree = mt.memory_tree(s["harmonized"], s["classified"], described, s["server_info"])
+    tables = {
+        "health": (mc.memory_health(s["classified"]), ["server_id", "collected_at", "row_no"]),
+        "config": (mc.memory_config(s["classified"], s["server_info"]), ["server_id", "collected_at"]),
+        "distribution": (mt.memory_distribution(mt.tree_shares(tree)), ["server_id", "collected_at", "row_no"]),
+    }
+    for name, (rows, key) in tables.items():
+        path = os.path.join(base, name)
+        history.upsert_partitions(spark, rows, path, lambda df, k=key: df.dropDuplicates(k))
+        history.apply_retention(spark, path, now, retention_days)
+    return spark.read.parquet(os.path.join(base, "distribution")).drop(history.PARTITION)

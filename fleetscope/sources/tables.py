@@ -22,6 +22,12 @@ def table_path(data_dir: str, kind: str) -> str:
     return os.path.join(data_dir, f"{kind}.parquet")
 
 
+def arrival_pattern(data_dir: str, kind: str) -> str:
+    """File pattern of one kind's export files in a landing folder, as a stream
+    source: every file named ``<kind>*.parquet`` that arrives there is picked up."""
+    return os.path.join(data_dir, f"{kind}*.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Read ``<data_dir>/<kind>.parquet`` with the declared schema of ``kind``."""
     return read_snapshot(spark, kind, table_path(data_dir, kind))
