@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetscope.operators import memory_counters as mc
 from fleetscope.operators import memory_tree as mt
 from fleetscope.operators.memory_counters import interval_delta
-from fleetscope.session import job_table_path, prepare
+from fleetscope.session import checkpoint_root, job_table_path, prepare
 from fleetscope.sources import history
 from fleetscope.sources.tables import read_table
 
@@ -36,10 +36,25 @@ def _described(spark: SparkSession, data_dir: str, info: DataFrame) -> DataFrame
     return mt.describe_clerks(mt.clerk_usage(clerks, info), mt.clerk_labels(spark))
 
 
-def _tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tree_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Counter and clerk stages the tree reads many times, materialized once.
+
+    The tree has a dozen branches over the same counters; checkpointing the shared
+    stages (to the shared checkpoint folder) keeps each branch a scan of a small
+    table instead of a re-run of the whole counter pipeline."""
+    checkpoint_root(spark)
     s = _counters(spark, data_dir)
-    described = _described(spark, data_dir, s["server_info"])
-    return mt.memory_tree(s["harmonized"], s["classified"], described, s["server_info"])
+    classified = s["classified"].checkpoint(eager=True)
+    harmonized = mc.harmonize_counter_names(
+        mc.drop_superseded_counters(mc.normalize_counter_units(classified))
+    ).checkpoint(eager=True)
+    described = _described(spark, data_dir, s["server_info"]).checkpoint(eager=True)
+    return harmonized, classified, described, s["server_info"]
+
+
+def _tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    harmonized, classified, described, info = _tree_inputs(spark, data_dir)
+    return mt.memory_tree(harmonized, classified, described, info).checkpoint(eager=True)
 
 
 def select_memory_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,12 +480,11 @@ def memory_snapshot_history(spark: SparkSession, data_dir: str, now: str = "2026
     distribution tree are merged into three date-partitioned history tables, which
     are then expired; returns the distribution history."""
     base = history_dir or job_table_path(spark, "memory_history")
-    s = _counters(spark, data_dir)
-    described = _described(spark, data_dir, s["server_info"])
-    tree = mt.memory_tree(s["harmonized"], s["classified"], described, s["server_info"])
+    harmonized, classified, described, info = _tree_inputs(spark, data_dir)
+    tree = mt.memory_tree(harmonized, classified, described, info).checkpoint(eager=True)
     tables = {
-        "health": (mc.memory_health(s["classified"]), ["server_id", "collected_at", "row_no"]),
-        "config": (mc.memory_config(s["classified"], s["server_info"]), ["server_id", "collected_at"]),
+        "health": (mc.memory_health(classified), ["server_id", "collected_at", "row_no"]),
+        "config": (mc.memory_config(classified, info), ["server_id", "collected_at"]),
         "distribution": (mt.memory_distribution(mt.tree_shares(tree)), ["server_id", "collected_at", "row_no"]),
     }
     for name, (rows, key) in tables.items():
