@@ -292,3 +292,58 @@ def database_growth_rate(master_files: DataFrame) -> DataFrame:
         *keys[:2], "type_desc", "database_name", "points", "mb_per_day",
         F.col("first_value").alias("first_mb"), F.col("last_value").alias("last_mb"),
     )
+
+
+def file_hourly_latency(file_stats: DataFrame) -> DataFrame:
+    """Per file and hour: reads, writes and their average latency between
+    consecutive collections (same handle, no counter fallen)."""
+    pairs = consecutive_pairs(stamp_collections(file_stats))
+    ok = F.col("_has_prev") & (F.col("file_handle") == F.col("_prev_file_handle"))
+    for c in ["num_of_reads", "num_of_writes", "io_stall_read_ms", "io_stall_write_ms"]:
+        ok = ok & (F.col(c) >= F.col(f"_prev_{c}"))
+    d = {c: F.col(c) - F.col(f"_prev_{c}") for c in ["num_of_reads", "num_of_writes", "io_stall_read_ms", "io_stall_write_ms"]}
+    return pairs.where(ok).groupBy(
+        "server_id", "database_id", "file_id", to_hour("collected_at").alias("hour")
+    ).agg(
+        F.sum(d["num_of_reads"]).alias("reads"), F.sum(d["num_of_writes"]).alias("writes"),
+        F.sum(d["io_stall_read_ms"]).alias("read_stall_ms"), F.sum(d["io_stall_write_ms"]).alias("write_stall_ms"),
+    )
+
+
+def io_latency_anomalies(file_stats: DataFrame, baseline_hours: int = 168, min_points: int = 12,
+                         threshold: float = 3.0, min_transfers: int = 10,
+                         min_increase_ratio: float = 1.5) -> DataFrame:
+    """Flag file-hours whose read or write latency departs from the file's own
+    baseline: the mean and standard deviation of its previous ``baseline_hours``
+    hourly latencies (no look-ahead).  A point is an anomaly when it lies more than
+    ``threshold`` deviations above the baseline and at least ``min_increase_ratio``
+    times its mean, with at least ``min_points`` baseline hours and
+    ``min_transfers`` transfers in the hour.
+
+    The rolling window is partitioned by file and measure, so its size is bounded
+    by the baseline length, whatever the fleet size."""
+    hourly = file_hourly_latency(file_stats)
+    measures = F.array(
+        F.struct(F.lit("read").alias("measure"), F.col("reads").alias("n"), F.col("read_stall_ms").alias("stall")),
+        F.struct(F.lit("write").alias("measure"), F.col("writes").alias("n"), F.col("write_stall_ms").alias("stall")),
+    )
+    points = hourly.select("server_id", "database_id", "file_id", "hour", F.explode(measures).alias("m")).select(
+        "server_id", "database_id", "file_id", "hour", "m.measure", "m.n",
+        safe_double_ratio("m.stall", "m.n").alias("latency_ms"),
+    ).where(F.col("n") >= min_transfers)
+    w = (Window.partitionBy("server_id", "database_id", "file_id", "measure").orderBy("hour")
+         .rowsBetween(-baseline_hours, -1))
+    scored = points.withColumn("baseline_mean", F.avg("latency_ms").over(w)).withColumn(
+        "baseline_std", F.stddev_samp("latency_ms").over(w)
+    ).withColumn("baseline_points", F.count("latency_ms").over(w))
+    z = F.when(F.col("baseline_std") > 0, (F.col("latency_ms") - F.col("baseline_mean")) / F.col("baseline_std"))
+    return scored.withColumn("z_score", z).withColumn(
+        "is_anomaly", F.coalesce(
+            (F.col("baseline_points") >= min_points) & (F.col("z_score") > threshold)
+            & (F.col("latency_ms") >= F.col("baseline_mean") * min_increase_ratio),
+            F.lit(False),
+        )
+    ).select(
+        "server_id", "database_id", "file_id", "hour", "measure", F.col("n").alias("transfers"), "latency_ms",
+        "baseline_mean", "baseline_std", "baseline_points", "z_score", "is_anomaly",
+    )

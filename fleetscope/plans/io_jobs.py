@@ -292,3 +292,10 @@ ORACLE_SQL = {
     "io_restart_detection": IO_RESTART_DETECTION_SQL,
     "database_growth_rate": DATABASE_GROWTH_RATE_SQL,
 }
+
+
+def io_latency_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file-hour scored against the file's own rolling latency baseline, with
+    ``is_anomaly`` marking those that depart from it."""
+    fs, _ = _inputs(spark, data_dir)
+    return file_io.io_latency_anomalies(fs)
