@@ -128,7 +128,7 @@ def harmonize_counter_names(remaining: DataFrame) -> DataFrame:
     unless the collection's Memory Manager already has that name."""
     rename = F.create_map(*[x for k, v in TREE_NAMES.items() for x in (F.lit(k), F.lit(v))])
     is_buffer = F.col("family").isin("Buffer Manager", "Buffer Node")
-    candidate = F.when(is_buffer, F.element_at(rename, F.lower("name")))
+    candidate = F.when(is_buffer, F.try_element_at(rename, F.lower("name")))
     taken = remaining.where(F.col("family") == "Memory Manager").select(
         *K, F.lower("name").alias("_new"), F.lit(True).alias("_taken")
     ).distinct()
@@ -222,7 +222,7 @@ def memory_config(classified: DataFrame, server_info: DataFrame) -> DataFrame:
 
     def setting(name: str):
         match = F.filter("configurations", lambda c: F.lower(F.rtrim(c["name"])) == name)
-        return F.element_at(match, 1)["value_in_use"].cast("decimal(15,2)")
+        return F.try_element_at(match, F.lit(1))["value_in_use"].cast("decimal(15,2)")
 
     si = server_info.select(
         *K,
@@ -298,8 +298,8 @@ def server_inventory(server_info: DataFrame) -> DataFrame:
     )
     per_server = server_info.groupBy("server_id").agg(latest.alias("l"), F.count(F.lit(1)).alias("collections"))
     major = major_version("l.product_version")
-    max_mem = F.element_at(
-        F.filter("l.configurations", lambda c: c["name"] == "max server memory (MB)"), 1
+    max_mem = F.try_element_at(
+        F.filter("l.configurations", lambda c: c["name"] == "max server memory (MB)"), F.lit(1)
     )["value_in_use"]
     return per_server.select(
         "server_id", F.col("l.collected_at").alias("last_collected_at"),

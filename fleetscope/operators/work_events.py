@@ -77,7 +77,7 @@ def decode_work_messages(work_events: DataFrame) -> DataFrame:
         "event_id",
         F.from_xml(wrapped, MESSAGE, {"rowTag": "message", "mode": "PERMISSIVE"}).alias("m"),
     )
-    first = F.element_at(F.col("m.Stat"), 1)
+    first = F.try_element_at(F.col("m.Stat"), F.lit(1))
     return parsed.select(
         "event_id",
         first["id"].alias("work_id"),
