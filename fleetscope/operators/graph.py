@@ -43,25 +43,30 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 def shortest_reach(edges: DataFrame, scope: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
     """Every (scope, source, target) reachable by one or more edges, with the
-    shortest hop count.  Semi-naive: each round extends only newly reached pairs
-    and drops pairs already reached, so cycles end the search."""
-    e = edges.select(*scope, F.col(src).alias("_s"), F.col(dst).alias("_d")).distinct()
+    shortest hop count.  Semi-naive: each round extends only the pairs reached in
+    the previous round and drops pairs already reached, so cycles end the search.
+
+    The edge list is materialized once; each round's new pairs are checkpointed, and
+    the set of reached pairs is the union of those checkpoints (short lineage)."""
+    checkpoint_root(edges.sparkSession)
+    e = edges.select(*scope, F.col(src).alias("_s"), F.col(dst).alias("_d")).distinct().checkpoint(eager=True)
     start = e.select(*scope, F.col("_s").alias("source_id"), F.col("_d").alias("target_id"),
                      F.lit(1).alias("hops"))
-    reached = [start.checkpoint(eager=True)]
-    seen = reached[0].select(*scope, "source_id", "target_id")
-    frontier = reached[0]
+    reached = [start]
+    frontier = start
     while True:
+        seen = union_all([r.select(*scope, "source_id", "target_id") for r in reached])
+        f, g = frontier.alias("f"), e.alias("g")
+        cond = [F.col(f"f.{c}") == F.col(f"g.{c}") for c in scope] + [F.col("f.target_id") == F.col("g._s")]
         step = (
-            frontier.join(e, [*[frontier[c] == e[c] for c in scope], frontier["target_id"] == e["_s"]])
-            .select(*[frontier[c] for c in scope], frontier["source_id"],
-                    e["_d"].alias("target_id"), (frontier["hops"] + 1).alias("hops"))
+            f.join(g, cond)
+            .select(*[F.col(f"f.{c}").alias(c) for c in scope], F.col("f.source_id").alias("source_id"),
+                    F.col("g._d").alias("target_id"), (F.col("f.hops") + 1).alias("hops"))
             .dropDuplicates([*scope, "source_id", "target_id"])
             .join(seen, [*scope, "source_id", "target_id"], "left_anti")
         ).checkpoint(eager=True)
         if step.isEmpty():
             break
         reached.append(step)
-        seen = seen.unionByName(step.select(*scope, "source_id", "target_id")).checkpoint(eager=True)
         frontier = step
     return union_all(reached)
