@@ -24,6 +24,7 @@ from fleetscope.functions.scalars import (
 )
 from fleetscope.operators.series import series_growth
 from fleetscope.operators.snapshots import complete_bounds, resolve_interval, snapshot_at
+from fleetscope.session import checkpoint_root
 
 FILE_KEY = ["server_id", "collected_at", "database_id", "file_id"]
 
@@ -116,6 +117,45 @@ def interval_snapshots(history: DataFrame, start, end) -> tuple[DataFrame, DataF
     return snapshot_at(rows, bounds, "first"), snapshot_at(rows, bounds, "last")
 
 
+def interval_snapshots_from_exports(file_stats: DataFrame, master_files: DataFrame, start, end
+                                    ) -> tuple[DataFrame, DataFrame]:
+    """First and last snapshots of the interval straight from the exports.
+
+    Bounds come from a two-column scan of the collection stamps (partially
+    aggregated per server); both exports are then semi-joined down to the two
+    chosen collections of each server before stamping and the catalog join, so
+    the heavy work touches two collections per server, not the whole history."""
+    checkpoint_root(file_stats.sparkSession)
+    stamps = file_stats.select("server_id", to_minute("collected_at").alias("stamp"))
+    # One row per server: materialized once, read by every branch below.
+    bounds = complete_bounds(resolve_interval(stamps, start, end)).checkpoint(eager=True)
+    chosen = bounds.select(
+        "server_id", F.explode(F.array("first_stamp", "last_stamp")).alias("stamp")
+    ).distinct()
+    fs = file_stats.withColumn("stamp", to_minute("collected_at")).join(
+        chosen, ["server_id", "stamp"], "left_semi").drop("stamp")
+    mf = master_files.withColumn("stamp", to_minute("collected_at")).join(
+        chosen, ["server_id", "stamp"], "left_semi").drop("stamp")
+    # Two collections per server: small, and read by both snapshot sides.
+    rows = stamped_history(fs, mf).withColumnRenamed("collected_at", "stamp").checkpoint(eager=True)
+    return snapshot_at(rows, bounds, "first"), snapshot_at(rows, bounds, "last")
+
+
+def activity_between(first: DataFrame, last: DataFrame) -> DataFrame:
+    """Per file of the last snapshot: counters minus the first snapshot's when its
+    handle is in both, else the full counters.  Files only in the first vanish."""
+    f = first.select(
+        "server_id", "file_handle", F.lit(True).alias("_matched"),
+        *[F.col(c).alias(f"_f_{c}") for c in DELTA_COUNTERS],
+    )
+    joined = last.join(f, ["server_id", "file_handle"], "left")
+    matched = F.col("_matched").isNotNull()
+    return joined.select(
+        "server_id", "database_id", "file_id", "database_name", "physical_name", "type_desc",
+        *[F.when(matched, F.col(c) - F.col(f"_f_{c}")).otherwise(F.col(c)).alias(c) for c in DELTA_COUNTERS],
+    )
+
+
 def io_new_files(first: DataFrame, last: DataFrame) -> DataFrame:
     """Files of the last snapshot whose handle is absent from the first snapshot."""
     return last.join(first.select("server_id", "file_handle"), ["server_id", "file_handle"], "left_anti")
@@ -133,19 +173,9 @@ def io_counter_deltas(first: DataFrame, last: DataFrame) -> DataFrame:
 
 
 def interval_activity(history: DataFrame, start, end) -> DataFrame:
-    """Per file of the last snapshot: counters minus the first snapshot's when its
-    handle is in both, else the full counters.  Files only in the first vanish."""
+    """Interval activity per file of the last snapshot, from stored history."""
     first, last = interval_snapshots(history, start, end)
-    f = first.select(
-        "server_id", "file_handle", F.lit(True).alias("_matched"),
-        *[F.col(c).alias(f"_f_{c}") for c in DELTA_COUNTERS],
-    )
-    joined = last.join(f, ["server_id", "file_handle"], "left")
-    matched = F.col("_matched").isNotNull()
-    return joined.select(
-        "server_id", "database_id", "file_id", "database_name", "physical_name", "type_desc",
-        *[F.when(matched, F.col(c) - F.col(f"_f_{c}")).otherwise(F.col(c)).alias(c) for c in DELTA_COUNTERS],
-    )
+    return activity_between(first, last)
 
 
 def io_latency_report(activity: DataFrame) -> DataFrame:

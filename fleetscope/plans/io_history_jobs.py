@@ -28,9 +28,14 @@ def keep_first_collection(rows: DataFrame) -> DataFrame:
     return first.dropDuplicates(HISTORY_KEY)
 
 
-def collect_io_history(spark: SparkSession, file_stats: DataFrame, master_files: DataFrame, path: str) -> None:
-    """Stamp raw collections, join the catalog and merge them into the history."""
-    history.upsert_partitions(spark, file_io.stamped_history(file_stats, master_files), path, keep_first_collection)
+def collect_io_history(spark: SparkSession, file_stats: DataFrame, master_files: DataFrame, path: str,
+                       keep_after=None) -> None:
+    """Stamp raw collections, join the catalog and merge them into the history.
+    Rows at or before ``keep_after`` (a retention cutoff) are not written."""
+    rows = file_io.stamped_history(file_stats, master_files)
+    if keep_after is not None:
+        rows = rows.where(F.col("collected_at") > keep_after)
+    history.upsert_partitions(spark, rows, path, keep_first_collection)
 
 
 def read_io_history(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +48,8 @@ def io_collect_history(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, rete
     prepare(spark)
     path = history_path or job_table_path(spark, "io_history")
     fs, mf = read_table(spark, data_dir, "file_stats"), read_table(spark, data_dir, "master_files")
-    collect_io_history(spark, fs, mf, path)
+    # Rows already past retention are never written; stored rows past it are expired.
+    collect_io_history(spark, fs, mf, path, keep_after=history.retention_cutoff(now, retention_days))
     history.apply_retention(spark, path, now, retention_days)
     return read_io_history(spark, path)
 

@@ -23,9 +23,13 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "file_stats"), read_table(spark, data_dir, "master_files")
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _snapshots(spark: SparkSession, data_dir: str, start, end) -> tuple[DataFrame, DataFrame]:
     fs, mf = _inputs(spark, data_dir)
-    return file_io.stamped_history(fs, mf)
+    return file_io.interval_snapshots_from_exports(fs, mf, start, end)
+
+
+def _activity(spark: SparkSession, data_dir: str, start, end) -> DataFrame:
+    return file_io.activity_between(*_snapshots(spark, data_dir, start, end))
 
 
 def io_stamp_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +76,7 @@ def io_interval_summary(spark: SparkSession, data_dir: str, start=DEFAULT_START,
 
 def io_new_files(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Files whose handle appears only in the last snapshot of the interval."""
-    first, last = file_io.interval_snapshots(_history(spark, data_dir), start, end)
+    first, last = _snapshots(spark, data_dir, start, end)
     return file_io.io_new_files(first, last).select(
         "server_id", "database_id", "file_id", "physical_name", "type_desc", *file_io.DELTA_COUNTERS
     )
@@ -80,7 +84,7 @@ def io_new_files(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DE
 
 def io_counter_deltas(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Last minus first of seven counters for files present at both ends."""
-    first, last = file_io.interval_snapshots(_history(spark, data_dir), start, end)
+    first, last = _snapshots(spark, data_dir, start, end)
     return file_io.io_counter_deltas(first, last).select(
         "server_id", "database_id", "file_id", "physical_name", "type_desc", *file_io.DELTA_COUNTERS
     )
@@ -88,29 +92,29 @@ def io_counter_deltas(spark: SparkSession, data_dir: str, start=DEFAULT_START, e
 
 def io_latency_report(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per file activity and average read and write latency between two times."""
-    activity = file_io.interval_activity(_history(spark, data_dir), start, end)
+    activity = _activity(spark, data_dir, start, end)
     return file_io.io_latency_report(activity)
 
 
 def io_reset_aware_deltas(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Interval activity treating a handle change or fallen counter as a restart."""
-    first, last = file_io.interval_snapshots(_history(spark, data_dir), start, end)
+    first, last = _snapshots(spark, data_dir, start, end)
     return file_io.io_reset_aware_deltas(first, last)
 
 
 def io_latency_by_database(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per server, database and file type: activity and average latency."""
-    return file_io.io_latency_by_database(file_io.interval_activity(_history(spark, data_dir), start, end))
+    return file_io.io_latency_by_database(_activity(spark, data_dir, start, end))
 
 
 def io_drive_summary(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per server and drive: activity and average latency over the interval."""
-    return file_io.io_drive_summary(file_io.interval_activity(_history(spark, data_dir), start, end))
+    return file_io.io_drive_summary(_activity(spark, data_dir, start, end))
 
 
 def io_latency_percentiles(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Fleet-wide approximate latency percentiles by file type and direction."""
-    return file_io.io_latency_percentiles(file_io.interval_activity(_history(spark, data_dir), start, end))
+    return file_io.io_latency_percentiles(_activity(spark, data_dir, start, end))
 
 
 def io_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +151,7 @@ hist AS (SELECT k.*, m.database_name, m.physical_name, m.type_desc, m.size_pages
 bounds AS (SELECT server_id,
              min(stamp) FILTER (WHERE stamp >= date_trunc('minute', TIMESTAMPTZ '{start}')) AS first_stamp,
              max(stamp) FILTER (WHERE stamp <= date_trunc('minute', TIMESTAMPTZ '{end}')) AS last_stamp
-           FROM hist GROUP BY server_id),
+           FROM kept GROUP BY server_id),
 fst AS (SELECT h.* FROM hist h JOIN bounds b ON h.server_id = b.server_id AND h.stamp = b.first_stamp
         WHERE b.last_stamp IS NOT NULL),
 lst AS (SELECT h.* FROM hist h JOIN bounds b ON h.server_id = b.server_id AND h.stamp = b.last_stamp

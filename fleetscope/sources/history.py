@@ -57,21 +57,28 @@ def upsert_keyed(spark: SparkSession, rows: DataFrame, path: str,
     """Merge ``rows`` into the table at ``path``, rewriting only the partitions
     (values of ``partition_col``) that the rows touch."""
     checkpoint_root(spark)
+    # Computed once: the partition list, the merge and the write all read this copy.
+    rows = rows.checkpoint(eager=True)
     # One value per partition present in the batch (days, servers): a small list.
     touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
     if not touched:
         return
     stored = read_history(spark, path)
-    if stored is not None:
-        existing = stored.where(F.col(partition_col).isin(touched)).select(*rows.columns)
-        combined = existing.unionByName(rows)
+    if stored is None:
+        merged = merge(rows)
     else:
-        combined = rows
-    merged = merge(combined).checkpoint(eager=True)
+        existing = stored.where(F.col(partition_col).isin(touched)).select(*rows.columns)
+        # Materialized before the overwrite replaces the files it was read from.
+        merged = merge(existing.unionByName(rows)).checkpoint(eager=True)
     (merged.repartition(partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
+def retention_cutoff(now, days: int):
+    """The retention cutoff as a column: ``now`` cut to the minute, minus ``days``."""
+    return to_minute(ts_lit(now)) - F.make_interval(days=F.lit(days))
+
+
 def _empty_partitions(spark: SparkSession, path: str, dates: list, stored: DataFrame) -> None:
     """Overwrite whole date partitions with no rows (a static partition overwrite)."""
     if not dates:
@@ -98,7 +105,7 @@ def apply_retention(spark: SparkSession, path: str, now, days: int = 7,
     if stored is None:
         return
     checkpoint_root(spark)
-    cutoff_row = spark.range(1).select((to_minute(ts_lit(now)) - F.make_interval(days=F.lit(days))).alias("c")).first()
+    cutoff_row = spark.range(1).select(retention_cutoff(now, days).alias("c")).first()
     cutoff = cutoff_row["c"]
     cutoff_day = cutoff.date()
     old = stored.where(F.col(PARTITION) <= F.lit(cutoff_day))
