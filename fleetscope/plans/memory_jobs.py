@@ -41,15 +41,20 @@ def _tree_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
     The tree has a dozen branches over the same counters; checkpointing the shared
     stages (to the shared checkpoint folder) keeps each branch a scan of a small
-    table instead of a re-run of the whole counter pipeline."""
+    table instead of a re-run of the whole counter pipeline.  Each stage is
+    hash-partitioned on the snapshot key first, so the per-collection aggregates
+    and windows of the tree reuse that partitioning instead of shuffling again."""
     checkpoint_root(spark)
     s = _counters(spark, data_dir)
-    classified = s["classified"].checkpoint(eager=True)
-    harmonized = mc.harmonize_counter_names(
-        mc.drop_superseded_counters(mc.normalize_counter_units(classified))
-    ).checkpoint(eager=True)
-    described = _described(spark, data_dir, s["server_info"]).checkpoint(eager=True)
-    return harmonized, classified, described, s["server_info"]
+
+    def by_collection(df: DataFrame) -> DataFrame:
+        return df.repartition("server_id", "collected_at").checkpoint(eager=True)
+
+    classified = by_collection(s["classified"])
+    harmonized = by_collection(mc.harmonize_counter_names(mc.drop_superseded_counters(mc.normalize_counter_units(classified))))
+    described = by_collection(_described(spark, data_dir, s["server_info"]))
+    info = by_collection(s["server_info"])
+    return harmonized, classified, described, info
 
 
 def _tree(spark: SparkSession, data_dir: str) -> DataFrame:
