@@ -243,6 +243,12 @@ SELECT event_id,
 FROM f"""
 
 ORACLE_SQL = {
+    "work_status_stream": WORK_LOG_SQL,
+    "statistics_update_plan": "WITH" + _EXPANDED + """
+SELECT server_id, database_name, work_id, schema_name, object_name, stat_name, maxdop, fullscan,
+  'use [' || replace(database_name, ']', ']]') || ']; UPDATE STATISTICS [' || replace(schema_name, ']', ']]') || '].['
+    || replace(object_name, ']', ']]') || '] ([' || replace(stat_name, ']', ']]') || ']) with maxdop=0;' AS command
+FROM worklist""",
     "resolve_references": RESOLVE_REFERENCES_SQL,
     "unresolved_references": UNRESOLVED_REFERENCES_SQL,
     "expand_dependencies": EXPAND_DEPENDENCIES_SQL,

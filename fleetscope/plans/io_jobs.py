@@ -303,3 +303,82 @@ def io_latency_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFram
     ``is_anomaly`` marking those that depart from it."""
     fs, _ = _inputs(spark, data_dir)
     return file_io.io_latency_anomalies(fs)
+
+_HISTORY_ROWS = """
+SELECT h.server_id, h.stamp AS collected_at, h.database_id, h.file_id, h.file_handle, h.database_name,
+  h.physical_name, h.type_desc,
+  CAST(((2 * h.io_stall_read_ms * 10 + (h.num_of_reads + 1)) // (2 * (h.num_of_reads + 1))) / 10 AS DECIMAL(10,1)) AS avg_read_latency_ms,
+  CAST(((2 * h.io_stall_write_ms * 10 + (h.num_of_writes + 1)) // (2 * (h.num_of_writes + 1))) / 10 AS DECIMAL(10,1)) AS avg_write_latency_ms,
+  CAST(((2 * (h.io_stall_read_ms + h.io_stall_write_ms) * 10 + (h.num_of_reads + h.num_of_writes + 1))
+        // (2 * (h.num_of_reads + h.num_of_writes + 1))) / 10 AS DECIMAL(10,1)) AS avg_io_latency_ms,
+  CAST(((2 * h.size_pages * 100 + 128) // 256) / 100 AS DECIMAL(10,2)) AS file_size_mb,
+  h.io_stall_read_ms, h.num_of_reads, h.io_stall_write_ms, h.num_of_writes,
+  h.io_stall_read_ms + h.io_stall_write_ms AS io_stalls_ms, h.num_of_reads + h.num_of_writes AS total_io,
+  h.io_stall_queued_read_ms, h.io_stall_queued_write_ms, h.num_of_bytes_read, h.num_of_bytes_written
+FROM hist h"""
+
+IO_HISTORY_AFTER_RETENTION_SQL = "WITH" + _HISTORY + _HISTORY_ROWS + """
+WHERE h.stamp > date_trunc('minute', TIMESTAMPTZ '{now}') - INTERVAL 7 DAY"""
+
+IO_RETAINED_KEYS_SQL = "WITH" + _HISTORY + """
+SELECT server_id, stamp AS collected_at, database_id, file_id FROM hist
+WHERE stamp > date_trunc('minute', TIMESTAMPTZ '{now}') - INTERVAL 7 DAY"""
+
+IO_STREAM_HISTORY_SQL = "WITH" + _HISTORY + ", rows_ AS (" + _HISTORY_ROWS + """)
+SELECT server_id, collected_at, database_id, file_id, file_handle, avg_read_latency_ms, avg_write_latency_ms,
+  num_of_reads, num_of_writes FROM rows_"""
+
+IO_LATE_MERGE_SQL = "WITH" + _HISTORY + """
+SELECT server_id, stamp AS collected_at, database_id, file_id, file_handle, num_of_reads, num_of_writes FROM hist"""
+
+IO_INTERVAL_SUMMARY_SQL = """
+WITH b AS (
+  SELECT server_id,
+    min(date_trunc('minute', collected_at)) FILTER (WHERE date_trunc('minute', collected_at) >= TIMESTAMPTZ '{start}') AS f,
+    max(date_trunc('minute', collected_at)) FILTER (WHERE date_trunc('minute', collected_at) <= TIMESTAMPTZ '{end}') AS l
+  FROM file_stats GROUP BY server_id),
+r AS (SELECT server_id, 'Requested interval' AS kind, TIMESTAMPTZ '{start}' AS begin_time, TIMESTAMPTZ '{end}' AS end_time FROM b
+      UNION ALL SELECT server_id, 'Found time interval', f, l FROM b)
+SELECT server_id, kind, begin_time, end_time,
+  CAST(date_diff('hour', begin_time, end_time) AS VARCHAR) || ' / ' || CAST(date_diff('minute', begin_time, end_time) AS VARCHAR)
+    || ' / ' || CAST(date_diff('second', begin_time, end_time) AS VARCHAR) AS span_text
+FROM r"""
+
+IO_RESET_AWARE_DELTAS_SQL = "WITH" + _HISTORY + """,
+j AS (SELECT l.*, f.file_handle AS f_handle, f.num_of_reads AS f_r, f.num_of_writes AS f_w, f.io_stall_read_ms AS f_rs,
+        f.io_stall_write_ms AS f_ws, f.io_stall_queued_read_ms AS f_q, f.num_of_bytes_read AS f_br, f.num_of_bytes_written AS f_bw
+      FROM lst l LEFT JOIN fst f USING (server_id, database_id, file_id)),
+c AS (SELECT *, coalesce(f_handle = file_handle, false)
+        AND NOT coalesce(num_of_reads < f_r, false) AND NOT coalesce(num_of_writes < f_w, false)
+        AND NOT coalesce(io_stall_read_ms < f_rs, false) AND NOT coalesce(io_stall_write_ms < f_ws, false)
+        AND NOT coalesce(io_stall_queued_read_ms < f_q, false) AND NOT coalesce(num_of_bytes_read < f_br, false)
+        AND NOT coalesce(num_of_bytes_written < f_bw, false) AS cont FROM j)
+SELECT server_id, database_id, file_id,
+  CASE WHEN cont THEN num_of_reads - f_r ELSE num_of_reads END AS num_of_reads,
+  CASE WHEN cont THEN num_of_writes - f_w ELSE num_of_writes END AS num_of_writes,
+  CASE WHEN cont THEN io_stall_read_ms - f_rs ELSE io_stall_read_ms END AS io_stall_read_ms,
+  CASE WHEN cont THEN io_stall_write_ms - f_ws ELSE io_stall_write_ms END AS io_stall_write_ms,
+  CASE WHEN cont THEN io_stall_queued_read_ms - f_q ELSE io_stall_queued_read_ms END AS io_stall_queued_read_ms,
+  CASE WHEN cont THEN num_of_bytes_read - f_br ELSE num_of_bytes_read END AS num_of_bytes_read,
+  CASE WHEN cont THEN num_of_bytes_written - f_bw ELSE num_of_bytes_written END AS num_of_bytes_written,
+  NOT cont AS restarted
+FROM c"""
+
+TELEMETRY_VALID_ROWS_SQL = """
+SELECT DISTINCT server_id, collected_at, CAST(collected_at AS DATE) AS collected_date, database_id, file_id, file_handle,
+  num_of_reads, num_of_writes, io_stall_read_ms, io_stall_write_ms
+FROM (SELECT DISTINCT * FROM file_stats
+      WHERE server_id IS NOT NULL AND collected_at IS NOT NULL AND coalesce(num_of_reads >= 0, true)
+        AND coalesce(num_of_writes >= 0, true) AND coalesce(io_stall_read_ms >= 0, true)
+        AND coalesce(io_stall_write_ms >= 0, true))"""
+
+ORACLE_SQL.update({
+    "io_collect_history": IO_HISTORY_AFTER_RETENTION_SQL.replace("{now}", DEFAULT_NOW),
+    "io_retention": IO_RETAINED_KEYS_SQL.replace("{now}", DEFAULT_NOW),
+    "io_stream_collect": IO_STREAM_HISTORY_SQL,
+    "io_history_late_merge": IO_LATE_MERGE_SQL,
+    "io_interval_summary": _params(IO_INTERVAL_SUMMARY_SQL),
+    "io_reset_aware_deltas": _params(IO_RESET_AWARE_DELTAS_SQL),
+    "io_latency_analyze": _params(IO_LATENCY_REPORT_SQL),
+    "telemetry_ingest_validate": TELEMETRY_VALID_ROWS_SQL,
+})

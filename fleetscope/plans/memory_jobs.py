@@ -459,6 +459,7 @@ def _params(sql: str) -> str:
 
 
 ORACLE_SQL = {
+    "memory_config_stream": "WITH" + _CONFIG + "\nSELECT * EXCLUDE (row_no) FROM config",
     "select_memory_counters": SELECT_MEMORY_COUNTERS_SQL,
     "classify_counters": CLASSIFY_COUNTERS_SQL,
     "normalize_counter_units": NORMALIZE_COUNTER_UNITS_SQL,

@@ -266,7 +266,29 @@ SELECT server_id, login_name, max(total) AS peak_pages, min(collected_at) FILTER
   count(*) AS collections
 FROM m GROUP BY server_id, login_name"""
 
+DISTINCT_HOSTS_SQL = """
+SELECT server_id, CAST(collected_at AS DATE) AS day, count(DISTINCT host_name) AS hosts,
+  count(DISTINCT login_name) AS logins
+FROM sessions GROUP BY ALL"""
+
+BLOCKING_CYCLES_SQL = "WITH" + _PARTICIPANTS + """,
+e AS (SELECT DISTINCT server_id, collected_at, session_id AS src, blocking_session_id AS dst FROM participants
+      WHERE blocking_session_id > 0 AND blocking_session_id <> session_id),
+walk AS (
+  WITH RECURSIVE w(server_id, collected_at, origin, tip, path, closed) AS (
+    SELECT server_id, collected_at, src, dst, [src, dst], false FROM e WHERE dst > src
+    UNION ALL
+    SELECT w.server_id, w.collected_at, w.origin, e.dst,
+      CASE WHEN e.dst = w.origin THEN w.path ELSE list_append(w.path, e.dst) END, e.dst = w.origin
+    FROM w JOIN e ON e.server_id = w.server_id AND e.collected_at = w.collected_at AND e.src = w.tip
+    WHERE NOT w.closed AND (e.dst = w.origin OR (e.dst > w.origin AND NOT list_contains(w.path, e.dst))))
+  SELECT * FROM w)
+SELECT DISTINCT server_id, collected_at, list_sort(path) AS members, CAST(len(path) AS INTEGER) AS size
+FROM walk WHERE closed"""
+
 ORACLE_SQL = {
+    "distinct_hosts_approx": DISTINCT_HOSTS_SQL,
+    "blocking_cycles": BLOCKING_CYCLES_SQL,
     "active_requests": ACTIVE_REQUESTS_SQL,
     "idle_blockers": IDLE_BLOCKERS_SQL,
     "blocking_participants": BLOCKING_PARTICIPANTS_SQL,
