@@ -322,8 +322,10 @@ def interval_delta(rows: DataFrame, start, end, keys: list[str], measures: list[
     last = snapshot_at(r, bounds, "last").select(
         "server_id", *keys, *[F.col(m).alias(f"end_{m}") for m in measures])
     out = first.join(last, ["server_id", *keys], "inner")
+    types = dict(rows.dtypes)
     for m in measures:
-        out = out.withColumn(f"delta_{m}", F.col(f"end_{m}") - F.col(f"start_{m}"))
+        if types[m] != "string":
+            out = out.withColumn(f"delta_{m}", F.col(f"end_{m}") - F.col(f"start_{m}"))
     return out
 
 

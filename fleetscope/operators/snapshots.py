@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from fleetscope.functions.scalars import span_text, to_minute, ts_lit
 
 
+def stamp_snapshot(df: DataFrame, at=None, grain: str | None = None, time_col: str = "collected_at") -> DataFrame:
+    """Give all rows of a collection one time: ``at`` when given (the time the
+    collector stamps a whole run with), else the row's own time, cut to ``grain``
+    ('minute' for I/O history) or kept at full precision (``grain=None``)."""
+    t = ts_lit(at) if at is not None else F.col(time_col)
+    if grain is not None:
+        t = F.date_trunc(grain, t)
+    return df.withColumn(time_col, t)
+
+
 def resolve_interval(stamps: DataFrame, start, end, time_col: str = "stamp",
                      cut_to_minute: bool = True) -> DataFrame:
     """Per server: the first time at or after ``start`` and the last at or before ``end``.
