@@ -27,6 +27,16 @@ from fleetscope.session import checkpoint_root
 PARTITION = "collected_date"
 
 
+def _write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Dynamic partition overwrite of the partitions present in ``df``.
+
+    Rows are spread by server and collection time within each partition, so a large
+    day (or a busy server's share of it) is written by many tasks, not one."""
+    spread = [c for c in ("server_id", "collected_at") if c in df.columns and c != partition_col]
+    (df.repartition(partition_col, *spread).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored history, or None when nothing was written yet."""
     try:
@@ -70,8 +80,7 @@ def upsert_keyed(spark: SparkSession, rows: DataFrame, path: str,
         existing = stored.where(F.col(partition_col).isin(touched)).select(*rows.columns)
         # Materialized before the overwrite replaces the files it was read from.
         merged = merge(existing.unionByName(rows)).checkpoint(eager=True)
-    (merged.repartition(partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    _write_partitions(merged, path, partition_col)
 
 
 def retention_cutoff(now, days: int):
@@ -115,6 +124,5 @@ def apply_retention(spark: SparkSession, path: str, now, days: int = 7,
     survivors = old.where(F.col(time_col).isNull() | (F.col(time_col) > F.lit(cutoff))).checkpoint(eager=True)
     kept_dates = set(_touched_dates(survivors))
     if kept_dates:
-        (survivors.repartition(PARTITION).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
+        _write_partitions(survivors, path, PARTITION)
     _empty_partitions(spark, path, [d for d in old_dates if d not in kept_dates], stored)
