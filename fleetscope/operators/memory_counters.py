@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.scalars import kb_to_mb, major_version, pages_to_mb, trimmed_lower
+from fleetscope.operators.series import flagged_runs
 from fleetscope.operators.snapshots import complete_bounds, resolve_interval, snapshot_at
 from fleetscope.sources.tables import drop_redelivered
 
@@ -252,11 +253,7 @@ def memory_pressure_hourly(classified: DataFrame) -> DataFrame:
 
 def low_runs(rows: DataFrame, flag: str, value: str) -> DataFrame:
     """Maximal runs of consecutive rows (per server, by collected_at) with ``flag`` true."""
-    w_all = Window.partitionBy("server_id").orderBy("collected_at")
-    numbered = rows.withColumn("_idx", F.row_number().over(w_all))
-    flagged = numbered.where(F.col(flag))
-    w_flag = Window.partitionBy("server_id").orderBy("_idx")
-    grouped = flagged.withColumn("_run", F.col("_idx") - F.row_number().over(w_flag))
+    grouped = flagged_runs(rows, ["server_id"], flag)
     return grouped.groupBy("server_id", "_run").agg(
         F.min("collected_at").alias("run_start"),
         F.max("collected_at").alias("run_end"),

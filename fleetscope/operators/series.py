@@ -1,8 +1,9 @@
-"""Time-series helpers: least-squares trends per series."""
+"""Time-series helpers: least-squares trends per series, positions in time order
+and runs of consecutive flagged points."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,3 +18,34 @@ def series_growth(per_point: DataFrame, keys: list[str], value: str, slope_name:
         F.max_by(value, "collected_at").alias("last_value"),
     )
     return agg.where(F.col("points") >= 2)
+
+
+def position_in_time(rows: DataFrame, keys: list[str], time_col: str = "collected_at",
+                     out: str = "_idx") -> DataFrame:
+    """Add ``out``, the 1-based position of each row among the rows of its ``keys``
+    in ``time_col`` order (rows are unique per keys and time).
+
+    Rows are numbered per (keys, UTC day) and shifted by the number of rows on the
+    key's earlier days, so a task sorts at most one day of one key however long the
+    key's history is; the per-day counts are one row per key and day.
+    """
+    dated = rows.withColumn("_day", F.to_date(time_col))
+    local = dated.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*keys, "_day").orderBy(time_col))
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dated.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    return local.join(offsets, [*keys, "_day"]).withColumn(
+        out, (F.col("_local") + F.col("_offset")).cast("int")
+    ).drop("_day", "_local", "_offset")
+
+
+def flagged_runs(rows: DataFrame, keys: list[str], flag: str, time_col: str = "collected_at") -> DataFrame:
+    """Rows where ``flag`` holds, with ``_run``: equal for flagged rows that follow
+    each other without an unflagged row of the same keys between them (the
+    position among all rows minus the position among flagged rows)."""
+    numbered = position_in_time(rows, keys, time_col, "_all")
+    flagged = position_in_time(numbered.where(F.col(flag)), keys, time_col, "_flagged")
+    return flagged.withColumn("_run", F.col("_all") - F.col("_flagged")).drop("_all", "_flagged")
