@@ -5,15 +5,20 @@ quartiles.  A full refresh reads every row (exact distinct count, exact
 percentiles); a sampled refresh reads a Bernoulli sample and uses sketches
 (approximate percentiles; the distinct count is the sample's, a lower bound),
 scaling row and NULL counts by the fraction.
-All columns of one table are measured in a single aggregation pass.
+Counts, extremes and sketches of all columns of one table are measured in a single
+aggregation pass.  Exact quartiles come from per-value counts ranked across
+value-range partitions, so no task ever holds every distinct value of a column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+# The quantiles a statistics profile reports.
+QUARTILES = [0.25, 0.5, 0.75]
+
 PROFILE_COLUMNS = ["column_name", "rows", "nulls", "distinct_values", "min_value", "max_value",
                    "p25", "p50", "p75", "sampled_fraction"]
 
@@ -34,9 +39,8 @@ def profile_columns(table: DataFrame, columns: list[str], fraction: float | None
             F.min(col).cast("string").alias(f"_lo{i}"),
             F.max(col).cast("string").alias(f"_hi{i}"),
         ]
-        if isinstance(types[c], NumericType):
-            q = (F.percentile_approx(col.cast("double"), [0.25, 0.5, 0.75], 10000) if fraction
-                 else F.percentile(col.cast("double"), [0.25, 0.5, 0.75]))
+        if fraction and isinstance(types[c], NumericType):
+            q = F.percentile_approx(col.cast("double"), QUARTILES, 10000)
         else:
             q = F.lit(None).cast("array<double>")
         aggs.append(q.alias(f"_q{i}"))
@@ -53,7 +57,66 @@ def profile_columns(table: DataFrame, columns: list[str], fraction: float | None
         )
         for i, c in enumerate(columns)
     ]
-    return wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+    profiled = wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+    numeric = [c for c in columns if isinstance(types[c], NumericType)]
+    if fraction or not numeric:
+        return profiled
+    exact = [exact_quantiles(data, c, QUARTILES) for c in numeric]
+    quartiles = exact[0]
+    for q in exact[1:]:
+        quartiles = quartiles.unionByName(q)
+    return profiled.drop("p25", "p50", "p75").join(quartiles, "column_name", "left").select(
+        *profiled.columns
+    )
+
+
+def exact_quantiles(table: DataFrame, column: str, probs: list[float]) -> DataFrame:
+    """One row: ``column_name`` and the exact quantiles of the column's non-NULL
+    values, named ``p<100 * prob>``, interpolated between the two nearest ranks.
+
+    Values are counted per distinct value, range-partitioned by value and summed
+    in value order within each partition; a table of one row per partition gives
+    each partition's rank offset (its size is bounded by the partition count, so it
+    is broadcast).  Each distinct value then knows its rank span, and the values at
+    the wanted ranks are picked by one partially merged aggregation.
+    """
+    parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = table.select(F.col(f"`{column}`").cast("double").alias("v")).where(F.col("v").isNotNull()).groupBy(
+        "v"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    ranged = counts.repartitionByRange(parts, "v").withColumn("_part", F.spark_partition_id())
+    upto = ranged.withColumn("_upto", F.sum("n").over(
+        Window.partitionBy("_part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ))
+    by_part = Window.orderBy("_part")
+    offsets = ranged.groupBy("_part").agg(F.sum("n").alias("_pn")).select(
+        "_part",
+        F.coalesce(F.sum("_pn").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_pn").over(by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+    )
+    placed = upto.join(F.broadcast(offsets), "_part").select(
+        "v", "_total",
+        (F.col("_offset") + F.col("_upto") - F.col("n")).alias("_first"),
+        (F.col("_offset") + F.col("_upto") - 1).alias("_last"),
+    )
+
+    def position(p: float):
+        return F.lit(p) * (F.col("_total") - 1)
+
+    aggs = [F.max("_total").alias("_total")]
+    for i, p in enumerate(probs):
+        for side, rank in (("lo", F.floor(position(p))), ("hi", F.ceil(position(p)))):
+            holds = (F.col("_first") <= rank) & (rank <= F.col("_last"))
+            aggs.append(F.max(F.when(holds, F.col("v"))).alias(f"_{side}{i}"))
+    picked = placed.agg(*aggs)
+    return picked.select(
+        F.lit(column).alias("column_name"),
+        *[
+            (F.col(f"_lo{i}") + (position(p) - F.floor(position(p))) * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
+            .alias(f"p{round(p * 100)}")
+            for i, p in enumerate(probs)
+        ],
+    )
 
 
 def refresh_statistics(worklist_columns: DataFrame, tables: dict[tuple[str, str], DataFrame],
