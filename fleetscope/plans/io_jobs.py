@@ -90,6 +90,18 @@ def io_counter_deltas(spark: SparkSession, data_dir: str, start=DEFAULT_START, e
     )
 
 
+def io_interval_activity(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per file of the interval's last snapshot, the I/O done between the two
+    resolved snapshots: last minus first of seven counters when the handle is in
+    both, else the file's full counters (it is new).  Files only in the first
+    snapshot vanish.  The report, the database and drive summaries and the
+    percentiles all aggregate this."""
+    return _activity(spark, data_dir, start, end).select(
+        "server_id", "database_id", "file_id", "database_name", "physical_name", "type_desc",
+        *file_io.DELTA_COUNTERS,
+    )
+
+
 def io_latency_report(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per file activity and average read and write latency between two times."""
     activity = _activity(spark, data_dir, start, end)
@@ -216,6 +228,20 @@ SELECT l.server_id, l.database_id, l.file_id, l.physical_name, l.type_desc,
   l.num_of_bytes_written - f.num_of_bytes_written AS num_of_bytes_written
 FROM lst l JOIN fst f ON l.server_id = f.server_id AND l.file_handle = f.file_handle"""
 
+IO_INTERVAL_ACTIVITY_SQL = "WITH" + _HISTORY + """
+SELECT DISTINCT * FROM (
+  SELECT l.server_id, l.database_id, l.file_id, l.database_name, l.physical_name, l.type_desc,
+    l.num_of_reads, l.num_of_writes, l.io_stall_read_ms, l.io_stall_write_ms, l.io_stall_queued_read_ms,
+    l.num_of_bytes_read, l.num_of_bytes_written
+  FROM lst l WHERE NOT EXISTS (SELECT 1 FROM fst f WHERE f.server_id = l.server_id AND f.file_handle = l.file_handle)
+  UNION ALL
+  SELECT l.server_id, l.database_id, l.file_id, l.database_name, l.physical_name, l.type_desc,
+    l.num_of_reads - f.num_of_reads, l.num_of_writes - f.num_of_writes,
+    l.io_stall_read_ms - f.io_stall_read_ms, l.io_stall_write_ms - f.io_stall_write_ms,
+    l.io_stall_queued_read_ms - f.io_stall_queued_read_ms,
+    l.num_of_bytes_read - f.num_of_bytes_read, l.num_of_bytes_written - f.num_of_bytes_written
+  FROM lst l JOIN fst f ON l.server_id = f.server_id AND l.file_handle = f.file_handle)"""
+
 IO_LATENCY_REPORT_SQL = "WITH" + _HISTORY + """
 SELECT server_id, database_id, file_id, database_name, substr(physical_name, 1, 2) AS drive, type_desc,
   r AS num_of_reads, w AS num_of_writes,
@@ -289,6 +315,7 @@ ORACLE_SQL = {
     "snapshot_at": _params(LAST_SNAPSHOT_ROWS_SQL),
     "io_new_files": _params(IO_NEW_FILES_SQL),
     "io_counter_deltas": _params(IO_COUNTER_DELTAS_SQL),
+    "io_interval_activity": _params(IO_INTERVAL_ACTIVITY_SQL),
     "io_latency_report": _params(IO_LATENCY_REPORT_SQL),
     "io_latency_by_database": _params(IO_LATENCY_BY_DATABASE_SQL),
     "io_drive_summary": _params(IO_DRIVE_SUMMARY_SQL),

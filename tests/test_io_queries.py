@@ -14,6 +14,7 @@ JOBS = {
     "snapshot_at": io_jobs.snapshot_at_job,
     "io_new_files": io_jobs.io_new_files,
     "io_counter_deltas": io_jobs.io_counter_deltas,
+    "io_interval_activity": io_jobs.io_interval_activity,
     "io_latency_report": io_jobs.io_latency_report,
     "io_latency_by_database": io_jobs.io_latency_by_database,
     "io_drive_summary": io_jobs.io_drive_summary,
