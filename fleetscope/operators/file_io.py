@@ -340,6 +340,42 @@ def file_hourly_latency(file_stats: DataFrame) -> DataFrame:
     )
 
 
+def io_latency_weekly_baseline(file_stats: DataFrame) -> DataFrame:
+    """Per file, measure (read or write) and hour of the week (0 is Monday 00:00
+    UTC, 167 is Sunday 23:00): how the file's latency usually looks at that hour.
+
+    Every hour in which the file did transfers of that kind is one point (I/O
+    between consecutive collections, as in the hourly report).  Per group: the
+    points, the transfers and stall they add up to, the transfer-weighted mean
+    latency, and the exact median and 90th percentile of the hourly latencies.
+    A group holds one point per week of history, so its percentile buffer is
+    bounded by the history's length; the counts merge partially before the shuffle.
+    """
+    hourly = file_hourly_latency(file_stats)
+    measures = F.array(
+        F.struct(F.lit("read").alias("measure"), F.col("reads").alias("n"), F.col("read_stall_ms").alias("stall")),
+        F.struct(F.lit("write").alias("measure"), F.col("writes").alias("n"), F.col("write_stall_ms").alias("stall")),
+    )
+    points = hourly.select("server_id", "database_id", "file_id", "hour", F.explode(measures).alias("m")).where(
+        F.col("m.n") > 0
+    ).select(
+        "server_id", "database_id", "file_id", "m.measure",
+        (F.weekday("hour") * 24 + F.hour("hour")).alias("hour_of_week"),
+        F.col("m.n").alias("n"), F.col("m.stall").alias("stall"),
+        (F.col("m.stall").cast("double") / F.col("m.n")).alias("latency_ms"),
+    )
+    return points.groupBy("server_id", "database_id", "file_id", "measure", "hour_of_week").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.sum("n").alias("transfers"),
+        F.sum("stall").alias("stall_ms"),
+        F.percentile("latency_ms", [0.5, 0.9]).alias("_q"),
+    ).select(
+        "server_id", "database_id", "file_id", "measure", "hour_of_week", "hours", "transfers", "stall_ms",
+        (F.col("stall_ms").cast("double") / F.col("transfers")).alias("avg_latency_ms"),
+        F.col("_q")[0].alias("median_latency_ms"), F.col("_q")[1].alias("p90_latency_ms"),
+    )
+
+
 def io_latency_anomalies(file_stats: DataFrame, baseline_hours: int = 168, min_points: int = 12,
                          threshold: float = 3.0, min_transfers: int = 10,
                          min_increase_ratio: float = 1.5) -> DataFrame:

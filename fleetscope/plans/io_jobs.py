@@ -331,6 +331,36 @@ def io_latency_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFram
     fs, _ = _inputs(spark, data_dir)
     return file_io.io_latency_anomalies(fs)
 
+
+def io_latency_weekly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, read or write, and hour of the week: the file's usual latency at
+    that hour (mean, median, 90th percentile), a seasonal baseline for judging
+    whether an hour is slow for that file at that time of the week."""
+    fs, _ = _inputs(spark, data_dir)
+    return file_io.io_latency_weekly_baseline(fs)
+
+
+IO_LATENCY_WEEKLY_BASELINE_SQL = _PAIRS + """,
+hourly AS (
+  SELECT server_id, database_id, file_id, date_trunc('hour', collected_at) AS hour,
+    sum(num_of_reads - p_r) AS reads, sum(num_of_writes - p_w) AS writes,
+    sum(io_stall_read_ms - p_rs) AS rs, sum(io_stall_write_ms - p_ws) AS ws
+  FROM pairs
+  WHERE n > 1 AND file_handle = p_handle AND num_of_reads >= p_r AND num_of_writes >= p_w
+    AND io_stall_read_ms >= p_rs AND io_stall_write_ms >= p_ws
+  GROUP BY ALL),
+points AS (
+  SELECT server_id, database_id, file_id, 'read' AS measure, hour, reads AS n, rs AS stall FROM hourly WHERE reads > 0
+  UNION ALL
+  SELECT server_id, database_id, file_id, 'write', hour, writes, ws FROM hourly WHERE writes > 0)
+SELECT server_id, database_id, file_id, measure, (isodow(hour) - 1) * 24 + hour(hour) AS hour_of_week,
+  count(*) AS hours, CAST(sum(n) AS BIGINT) AS transfers, CAST(sum(stall) AS BIGINT) AS stall_ms,
+  sum(stall) / sum(n) AS avg_latency_ms,
+  quantile_cont(stall / n, 0.5) AS median_latency_ms, quantile_cont(stall / n, 0.9) AS p90_latency_ms
+FROM points GROUP BY ALL"""
+
+ORACLE_SQL["io_latency_weekly_baseline"] = IO_LATENCY_WEEKLY_BASELINE_SQL
+
 _HISTORY_ROWS = """
 SELECT h.server_id, h.stamp AS collected_at, h.database_id, h.file_id, h.file_handle, h.database_name,
   h.physical_name, h.type_desc,

@@ -93,3 +93,31 @@ def test_reset_aware_deltas(spark):
     assert rows[1].num_of_reads == 30 and rows[1].restarted is False
     assert rows[3].num_of_reads == 10 and rows[3].restarted is True
     assert all(getattr(r, c) is None or getattr(r, c) >= 0 for r in rows.values() for c in file_io.DELTA_COUNTERS)
+
+
+def test_weekly_baseline_by_hour_of_week(spark):
+    # Two Mondays at 10:00 and one Sunday at 23:00; a reset and a handle change break
+    # the pairs they end; an hour with no writes adds no write point.
+    def row(t, h, r, rs, w, ws):
+        return dict(collected_at=ts(t), database_id=1, file_id=1, file_handle=h, **_counters(r, rs, w, ws, 0, 0))
+
+    rows = [
+        row("2024-01-01 09:59:00", "a", 100, 1000, 10, 100),
+        row("2024-01-01 10:20:00", "a", 110, 1100, 10, 100),   # Monday 10h: 10 reads, 100 ms; no writes
+        row("2024-01-01 10:40:00", "a", 130, 1500, 12, 130),   # Monday 10h: 20 reads, 400 ms; 2 writes, 30 ms
+        row("2024-01-07 23:10:00", "a", 131, 1530, 12, 130),   # Sunday 23h: 1 read, 30 ms
+        row("2024-01-08 09:00:00", "a", 5, 5, 0, 0),           # counter fell: no point
+        row("2024-01-08 10:15:00", "a", 15, 205, 1, 9),        # Monday 10h again: 10 reads, 200 ms; 1 write, 9 ms
+        row("2024-01-08 10:30:00", "b", 30, 300, 2, 10),       # new handle: no point
+    ]
+    fs = table(spark, "file_stats", rows, server_id="srv1")
+    got = {(r.measure, r.hour_of_week): r for r in file_io.io_latency_weekly_baseline(fs).collect()}
+    assert set(got) == {("read", 10), ("write", 10), ("read", 167)}
+    monday_reads = got[("read", 10)]
+    # hourly points: week 1 (30 reads, 500 ms) = 16.67 ms, week 2 (10 reads, 200 ms) = 20 ms
+    assert (monday_reads.hours, monday_reads.transfers, monday_reads.stall_ms) == (2, 40, 700)
+    assert monday_reads.avg_latency_ms == 700 / 40
+    assert abs(monday_reads.median_latency_ms - (500 / 30 + 20) / 2) < 1e-9
+    monday_writes = got[("write", 10)]
+    assert (monday_writes.hours, monday_writes.transfers, monday_writes.stall_ms) == (2, 3, 39)
+    assert (got[("read", 167)].hours, got[("read", 167)].avg_latency_ms) == (1, 30.0)

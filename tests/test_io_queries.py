@@ -21,6 +21,7 @@ JOBS = {
     "io_latency_hourly": io_jobs.io_latency_hourly,
     "io_restart_detection": io_jobs.io_restart_detection,
     "database_growth_rate": io_jobs.database_growth_rate,
+    "io_latency_weekly_baseline": io_jobs.io_latency_weekly_baseline,
 }
 
 
