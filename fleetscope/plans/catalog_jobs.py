@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import catalog, work_events
 from fleetscope.session import job_table_path, prepare
+from fleetscope.sources import history
 from fleetscope.sources.tables import read_table
 
 DEFAULT_NOW = "2026-10-15 00:00:00"
@@ -273,8 +274,7 @@ def statistics_update_plan(spark: SparkSession, data_dir: str, fullscan: bool =
     database's previous list); commands are returned, never run."""
     plan = catalog.statistics_commands(_worklist(spark, data_dir, fullscan, maxdop))
     path = worklist_path or job_table_path(spark, "statistics_worklist")
-    (plan.repartition("server_id", "database_name").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("server_id", "database_name").parquet(path))
+    history.replace_partitions(spark, plan, path, ["server_id", "database_name"])
     return spark.read.parquet(path).select(
         "server_id", "database_name", "work_id", "schema_name", "object_name", "stat_name", "maxdop",
         "fullscan", "command",

@@ -16,6 +16,8 @@ from fleetscope.sources.schemas import FILE_STATS
 from fleetscope.sources.tables import read_table, table_path
 
 HISTORY_KEY = ["server_id", "collected_at", "database_id", "file_id"]
+# A stored history row is one raw collection of one file.
+RAW_KEY = ["server_id", "source_collected_at", "database_id", "file_id"]
 
 
 def keep_first_collection(rows: DataFrame) -> DataFrame:
@@ -30,16 +32,19 @@ def keep_first_collection(rows: DataFrame) -> DataFrame:
 
 def collect_io_history(spark: SparkSession, file_stats: DataFrame, master_files: DataFrame, path: str,
                        keep_after=None) -> None:
-    """Stamp raw collections, join the catalog and merge them into the history.
-    Rows at or before ``keep_after`` (a retention cutoff) are not written."""
+    """Stamp raw collections, join the catalog and append the collections not
+    stored yet to the history.  Rows at or before ``keep_after`` (a retention
+    cutoff) are not written."""
     rows = file_io.stamped_history(file_stats, master_files)
     if keep_after is not None:
         rows = rows.where(F.col("collected_at") > keep_after)
-    history.upsert_partitions(spark, rows, path, keep_first_collection)
+    history.append_new(spark, rows, path, RAW_KEY)
 
 
-def read_io_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*file_io.HISTORY_COLUMNS)
+def read_io_history(spark: SparkSession, path: str, now=None, days: int | None = None) -> DataFrame:
+    """The I/O history as its merge rule defines it (first collection per server and
+    minute), without rows expired at ``now`` when given."""
+    return history.read_merged(spark, path, keep_first_collection, now, days).select(*file_io.HISTORY_COLUMNS)
 
 
 def io_collect_history(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, retention_days: int = 7,
@@ -51,7 +56,7 @@ def io_collect_history(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, rete
     # Rows already past retention are never written; stored rows past it are expired.
     collect_io_history(spark, fs, mf, path, keep_after=history.retention_cutoff(now, retention_days))
     history.apply_retention(spark, path, now, retention_days)
-    return read_io_history(spark, path)
+    return read_io_history(spark, path, now, retention_days)
 
 
 def io_retention(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, days: int = 7,
@@ -62,7 +67,7 @@ def io_retention(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, days: int
     fs, mf = read_table(spark, data_dir, "file_stats"), read_table(spark, data_dir, "master_files")
     collect_io_history(spark, fs, mf, path)
     history.apply_retention(spark, path, now, days)
-    return spark.read.parquet(path).select(*HISTORY_KEY)
+    return read_io_history(spark, path, now, days).select(*HISTORY_KEY)
 
 
 def merge_late_rows(spark: SparkSession, late_file_stats: DataFrame, master_files: DataFrame, path: str) -> DataFrame:
@@ -83,7 +88,7 @@ def io_latency_analyze(spark: SparkSession, data_dir: str, start=DEFAULT_START,
     stored = read_io_history(spark, path)
     bounds = file_io.history_bounds(stored, start, end)
     summary = interval_summary(bounds, start, end)
-    summary.write.mode("overwrite").parquet(summary_path or job_table_path(spark, "io_interval_summary"))
+    summary.write.parquet(summary_path or job_table_path(spark, "io_interval_summary"))
     return file_io.io_latency_report(file_io.interval_activity(stored, start, end))
 
 
@@ -104,8 +109,8 @@ def telemetry_ingest_validate(spark: SparkSession, data_dir: str, output_path: s
         history.PARTITION, F.to_date("collected_at")
     )
     out = output_path or job_table_path(spark, "file_stats_valid")
-    good.write.mode("overwrite").partitionBy(history.PARTITION).parquet(out)
-    quarantine.write.mode("overwrite").parquet(quarantine_path or job_table_path(spark, "file_stats_quarantine"))
+    good.write.partitionBy(history.PARTITION).parquet(out)
+    quarantine.write.parquet(quarantine_path or job_table_path(spark, "file_stats_quarantine"))
     return spark.read.parquet(out).select(
         "server_id", "collected_at", history.PARTITION, "database_id", "file_id", "file_handle", *counters
     )

@@ -483,8 +483,9 @@ ORACLE_SQL = {
 def memory_snapshot_history(spark: SparkSession, data_dir: str, now: str = "2026-10-15 00:00:00",
                             retention_days: int = 7, history_dir: str | None = None) -> DataFrame:
     """The whole memory collector: per collection, health, configuration and the
-    distribution tree are merged into three date-partitioned history tables, which
-    are then expired; returns the distribution history."""
+    distribution tree are appended to three date-partitioned history tables (a
+    collection already stored is not added again), which are then expired;
+    returns the distribution history."""
     base = history_dir or job_table_path(spark, "memory_history")
     harmonized, classified, described, info = _tree_inputs(spark, data_dir)
     tree = mt.memory_tree(harmonized, classified, described, info).checkpoint(eager=True)
@@ -495,6 +496,8 @@ def memory_snapshot_history(spark: SparkSession, data_dir: str, now: str = "2026
     }
     for name, (rows, key) in tables.items():
         path = os.path.join(base, name)
-        history.upsert_partitions(spark, rows, path, lambda df, k=key: df.dropDuplicates(k))
+        history.append_new(spark, rows, path, key)
         history.apply_retention(spark, path, now, retention_days)
-    return spark.read.parquet(os.path.join(base, "distribution")).drop(history.PARTITION)
+    return history.read_merged(spark, os.path.join(base, "distribution"), now=now, days=retention_days).drop(
+        history.PARTITION
+    )

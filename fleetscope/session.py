@@ -38,11 +38,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+# Table folders this session created.  Only files under them may ever be
+# rewritten or removed; tables handed in by a caller are only appended to.
+_CREATED: set[str] = set()
+
+
+def mark_created(path: str) -> None:
+    """Record that this session created the table folder ``path``."""
+    _CREATED.add(os.path.normpath(path))
+
+
+def created_in_this_run(path: str) -> bool:
+    """True when ``path`` is, or lies inside, a folder this session created."""
+    p = os.path.normpath(path)
+    return any(p == c or p.startswith(c + os.sep) for c in _CREATED)
+
+
 def job_table_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A location for a table written by a job, under the shared checkpoint folder.
 
-    With ``fresh`` the location is unique to this call, so runs never collide.
+    With ``fresh`` the location is unique to this call, so runs never collide, and
+    it counts as created by this session.
     """
     root = checkpoint_root(spark)
     suffix = f"{name}-{uuid.uuid4().hex[:12]}" if fresh else name
-    return os.path.join(root, "fleetscope-tables", suffix)
+    path = os.path.join(root, "fleetscope-tables", suffix)
+    if fresh:
+        mark_created(path)
+    return path

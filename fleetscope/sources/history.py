@@ -1,15 +1,18 @@
-"""History tables: date-partitioned Parquet that jobs append to, merge into and expire.
-
-Writes are partition upserts.  New rows are merged with the rows already stored in
-the date partitions they touch, the merge rule (for example "first collection per
-server and minute") is applied, and only those partitions are rewritten with
-dynamic partition overwrite.  Writing the same rows twice stores the same content,
-so a restarted or replayed job is idempotent.  The merged rows are checkpointed
-before the overwrite: that cuts their lineage from the files being replaced.
-
-Retention rewrites only partitions that hold expired rows: the boundary day keeps
-its rows after the cutoff; days wholly before it are overwritten empty.  One writer
-per table is assumed, as Parquet has no transactions.
+"""History tables: date-partitioned Parquet that jobs append to and read merged.
+
+A write appends only the rows whose row key is not stored yet (compared NULL-safe,
+within the date partitions the batch touches), so a replayed micro-batch or a
+restarted job adds nothing.  Stored files are never rewritten by a write: the
+table's merge rule (for example "first collection per server and minute") and the
+retention cutoff are applied when the history is read, so a late row that wins
+over a stored one takes its place in every read.
+
+Retention is also physical for tables this session created: only partitions that
+hold expired rows are rewritten (the boundary day keeps its rows after the
+cutoff; days wholly before it are overwritten empty).  Tables handed in by a
+caller are never rewritten or emptied; reads filter their expired rows, and whole
+expired days (one folder each) can go by the storage's own lifecycle rules.
+One writer per table is assumed, as Parquet has no transactions.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.scalars import to_minute, ts_lit
-from fleetscope.session import checkpoint_root
+from fleetscope.session import checkpoint_root, created_in_this_run, mark_created
 
 PARTITION = "collected_date"
 
@@ -56,31 +59,67 @@ def _touched_dates(rows: DataFrame) -> list:
     return [r[0] for r in rows.select(PARTITION).distinct().collect()]
 
 
-def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str,
-                      merge: Callable[[DataFrame], DataFrame], time_col: str = "collected_at") -> None:
-    """Merge ``rows`` into the date-partitioned history at ``path``."""
-    upsert_keyed(spark, with_partition(rows, time_col), path, merge, PARTITION)
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
+               time_col: str = "collected_at", partition_col: str = PARTITION) -> None:
+    """Append to the table at ``path`` the rows whose ``key`` is not stored yet.
 
-
-def upsert_keyed(spark: SparkSession, rows: DataFrame, path: str,
-                 merge: Callable[[DataFrame], DataFrame], partition_col: str) -> None:
-    """Merge ``rows`` into the table at ``path``, rewriting only the partitions
-    (values of ``partition_col``) that the rows touch."""
+    ``rows`` gets the date partition of ``time_col`` unless it partitions by
+    another column.  Copies within ``rows`` are written once.
+    """
     checkpoint_root(spark)
-    # Computed once: the partition list, the merge and the write all read this copy.
-    rows = rows.checkpoint(eager=True)
+    if partition_col == PARTITION and PARTITION not in rows.columns:
+        rows = with_partition(rows, time_col)
+    # Computed once: the partition list, the comparison and the write read this copy.
+    rows = rows.dropDuplicates(key).checkpoint(eager=True)
     # One value per partition present in the batch (days, servers): a small list.
     touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
     if not touched:
         return
     stored = read_history(spark, path)
     if stored is None:
-        merged = merge(rows)
+        mark_created(path)
+        new = rows
     else:
-        existing = stored.where(F.col(partition_col).isin(touched)).select(*rows.columns)
-        # Materialized before the overwrite replaces the files it was read from.
-        merged = merge(existing.unionByName(rows)).checkpoint(eager=True)
-    _write_partitions(merged, path, partition_col)
+        have = stored.where(F.col(partition_col).isin(touched)).select(*key).alias("_h")
+        cond = [F.col(f"_r.{k}").eqNullSafe(F.col(f"_h.{k}")) for k in key]
+        new = rows.alias("_r").join(have, cond, "left_anti").select(*[F.col(f"_r.{c}") for c in rows.columns])
+    spread = [c for c in ("server_id", "collected_at") if c in rows.columns and c != partition_col]
+    new.repartition(partition_col, *spread).write.mode("append").partitionBy(partition_col).parquet(path)
+
+
+def read_merged(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None,
+                now=None, days: int | None = None, time_col: str = "collected_at") -> DataFrame | None:
+    """The stored history with expired rows left out (when ``now`` is given) and
+    the table's merge rule applied; None when nothing was written yet."""
+    stored = read_history(spark, path)
+    if stored is None:
+        return None
+    if now is not None:
+        stored = retained(stored, now, days, time_col)
+    return merge(stored) if merge is not None else stored
+
+
+def retained(rows: DataFrame, now, days: int, time_col: str = "collected_at") -> DataFrame:
+    """Rows after the retention cutoff; rows with a NULL time stay.  The test on
+    the date partition lets the scan skip expired days."""
+    cutoff = retention_cutoff(now, days)
+    keep = F.col(time_col).isNull() | (F.col(time_col) > cutoff)
+    if PARTITION in rows.columns:
+        keep = (F.col(PARTITION).isNull() | (F.col(PARTITION) >= F.to_date(cutoff))) & keep
+    return rows.where(keep)
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write ``df`` to ``path``, replacing only the partitions it holds.
+
+    A new path is created; a table this session created has the touched partitions
+    replaced; a table written elsewhere is refused, as its files are not ours to
+    remove."""
+    if read_history(spark, path) is not None and not created_in_this_run(path):
+        raise ValueError(f"{path} holds a table this session did not create; give a new path")
+    mark_created(path)
+    (df.repartition(*partition_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
 
 
 def retention_cutoff(now, days: int):
@@ -106,12 +145,13 @@ def _empty_partitions(spark: SparkSession, path: str, dates: list, stored: DataF
 
 def apply_retention(spark: SparkSession, path: str, now, days: int = 7,
                     time_col: str = "collected_at") -> None:
-    """Remove rows at or before ``now`` (cut to the minute) minus ``days``.
+    """Remove rows at or before ``now`` (cut to the minute) minus ``days`` from a
+    table this session created (others are left as they are; reads filter them).
 
     The row exactly at the cutoff goes; rows with a NULL time stay.  Only
     partitions on or before the cutoff day are rewritten."""
     stored = read_history(spark, path)
-    if stored is None:
+    if stored is None or not created_in_this_run(path):
         return
     checkpoint_root(spark)
     cutoff_row = spark.range(1).select(retention_cutoff(now, days).alias("c")).first()

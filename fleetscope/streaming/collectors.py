@@ -1,19 +1,20 @@
 """Structured Streaming collectors that keep history tables current.
 
-Each stream lands its micro-batches with ``foreachBatch`` into partitioned history
-through idempotent partition upserts, so a batch replayed after a failure, or a
-query restarted from its checkpoint, never stores a row twice.  Queries run with
+Each stream lands its micro-batches with ``foreachBatch`` into partitioned history,
+appending only rows whose key is not stored yet, so a batch replayed after a
+failure, or a query restarted from its checkpoint, never stores a row twice.
+Readers apply each table's merge rule.  Queries run with
 ``availableNow`` here (drain what has arrived, then stop); the same code runs
 continuously with a processing-time trigger.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators import memory_counters, work_events
-from fleetscope.plans.io_history_jobs import collect_io_history
+from fleetscope.plans.io_history_jobs import collect_io_history, read_io_history
 from fleetscope.sources import history
 from fleetscope.sources.schemas import FILE_STATS, PERF_COUNTERS, ROW_KEYS, SERVER_INFO, WORK_EVENTS
 
@@ -51,7 +52,7 @@ def io_stream_collect(spark: SparkSession, file_stats_path: str, master_files: D
 def stamped_stream_history(spark: SparkSession, history_path: str) -> DataFrame:
     cols = ["server_id", "collected_at", "database_id", "file_id", "file_handle",
             "avg_read_latency_ms", "avg_write_latency_ms", "num_of_reads", "num_of_writes"]
-    return spark.read.parquet(history_path).select(*cols)
+    return read_io_history(spark, history_path).select(*cols)
 
 
 def _merge_work_log(rows: DataFrame) -> DataFrame:
@@ -65,8 +66,8 @@ def work_status_stream(spark: SparkSession, events_path: str, log_path: str, che
     """Keep the maintenance work log current as events arrive, in any order.
 
     The fold (earliest start, latest finish) is a streaming aggregation in update
-    mode; each micro-batch's changed items are merged into the log table, which is
-    partitioned by server so an update rewrites only that server's part."""
+    mode; each micro-batch's changed items are appended to the log table
+    (partitioned by server), and reading the log folds an item's rows again."""
     events = (
         spark.readStream.schema(WORK_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(events_path)
@@ -74,13 +75,14 @@ def work_status_stream(spark: SparkSession, events_path: str, log_path: str, che
     folded = events.groupBy(*work_events.ITEM).agg(*work_events.work_log_aggregates())
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        history.upsert_keyed(batch.sparkSession, batch, log_path, _merge_work_log, "server_id")
+        history.append_new(batch.sparkSession, batch, log_path, [*work_events.ITEM, "begin_time", "end_time"],
+                           partition_col="server_id")
 
     _run(folded.writeStream.outputMode("update").foreachBatch(land), checkpoint_location, available_now)
 
 
 def read_work_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).where(F.col("begin_time").isNotNull()).select(
+    return history.read_merged(spark, log_path, _merge_work_log).where(F.col("begin_time").isNotNull()).select(
         *work_events.ITEM, "begin_time", "end_time"
     )
 
@@ -91,9 +93,10 @@ def memory_config_stream(spark: SparkSession, perf_counters_path: str, server_in
     """Per-collection memory configuration from arriving counters and server info.
 
     Counters and server rows of one collection may arrive in different batches, so
-    each batch is first landed in staging tables (redelivered rows merge away) and
-    the configuration is then recomputed for the collections the batch touched and
-    merged into the configuration history."""
+    each batch is first landed in staging tables (redelivered rows are not added)
+    and the configuration is then recomputed for the collections the batch touched
+    and appended to the configuration history with the batch id; a read keeps each
+    collection's latest computation."""
     perf = spark.readStream.schema(PERF_COUNTERS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
         perf_counters_path).withColumn("_kind", F.lit("perf"))
     info = spark.readStream.schema(SERVER_INFO).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
@@ -107,8 +110,8 @@ def memory_config_stream(spark: SparkSession, perf_counters_path: str, server_in
         batch = batch.persist()
         p = batch.where(F.col("_kind") == "perf").select(*perf_cols)
         i = batch.where(F.col("_kind") == "info").select(*info_cols)
-        history.upsert_partitions(s, p, perf_stage, lambda df: df.dropDuplicates(ROW_KEYS["perf_counters"]))
-        history.upsert_partitions(s, i, info_stage, lambda df: df.dropDuplicates(ROW_KEYS["server_info"]))
+        history.append_new(s, p, perf_stage, ROW_KEYS["perf_counters"])
+        history.append_new(s, i, info_stage, ROW_KEYS["server_info"])
         touched = batch.select(*K).distinct().checkpoint(eager=True)
         batch.unpersist()
         staged_p, staged_i = history.read_history(s, perf_stage), history.read_history(s, info_stage)
@@ -117,12 +120,19 @@ def memory_config_stream(spark: SparkSession, perf_counters_path: str, server_in
         staged_p = staged_p.select(*perf_cols).join(touched, K, "left_semi")
         staged_i = staged_i.select(*info_cols).join(touched, K, "left_semi")
         classified = memory_counters.classify_counters(memory_counters.select_memory_counters(staged_p, staged_i))
-        config = memory_counters.memory_config(classified, staged_i).drop("row_no")
-        history.upsert_partitions(s, config, config_path, lambda df: df.dropDuplicates(K))
+        config = memory_counters.memory_config(classified, staged_i).drop("row_no").withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        )
+        history.append_new(s, config, config_path, [*K, "batch_id"])
 
     _run(both.writeStream.foreachBatch(land), checkpoint_location, available_now)
 
 
+def _latest_computation(config: DataFrame) -> DataFrame:
+    w = Window.partitionBy(*K).orderBy(F.col("batch_id").desc())
+    return config.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")
+
+
 def read_config_history(spark: SparkSession, config_path: str) -> DataFrame:
-    return spark.read.parquet(config_path).drop(history.PARTITION)
+    return history.read_merged(spark, config_path, _latest_computation).drop(history.PARTITION)
 
