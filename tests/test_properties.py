@@ -1,6 +1,7 @@
 """Properties: interval deltas add up over adjacent intervals, the dependency
-closure equals a plain graph search, and adding a server changes no other
-server's history rows."""
+closure equals a plain graph search, adding a server changes no other server's
+history rows, and in the memory tree the children and residual of a parent add
+up to the parent."""
 
 from __future__ import annotations
 
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetscope.operators import catalog, file_io
+from fleetscope.plans import memory_jobs
 from fleetscope.sources.tables import read_table
 from tests.rows import table, ts
 
@@ -106,3 +108,19 @@ def test_history_has_one_row_per_file_and_minute(spark):
                size_pages=8)
     hist = file_io.stamped_history(fs, mf).collect()
     assert [(r.collected_at, r.num_of_reads) for r in hist] == [(dt.datetime(2024, 3, 4, 10, 0), 1)]
+
+
+def test_children_and_residual_sum_to_the_parent(spark, sf001):
+    tree = memory_jobs.memory_tree(spark, sf001)
+    keys = ["server_id", "collected_at"]
+    for parent_id, residual_id in ((1220, 1222), (2000, 2110)):
+        parent = tree.where(F.col("node_id") == parent_id).select(*keys, F.col("mb").alias("parent_mb"))
+        residual = tree.where((F.col("node_id") == residual_id) & (F.col("name") == "<Other Memory Clerks>")
+                              if residual_id == 1222 else (F.col("node_id") == residual_id))
+        with_residual = residual.where(F.col("mb").isNotNull()).select(*keys)
+        children = tree.where(F.col("parent_id") == parent_id).groupBy(*keys).agg(F.sum("mb").alias("children_mb"))
+        checked = parent.join(with_residual, keys, "left_semi").join(children, keys).collect()
+        if parent_id == 1220:
+            assert len(checked) > 0
+        for r in checked:
+            assert r.children_mb == r.parent_mb, (parent_id, r)
