@@ -23,7 +23,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
-    when neither is set, as in a local session, a fresh folder is created and set.
+    when neither is set in a local session is a fresh local folder created and set;
+    on a cluster that is an error, as executors could not read a machine-local
+    folder after another executor is lost.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -33,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="fleetscope-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
