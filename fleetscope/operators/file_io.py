@@ -22,7 +22,7 @@ from fleetscope.functions.scalars import (
     to_hour,
     to_minute,
 )
-from fleetscope.operators.series import series_growth
+from fleetscope.operators.series import series_growth, with_previous
 from fleetscope.operators.snapshots import complete_bounds, resolve_interval, snapshot_at
 from fleetscope.session import checkpoint_root
 
@@ -261,22 +261,21 @@ def io_latency_percentiles(activity: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def consecutive_pairs(first_collections: DataFrame) -> DataFrame:
-    """Each file row with the same file's previous collection (per server, database, file)."""
-    w = Window.partitionBy("server_id", "database_id", "file_id").orderBy("collected_at")
-    cols = ["file_handle", *ALL_COUNTERS]
-    out = first_collections
-    for c in cols:
-        out = out.withColumn(f"_prev_{c}", F.lag(c).over(w))
-    return out.withColumn("_has_prev", F.lag(F.lit(True)).over(w).isNotNull())
+def consecutive_pairs(first_collections: DataFrame, cols: list[str]) -> DataFrame:
+    """Each file row, cut to its key, time and ``cols``, with the same file's
+    previous collection (per server, database, file), found one day of one file at
+    a time.  Both sides of the day carry read the same columns, so the scan and
+    its shuffle are shared."""
+    keys = ["server_id", "database_id", "file_id"]
+    return with_previous(first_collections.select(*keys, "collected_at", *cols), keys, cols)
 
 
 def io_latency_hourly(file_stats: DataFrame) -> DataFrame:
     """Per server and hour: I/O done between consecutive collections of each file
     (same handle, no counter fallen) and its average read and write latency."""
-    pairs = consecutive_pairs(stamp_collections(file_stats))
     monotone = ["num_of_reads", "num_of_writes", "io_stall_read_ms", "io_stall_write_ms",
                 "num_of_bytes_read", "num_of_bytes_written"]
+    pairs = consecutive_pairs(stamp_collections(file_stats), ["file_handle", *monotone])
     ok = F.col("_has_prev") & (F.col("file_handle") == F.col("_prev_file_handle"))
     for c in monotone:
         ok = ok & (F.col(c) >= F.col(f"_prev_{c}"))
@@ -294,7 +293,7 @@ def io_latency_hourly(file_stats: DataFrame) -> DataFrame:
 
 def io_restart_detection(file_stats: DataFrame) -> DataFrame:
     """Collections where some file's handle changed or its reads or writes fell."""
-    pairs = consecutive_pairs(stamp_collections(file_stats))
+    pairs = consecutive_pairs(stamp_collections(file_stats), ["file_handle", "num_of_reads", "num_of_writes"])
     reset = F.col("_has_prev") & (
         (F.col("file_handle") != F.col("_prev_file_handle"))
         | (F.col("num_of_reads") < F.col("_prev_num_of_reads"))
@@ -327,11 +326,12 @@ def database_growth_rate(master_files: DataFrame) -> DataFrame:
 def file_hourly_latency(file_stats: DataFrame) -> DataFrame:
     """Per file and hour: reads, writes and their average latency between
     consecutive collections (same handle, no counter fallen)."""
-    pairs = consecutive_pairs(stamp_collections(file_stats))
+    counters = ["num_of_reads", "num_of_writes", "io_stall_read_ms", "io_stall_write_ms"]
+    pairs = consecutive_pairs(stamp_collections(file_stats), ["file_handle", *counters])
     ok = F.col("_has_prev") & (F.col("file_handle") == F.col("_prev_file_handle"))
-    for c in ["num_of_reads", "num_of_writes", "io_stall_read_ms", "io_stall_write_ms"]:
+    for c in counters:
         ok = ok & (F.col(c) >= F.col(f"_prev_{c}"))
-    d = {c: F.col(c) - F.col(f"_prev_{c}") for c in ["num_of_reads", "num_of_writes", "io_stall_read_ms", "io_stall_write_ms"]}
+    d = {c: F.col(c) - F.col(f"_prev_{c}") for c in counters}
     return pairs.where(ok).groupBy(
         "server_id", "database_id", "file_id", to_hour("collected_at").alias("hour")
     ).agg(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.scalars import kb_to_mb, major_version, pages_to_mb, trimmed_lower
-from fleetscope.operators.series import flagged_runs
+from fleetscope.operators.series import flagged_runs, with_previous
 from fleetscope.operators.snapshots import complete_bounds, resolve_interval, snapshot_at
 from fleetscope.sources.tables import drop_redelivered
 
@@ -277,9 +277,8 @@ def memory_setting_changes(server_info: DataFrame) -> DataFrame:
     settings = server_info.select(*K, F.explode("configurations").alias("c")).select(
         *K, F.col("c.name").alias("name"), F.col("c.value_in_use").alias("value")
     )
-    w = Window.partitionBy("server_id", "name").orderBy("collected_at")
-    with_prev = settings.withColumn("old_value", F.lag("value").over(w)).withColumn(
-        "_has_prev", F.lag(F.lit(True)).over(w).isNotNull()
+    with_prev = with_previous(settings, ["server_id", "name"], ["value"]).withColumnRenamed(
+        "_prev_value", "old_value"
     )
     return with_prev.where(F.col("_has_prev") & ~F.col("value").eqNullSafe(F.col("old_value"))).select(
         "server_id", "name", F.col("collected_at").alias("changed_at"), "old_value",

@@ -42,6 +42,38 @@ def position_in_time(rows: DataFrame, keys: list[str], time_col: str = "collecte
     ).drop("_day", "_local", "_offset")
 
 
+def with_previous(rows: DataFrame, keys: list[str], cols: list[str],
+                  time_col: str = "collected_at") -> DataFrame:
+    """Add ``_prev_<c>`` for each of ``cols`` and ``_has_prev``: the values of the
+    row of the same ``keys`` just before it in ``time_col`` order (rows are unique
+    per keys and time), as a lag over the key's whole history would give.
+
+    The lag runs per (keys, UTC day); the first row of a day takes the last row of
+    the key's latest earlier day, from a table of one row per key and day that is
+    aggregated from the already partitioned rows.  A task so sorts at most one day
+    of one key, however long the key's history is.
+    """
+    dated = rows.withColumn("_day", F.to_date(time_col))
+    day = Window.partitionBy(*keys, "_day").orderBy(time_col)
+    local = dated
+    for c in cols:
+        local = local.withColumn(f"_prev_{c}", F.lag(c).over(day))
+    local = local.withColumn("_first_of_day", F.lag(F.lit(True)).over(day).isNull())
+    earlier = Window.partitionBy(*keys).orderBy("_day")
+    carry = local.groupBy(*keys, "_day").agg(
+        F.max_by(F.struct(*cols), time_col).alias("_last")
+    ).select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_day").alias("_c_day"),
+             F.lag("_last").over(earlier).alias("_carry"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys] + [F.col("_day").eqNullSafe(F.col("_c_day"))]
+    first = F.col("_first_of_day")
+    joined = local.join(carry, cond, "left")
+    return joined.select(
+        *rows.columns,
+        *[F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_prev_{c}")).alias(f"_prev_{c}") for c in cols],
+        (~first | F.col("_carry").isNotNull()).alias("_has_prev"),
+    )
+
+
 def flagged_runs(rows: DataFrame, keys: list[str], flag: str, time_col: str = "collected_at") -> DataFrame:
     """Rows where ``flag`` holds, with ``_run``: equal for flagged rows that follow
     each other without an unflagged row of the same keys between them (the

@@ -10,7 +10,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetscope.operators.series import flagged_runs, position_in_time
+from fleetscope.operators.series import flagged_runs, position_in_time, with_previous
 
 
 def _rows():
@@ -56,3 +56,17 @@ def test_flagged_runs_match_brute_force(spark):
                 expected.append((server, current[0], current[-1], len(current)))
                 current = []
     assert sorted(map(tuple, runs.collect())) == sorted(expected)
+
+
+def test_previous_row_matches_whole_key_lag(spark):
+    rows = [(s, t, i if i % 7 else None) for i, (s, t, _) in enumerate(_rows())]
+    # a NULL key forms its own series, as in a window partition
+    rows += [(None, dt.datetime(2026, 10, 3, 23, 59), 1), (None, dt.datetime(2026, 10, 5, 0, 1), 2)]
+    df = spark.createDataFrame(rows, "server_id string, collected_at timestamp, v int")
+    got = with_previous(df, ["server_id"], ["v"]).select("server_id", "collected_at", "_prev_v", "_has_prev")
+    w = Window.partitionBy("server_id").orderBy("collected_at")
+    want = df.select(
+        "server_id", "collected_at", F.lag("v").over(w).alias("_prev_v"),
+        F.lag(F.lit(True)).over(w).isNotNull().alias("_has_prev"),
+    )
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
