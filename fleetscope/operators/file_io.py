@@ -386,8 +386,9 @@ def io_latency_anomalies(file_stats: DataFrame, baseline_hours: int = 168, min_p
     times its mean, with at least ``min_points`` baseline hours and
     ``min_transfers`` transfers in the hour.
 
-    The rolling window is partitioned by file and measure, so its size is bounded
-    by the baseline length, whatever the fleet size."""
+    The rolling frame holds at most ``baseline_hours`` points; a window partition
+    is one file and measure, one point per hour of its history, whatever the
+    fleet size."""
     hourly = file_hourly_latency(file_stats)
     measures = F.array(
         F.struct(F.lit("read").alias("measure"), F.col("reads").alias("n"), F.col("read_stall_ms").alias("stall")),
