@@ -116,6 +116,13 @@ def temp_space_peak_by_login(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.temp_space_peak_by_login(task_space, sessions)
 
 
+def temp_space_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session and collection: growth of the net temporary pages it holds
+    since its previous collection, in pages and pages per minute."""
+    task_space, sessions = _read(spark, data_dir, "task_space", "sessions")
+    return activity.temp_space_growth(task_space, sessions)
+
+
 # Reference SQL (DuckDB dialect, export tables registered as views) stating what
 # the jobs above return.  Tests compare against it.
 
@@ -266,6 +273,26 @@ SELECT server_id, login_name, max(total) AS peak_pages, min(collected_at) FILTER
   count(*) AS collections
 FROM m GROUP BY server_id, login_name"""
 
+TEMP_SPACE_GROWTH_SQL = """
+WITH t AS (SELECT DISTINCT ON (server_id, collected_at, session_id, request_id, exec_context_id) *
+           FROM task_space),
+h AS (SELECT server_id, collected_at, session_id,
+        sum(internal_objects_alloc_page_count - internal_objects_dealloc_page_count
+            + user_objects_alloc_page_count - user_objects_dealloc_page_count) AS net_pages
+      FROM t GROUP BY ALL),
+s AS (SELECT DISTINCT ON (server_id, collected_at, session_id) server_id, collected_at, session_id,
+        login_name, login_time FROM sessions),
+p AS (SELECT h.*, s.login_name, s.login_time,
+        lag(h.collected_at) OVER w AS previous_at, lag(h.net_pages) OVER w AS previous_pages,
+        row_number() OVER w AS n
+      FROM h JOIN s USING (server_id, collected_at, session_id)
+      WINDOW w AS (PARTITION BY h.server_id, h.session_id, s.login_time ORDER BY h.collected_at))
+SELECT server_id, session_id, login_name, login_time, collected_at, previous_at, net_pages, previous_pages,
+  net_pages - previous_pages AS growth_pages,
+  CAST(net_pages - previous_pages AS DOUBLE) / ((epoch_us(collected_at) - epoch_us(previous_at)) / 60000000.0)
+    AS growth_pages_per_minute
+FROM p WHERE n > 1"""
+
 DISTINCT_HOSTS_SQL = """
 SELECT server_id, CAST(collected_at AS DATE) AS day, count(DISTINCT host_name) AS hosts,
   count(DISTINCT login_name) AS logins
@@ -304,4 +331,5 @@ ORACLE_SQL = {
     "temp_space_by_session": TEMP_SPACE_BY_SESSION_SQL,
     "temp_space_hourly": TEMP_SPACE_HOURLY_SQL,
     "temp_space_peak_by_login": TEMP_SPACE_PEAK_BY_LOGIN_SQL,
+    "temp_space_growth": TEMP_SPACE_GROWTH_SQL,
 }

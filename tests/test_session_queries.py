@@ -22,6 +22,7 @@ JOBS = {
     "temp_space_by_session": session_jobs.temp_space_by_session,
     "temp_space_hourly": session_jobs.temp_space_hourly,
     "temp_space_peak_by_login": session_jobs.temp_space_peak_by_login,
+    "temp_space_growth": session_jobs.temp_space_growth,
 }
 
 
