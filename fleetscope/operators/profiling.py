@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from fleetscope.session import checkpoint_root
+
 # The quantiles a statistics profile reports.
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -77,14 +79,20 @@ def exact_quantiles(table: DataFrame, column: str, probs: list[float]) -> DataFr
     Values are counted per distinct value, range-partitioned by value and summed
     in value order within each partition; a table of one row per partition gives
     each partition's rank offset (its size is bounded by the partition count, so it
-    is broadcast).  Each distinct value then knows its rank span, and the values at
+    is broadcast).  The range-partitioned counts are checkpointed with their
+    partition id, so the running sums and the offsets read one partitioning (two
+    range shuffles would sample different bounds) and a lost executor does not
+    redo the count.  Each distinct value then knows its rank span, and the values at
     the wanted ranks are picked by one partially merged aggregation.
     """
     parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = table.select(F.col(f"`{column}`").cast("double").alias("v")).where(F.col("v").isNotNull()).groupBy(
         "v"
     ).agg(F.count(F.lit(1)).alias("n"))
-    ranged = counts.repartitionByRange(parts, "v").withColumn("_part", F.spark_partition_id())
+    checkpoint_root(table.sparkSession)
+    ranged = counts.repartitionByRange(parts, "v").withColumn("_part", F.spark_partition_id()).checkpoint(
+        eager=True
+    )
     upto = ranged.withColumn("_upto", F.sum("n").over(
         Window.partitionBy("_part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ))
