@@ -51,7 +51,9 @@ def with_previous(rows: DataFrame, keys: list[str], cols: list[str],
     The lag runs per (keys, UTC day); the first row of a day takes the last row of
     the key's latest earlier day, from a table of one row per key and day that is
     aggregated from the already partitioned rows.  A task so sorts at most one day
-    of one key, however long the key's history is.
+    of one key, however long the key's history is.  Rows with a NULL time are
+    compared only among themselves: no timed row takes its previous values from
+    them.
     """
     dated = rows.withColumn("_day", F.to_date(time_col))
     day = Window.partitionBy(*keys, "_day").orderBy(time_col)

@@ -70,3 +70,10 @@ def test_previous_row_matches_whole_key_lag(spark):
         F.lag(F.lit(True)).over(w).isNotNull().alias("_has_prev"),
     )
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_rows_without_time_stay_apart(spark):
+    rows = [("a", None, 1), ("a", dt.datetime(2026, 10, 1, 8, 0), 2), ("a", dt.datetime(2026, 10, 2, 8, 0), 3)]
+    df = spark.createDataFrame(rows, "server_id string, collected_at timestamp, v int")
+    got = {r.v: (r._prev_v, r._has_prev) for r in with_previous(df, ["server_id"], ["v"]).collect()}
+    assert got == {1: (None, False), 2: (None, False), 3: (2, True)}
