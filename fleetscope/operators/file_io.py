@@ -22,7 +22,7 @@ from fleetscope.functions.scalars import (
     to_hour,
     to_minute,
 )
-from fleetscope.operators.series import series_growth, with_previous
+from fleetscope.operators.series import previous_points_stats, series_growth, with_previous
 from fleetscope.operators.snapshots import complete_bounds, resolve_interval, snapshot_at
 from fleetscope.session import checkpoint_root
 
@@ -386,9 +386,9 @@ def io_latency_anomalies(file_stats: DataFrame, baseline_hours: int = 168, min_p
     times its mean, with at least ``min_points`` baseline hours and
     ``min_transfers`` transfers in the hour.
 
-    The rolling frame holds at most ``baseline_hours`` points; a window partition
-    is one file and measure, one point per hour of its history, whatever the
-    fleet size."""
+    The baseline is computed per chunk of ``baseline_hours`` points of one file
+    and measure with the chunk before it, so a task holds at most twice the
+    baseline length, however long the file's history is."""
     hourly = file_hourly_latency(file_stats)
     measures = F.array(
         F.struct(F.lit("read").alias("measure"), F.col("reads").alias("n"), F.col("read_stall_ms").alias("stall")),
@@ -398,11 +398,11 @@ def io_latency_anomalies(file_stats: DataFrame, baseline_hours: int = 168, min_p
         "server_id", "database_id", "file_id", "hour", "m.measure", "m.n",
         safe_double_ratio("m.stall", "m.n").alias("latency_ms"),
     ).where(F.col("n") >= min_transfers)
-    w = (Window.partitionBy("server_id", "database_id", "file_id", "measure").orderBy("hour")
-         .rowsBetween(-baseline_hours, -1))
-    scored = points.withColumn("baseline_mean", F.avg("latency_ms").over(w)).withColumn(
-        "baseline_std", F.stddev_samp("latency_ms").over(w)
-    ).withColumn("baseline_points", F.count("latency_ms").over(w))
+    scored = previous_points_stats(
+        points, ["server_id", "database_id", "file_id", "measure"], "latency_ms", baseline_hours, "hour"
+    ).withColumnsRenamed(
+        {"_prev_mean": "baseline_mean", "_prev_std": "baseline_std", "_prev_count": "baseline_points"}
+    )
     z = F.when(F.col("baseline_std") > 0, (F.col("latency_ms") - F.col("baseline_mean")) / F.col("baseline_std"))
     return scored.withColumn("z_score", z).withColumn(
         "is_anomaly", F.coalesce(

@@ -76,6 +76,31 @@ def with_previous(rows: DataFrame, keys: list[str], cols: list[str],
     )
 
 
+def previous_points_stats(rows: DataFrame, keys: list[str], value: str, n: int,
+                          time_col: str = "collected_at") -> DataFrame:
+    """Add ``_prev_mean``, ``_prev_std`` (sample deviation) and ``_prev_count`` of
+    ``value`` over the ``n`` rows of the same ``keys`` just before each row in
+    ``time_col`` order (rows are unique per keys and time).
+
+    Rows are numbered per key (see ``position_in_time``) and cut into chunks of
+    ``n``; every chunk is scored in one window partition together with a copy of
+    the chunk before it, which holds all earlier rows any of its frames can reach.
+    A task so holds at most ``2 * n`` rows of one key, however long its history.
+    """
+    numbered = position_in_time(rows, keys, time_col, "_idx")
+    chunk = F.floor((F.col("_idx") - 1) / F.lit(n))
+    own = numbered.withColumn("_chunk", chunk).withColumn("_own", F.lit(True))
+    context = numbered.withColumn("_chunk", chunk + 1).withColumn("_own", F.lit(False))
+    frame = Window.partitionBy(*keys, "_chunk").orderBy("_idx").rowsBetween(-n, -1)
+    scored = own.unionByName(context).select(
+        "*",
+        F.avg(value).over(frame).alias("_prev_mean"),
+        F.stddev_samp(value).over(frame).alias("_prev_std"),
+        F.count(value).over(frame).alias("_prev_count"),
+    )
+    return scored.where(F.col("_own")).drop("_idx", "_chunk", "_own")
+
+
 def flagged_runs(rows: DataFrame, keys: list[str], flag: str, time_col: str = "collected_at") -> DataFrame:
     """Rows where ``flag`` holds, with ``_run``: equal for flagged rows that follow
     each other without an unflagged row of the same keys between them (the

@@ -10,7 +10,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetscope.operators.series import flagged_runs, position_in_time, with_previous
+from fleetscope.operators.series import flagged_runs, position_in_time, previous_points_stats, with_previous
 
 
 def _rows():
@@ -77,3 +77,21 @@ def test_rows_without_time_stay_apart(spark):
     df = spark.createDataFrame(rows, "server_id string, collected_at timestamp, v int")
     got = {r.v: (r._prev_v, r._has_prev) for r in with_previous(df, ["server_id"], ["v"]).collect()}
     assert got == {1: (None, False), 2: (None, False), 3: (2, True)}
+
+
+def test_previous_points_stats_match_whole_key_frame(spark):
+    rows = [(s, t, float(i % 11) if i % 5 else None) for i, (s, t, _) in enumerate(_rows())]
+    df = spark.createDataFrame(rows, "server_id string, collected_at timestamp, v double")
+    for n in (1, 3, 8):
+        got = previous_points_stats(df, ["server_id"], "v", n).select(
+            "server_id", "collected_at", "_prev_mean", "_prev_std", "_prev_count")
+        frame = Window.partitionBy("server_id").orderBy("collected_at").rowsBetween(-n, -1)
+        want = df.select("server_id", "collected_at", F.avg("v").over(frame), F.stddev_samp("v").over(frame),
+                         F.count("v").over(frame))
+        g = sorted(map(tuple, got.collect()), key=repr)
+        w = sorted(map(tuple, want.collect()), key=repr)
+        assert len(g) == len(w)
+        for a, b in zip(g, w):
+            assert a[:2] == b[:2] and a[4] == b[4]
+            for x, y in zip(a[2:4], b[2:4]):
+                assert (x is None and y is None) or abs(x - y) <= 1e-9 * max(1.0, abs(y))
