@@ -27,7 +27,9 @@ def position_in_time(rows: DataFrame, keys: list[str], time_col: str = "collecte
 
     Rows are numbered per (keys, UTC day) and shifted by the number of rows on the
     key's earlier days, so a task sorts at most one day of one key however long the
-    key's history is; the per-day counts are one row per key and day.
+    key's history is; the per-day counts are one row per key and day.  NULL keys
+    and times are matched as values, so no row is lost (NULL times come first, as
+    in a window ordered by time).
     """
     dated = rows.withColumn("_day", F.to_date(time_col))
     local = dated.withColumn(
@@ -35,11 +37,13 @@ def position_in_time(rows: DataFrame, keys: list[str], time_col: str = "collecte
     )
     earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     offsets = dated.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n")).select(
-        *keys, "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+        *[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_day").alias("_o_day"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys] + [F.col("_day").eqNullSafe(F.col("_o_day"))]
+    return local.join(offsets, cond).select(
+        *rows.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(out)
     )
-    return local.join(offsets, [*keys, "_day"]).withColumn(
-        out, (F.col("_local") + F.col("_offset")).cast("int")
-    ).drop("_day", "_local", "_offset")
 
 
 def with_previous(rows: DataFrame, keys: list[str], cols: list[str],

@@ -30,13 +30,16 @@ def _rows():
 
 
 def test_position_matches_whole_key_numbering(spark):
-    df = spark.createDataFrame(_rows(), "server_id string, collected_at timestamp, low boolean")
+    # a NULL key and a NULL time keep their rows, numbered as a window numbers them
+    rows = _rows() + [(None, dt.datetime(2026, 10, 3, 8, 0), True), (None, dt.datetime(2026, 10, 4, 8, 0), False),
+                      ("one", None, False)]
+    df = spark.createDataFrame(rows, "server_id string, collected_at timestamp, low boolean")
     got = position_in_time(df, ["server_id"]).select("server_id", "collected_at", "_idx")
     want = df.select(
         "server_id", "collected_at",
         F.row_number().over(Window.partitionBy("server_id").orderBy("collected_at")).alias("_idx"),
     )
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
 def test_flagged_runs_match_brute_force(spark):
