@@ -8,15 +8,19 @@ only has to compare them.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.bpe import encoded_documents
 from fleetscope.llm.language import predicted_languages
+from fleetscope.llm.licenses import license_notices
 from fleetscope.llm.near_duplicates import near_duplicate_groups
 from fleetscope.llm.packing import packed_documents
+from fleetscope.llm.pseudonyms import pseudonymized
 from fleetscope.llm.quality import quality_scores
+from fleetscope.llm.spot_signatures import edited_fingerprints
 from fleetscope.llm.top_k import nearest_vectors
 from fleetscope.llm.toxicity import toxicity_scores
 from fleetscope.llm.training import fold
@@ -24,6 +28,8 @@ from fleetscope.llm.training import fold
 #: Scores from which a document counts as of good quality, and as toxic.
 GOOD_QUALITY = 0.3
 TOXIC = 0.5
+#: Session setting with the secret key of pseudonyms.
+PSEUDONYM_KEY = "spark.fleetscope.pseudonymKey"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +41,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The key in `PSEUDONYM_KEY`; unset, a new one, so that nothing leads back."""
+    return spark.conf.get(PSEUDONYM_KEY, "").encode() or secrets.token_bytes(32)
+
+
 def labels_to_learn(spark: SparkSession, data_dir: str, column: str, apart: Column | None = None) -> DataFrame:
     """doc_id and label of the labelled documents but for those set apart."""
     labels = table(spark, data_dir, "labels").where(f"doc_id is not null and {column} in (0, 1)")
@@ -45,6 +56,11 @@ def _judged(docs: DataFrame, held_out: Column, score: str, least: float) -> Data
     return docs.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), (F.col(score) >= least).cast("int").alias("predicted"))
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms of the same format."""
+    return pseudonymized(table(spark, data_dir, "documents"), pseudonym_key(spark))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out."""
     held_out = fold(5) == 0
@@ -52,6 +68,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _judged(scored, held_out, "toxicity_score", TOXIC)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and of its text with the second half exchanged."""
+    return edited_fingerprints(table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; a fifth of the labels is held out."""
     held_out = fold(5) == 0
@@ -64,6 +85,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_documents(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in every document."""
+    return license_notices(table(spark, data_dir, "documents"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest_vectors(table(spark, data_dir, "embeddings"))
