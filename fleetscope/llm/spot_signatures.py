@@ -24,6 +24,8 @@ au dans de des du est et la le les pour que qui sur un une
 con del el en es las los para por se una y
 """
 CHAIN = 3
+#: Stands for a missing doc_id.
+NO_ID = -(1 << 63)
 
 
 def signatures(text: Column, anchors: str = ANCHORS, chain: int = CHAIN) -> Column:
@@ -32,12 +34,12 @@ def signatures(text: Column, anchors: str = ANCHORS, chain: int = CHAIN) -> Colu
     A text without anchors has one signature, its whole sequence of words; one that is
     null or has no letter or digit has none.
     """
-    plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    anchor = rf"(?:^|(?<= ))(?:{'|'.join(sorted(set(anchors.split())))})(?: |$)"
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    marked = F.array_join(F.transform(words, lambda w: F.when(w.isin(*sorted(set(anchors.split()))), "|").otherwise(w)), " ")
     # what stands before the first anchor follows none
-    parts = F.split(plain, anchor)
-    chains = F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), lambda p: F.substring_index(F.trim(p), " ", chain))
-    found = F.filter(chains, lambda p: p != "")
+    parts = F.slice(F.split(marked, r"\|"), 2, F.length(marked) + 1)
+    found = F.filter(F.transform(parts, lambda p: F.substring_index(F.trim(p), " ", chain)), lambda p: p != "")
+    plain = F.array_join(words, " ")
     whole = F.when(plain == "", F.array().cast("array<string>")).otherwise(F.array(plain))
     return F.array_sort(F.array_distinct(F.transform(F.when(F.size(found) > 0, found).otherwise(whole), lambda p: F.xxhash64(p))))
 
@@ -66,7 +68,7 @@ def following_ids(docs: DataFrame) -> DataFrame:
     Ids are dealt out by range and kept; each range looks ahead by itself, and only the
     first id of each range is looked up from outside.
     """
-    ids = docs.where("doc_id is not null").select("doc_id").distinct()
+    ids = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     ranges = stored(ids.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "ids")
     firsts = ranges.groupBy("part").agg(F.min("doc_id").alias("first"))
     around = Window.orderBy("part")  # one row for each range
@@ -85,9 +87,14 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     repeat a doc_id, the smallest text counts as the next one. Rows without doc_id have no
     next document, which counts as empty.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    following = texts.where("doc_id is not null").groupBy(F.col("doc_id").alias("next_id")).agg(F.min("text").alias("next_text"))
-    rows = texts.join(following_ids(texts), "doc_id", "left").join(following, "next_id", "left")
+    # Dealt out once, by a key that is never null, so that both sides read one shuffle; a
+    # document's successor then travels to it by its id.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key")
+    texts = docs.select(key, F.coalesce("text", F.lit("")).alias("text")).repartition("key")
+    first = texts.groupBy("key").agg(F.min("text").alias("next_text"))
+    links = following_ids(docs).select(F.col("doc_id").alias("before"), F.coalesce("next_id", F.lit(NO_ID)).alias("key"))
+    following = links.join(first, "key").select(F.coalesce("before", F.lit(NO_ID)).alias("key"), "next_text")
+    rows = texts.join(following, "key", "left").withColumn("doc_id", F.nullif("key", F.lit(NO_ID)))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 2) as int))"), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
     rows = _held(rows.withColumn("edited", edited), own=signatures(F.col("text")), changed=signatures(F.col("edited")), following=signatures(F.col("next_text")))
