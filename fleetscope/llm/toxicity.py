@@ -95,8 +95,8 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 12) ->
     evidence is divided by the sum of its correlations, so a group of voters that always
     fire together counts about once.
     """
-    votes = np.hstack([votes, votes.sum(1, keepdims=True) == 0])
-    given = np.where(labels > 0, 1, -1) * np.log(0.97 / 0.03)
+    votes = np.hstack([votes, votes.sum(1, keepdims=True) == 0]).astype(np.float32)
+    given = (np.where(labels > 0, 1, -1) * np.log(0.97 / 0.03)).astype(np.float32)
     chance = sigmoid(given)
     for _ in range(rounds):
         prior = np.clip(chance.mean(), 1e-3, 1 - 1e-3)
@@ -106,7 +106,7 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 12) ->
         spread = np.sqrt((left**2).mean(0)) + 1e-6
         together = np.abs(left.T @ left / len(left) / spread[:, None] / spread)
         share = 1 / np.maximum(1, np.where(together > 0.2, together, 0).sum(0))
-        chance = sigmoid(np.log(prior / (1 - prior)) + given + votes @ (share * np.log(in_toxic / in_clean)))
+        chance = sigmoid(np.log(prior / (1 - prior)) + given + votes @ (share * np.log(in_toxic / in_clean)).astype(np.float32))
     return chance
 
 
