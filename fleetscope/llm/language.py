@@ -58,13 +58,14 @@ def support_vector_machine(rows: np.ndarray, signs: np.ndarray, cost: float = 30
     Both classes weigh the same. Minimized by accelerated gradient steps.
     """
     rows = np.hstack([rows, np.ones((len(rows), 1), np.float32)])
-    weight = np.where(signs > 0, 1 / (signs > 0).sum(), 1 / (signs < 0).sum()) * cost
-    pace = 1 / (1 + 2 * (weight * (rows**2).sum(1)).sum())
-    at = ahead = np.zeros(rows.shape[1])
+    signs = signs.astype(np.float32)
+    weight = (np.where(signs > 0, 1 / (signs > 0).sum(), 1 / (signs < 0).sum()) * cost).astype(np.float32)
+    pace = np.float32(1 / (1 + 2 * (weight * np.einsum("ij,ij->i", rows, rows)).sum()))
+    at = ahead = np.zeros(rows.shape[1], np.float32)
     for step in range(steps):
         slack = np.maximum(0, 1 - signs * (rows @ ahead))
         before, at = at, ahead - pace * (ahead - 2 * rows.T @ (weight * signs * slack))
-        ahead = at + step / (step + 3) * (at - before)
+        ahead = at + np.float32(step / (step + 3)) * (at - before)
     return at
 
 
