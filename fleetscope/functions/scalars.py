@@ -46,13 +46,14 @@ def half_away_ratio(num: ColumnOrName, den: ColumnOrName, scale: int, precision:
     Exact integer arithmetic on longs: sign * ((2*|num|*10^scale + |den|) div (2*|den|)).
     NULL when an operand is NULL or ``den`` is 0.
     """
-    n, d = _col(num).cast("long"), _col(den).cast("long")
+    n, d = _col(num).cast("long"), F.nullif(_col(den).cast("long"), F.lit(0).cast("long"))
     factor = 10 ** scale
     sign = (F.signum(n) * F.signum(d)).cast("decimal(38,0)")
     twice = (F.abs(n).cast("decimal(38,0)") * (2 * factor) + F.abs(d)).cast("decimal(38,0)")
-    magnitude = F.floor(twice / (F.abs(d) * 2).cast("decimal(38,0)")).cast("decimal(38,0)")
+    # div keeps whole numbers; a decimal quotient would be rounded before it is cut
+    magnitude = F.call_function("div", twice, (F.abs(d).cast("decimal(38,0)") * 2).cast("decimal(38,0)")).cast("decimal(38,0)")
     scaled = (sign * magnitude).cast("decimal(38,0)") / F.lit(factor).cast("decimal(38,0)")
-    return F.when(d != 0, scaled.cast(f"decimal({precision},{scale})"))
+    return scaled.cast(f"decimal({precision},{scale})")
 
 
 def kb_to_mb(c: ColumnOrName, precision: int = 20) -> Column:
@@ -65,21 +66,11 @@ def pages_to_mb(c: ColumnOrName, precision: int = 20) -> Column:
     return half_away_ratio(c, F.lit(128), 2, precision)
 
 
-def round_decimal(c: ColumnOrName, scale: int, precision: int = 20) -> Column:
-    """Round a decimal value half away from zero and fix its type."""
-    return F.round(_col(c), scale).cast(f"decimal({precision},{scale})")
-
-
 def int_div_or_zero(num: ColumnOrName, den: ColumnOrName) -> Column:
     """Integer division truncating toward zero; 0 when the divisor is 0."""
     n, d = _col(num), _col(den)
-    return F.when(d == 0, F.lit(0).cast("long")).otherwise(_long_div(n, d))
-
-
-def _long_div(n: Column, d: Column) -> Column:
-    # |n| div |d| computed exactly on decimals, then signed: truncation toward zero.
-    mag = F.floor(F.abs(n).cast("decimal(38,0)") / F.abs(d).cast("decimal(38,0)")).cast("long")
-    return F.signum(n).cast("long") * F.signum(d).cast("long") * mag
+    quotient = F.call_function("div", n.cast("long"), F.nullif(d.cast("long"), F.lit(0).cast("long")))
+    return F.when(d == 0, F.lit(0).cast("long")).otherwise(quotient)
 
 
 def safe_double_ratio(num: ColumnOrName, den: ColumnOrName) -> Column:

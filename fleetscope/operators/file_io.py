@@ -88,23 +88,34 @@ def io_file_metrics(file_stats: DataFrame, master_files: DataFrame) -> DataFrame
     return with_file_metrics(fs.join(catalog, FILE_KEY, "inner")).select(*HISTORY_COLUMNS)
 
 
-def stamped_history(file_stats: DataFrame, master_files: DataFrame) -> DataFrame:
+def stamped_history(file_stats: DataFrame, master_files: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """History rows as the collector stores them: first collection per server and
-    minute, joined to the catalog, with metrics.  ``collected_at`` is the stamp;
+    minute, joined to the catalog, with metrics.  Rows without a catalog row drop,
+    or stay with ``cataloged`` false if ``keep_unmatched`` is set.  ``collected_at`` is the stamp;
     ``source_collected_at`` keeps the original time so later merges can tell which
     collection of a minute came first."""
     first = stamp_collections(file_stats)
     catalog = master_files.select(
         *FILE_KEY, "database_name", "physical_name", "type_desc", "size_pages"
-    ).withColumn("stamp", to_minute("collected_at"))
-    joined = first.join(catalog, ["server_id", "stamp", *FILE_KEY[1:]], "inner")
+    ).withColumns({"stamp": to_minute("collected_at"), "_listed": F.lit(True)})
+    joined = first.join(catalog, ["server_id", "stamp", *FILE_KEY[1:]], "left" if keep_unmatched else "inner")
     with_metrics = with_file_metrics(joined)
     return with_metrics.select(
         *[F.col("stamp").alias("collected_at") if c == "collected_at" else F.col(c) for c in HISTORY_COLUMNS],
         F.col("collected_at").alias("source_collected_at"),
+        *([F.col("_listed").isNotNull().alias("cataloged")] if keep_unmatched else []),
     )
 
 
+def cataloged_stamps(file_stats: DataFrame, master_files: DataFrame) -> DataFrame:
+    """Server and stamp of the collections that stored history would show: the first
+    one of each minute, if at least one of its files has a catalog row."""
+    stamped = file_stats.select(*FILE_KEY, to_minute("collected_at").alias("stamp"))
+    first = stamped.groupBy("server_id", "stamp").agg(F.min("collected_at").alias("collected_at"))
+    listed = stamped.join(master_files.select(*FILE_KEY), FILE_KEY, "left_semi").select("server_id", "stamp", "collected_at").distinct()
+    return first.join(listed, ["server_id", "stamp", "collected_at"]).select("server_id", "stamp")
+
+
 def history_bounds(history: DataFrame, start, end) -> DataFrame:
     """Per-server first and last history stamps of an interval."""
     return resolve_interval(history.select("server_id", F.col("collected_at").alias("stamp")), start, end)
@@ -121,12 +132,12 @@ def interval_snapshots_from_exports(file_stats: DataFrame, master_files: DataFra
                                     ) -> tuple[DataFrame, DataFrame]:
     """First and last snapshots of the interval straight from the exports.
 
-    Bounds come from a two-column scan of the collection stamps (partially
-    aggregated per server); both exports are then semi-joined down to the two
+    Bounds come from a scan of the row keys, as only collections with catalog rows
+    count (see ``cataloged_stamps``); both exports are then semi-joined down to the two
     chosen collections of each server before stamping and the catalog join, so
     the heavy work touches two collections per server, not the whole history."""
     checkpoint_root(file_stats.sparkSession)
-    stamps = file_stats.select("server_id", to_minute("collected_at").alias("stamp"))
+    stamps = cataloged_stamps(file_stats, master_files)
     # One row per server: materialized once, read by every branch below.
     bounds = complete_bounds(resolve_interval(stamps, start, end)).checkpoint(eager=True)
     chosen = bounds.select(
@@ -397,7 +408,7 @@ def io_latency_anomalies(file_stats: DataFrame, baseline_hours: int = 168, min_p
     points = hourly.select("server_id", "database_id", "file_id", "hour", F.explode(measures).alias("m")).select(
         "server_id", "database_id", "file_id", "hour", "m.measure", "m.n",
         safe_double_ratio("m.stall", "m.n").alias("latency_ms"),
-    ).where(F.col("n") >= min_transfers)
+    )
     scored = previous_points_stats(
         points, ["server_id", "database_id", "file_id", "measure"], "latency_ms", baseline_hours, "hour"
     ).withColumnsRenamed(
@@ -406,7 +417,7 @@ def io_latency_anomalies(file_stats: DataFrame, baseline_hours: int = 168, min_p
     z = F.when(F.col("baseline_std") > 0, (F.col("latency_ms") - F.col("baseline_mean")) / F.col("baseline_std"))
     return scored.withColumn("z_score", z).withColumn(
         "is_anomaly", F.coalesce(
-            (F.col("baseline_points") >= min_points) & (F.col("z_score") > threshold)
+            (F.col("n") >= min_transfers) & (F.col("baseline_points") >= min_points) & (F.col("z_score") > threshold)
             & (F.col("latency_ms") >= F.col("baseline_mean") * min_increase_ratio),
             F.lit(False),
         )

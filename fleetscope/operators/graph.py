@@ -16,22 +16,17 @@ from pyspark.sql import functions as F
 from fleetscope.session import checkpoint_root
 
 
-def iterate_frontier(start: DataFrame, step: Callable[[DataFrame], DataFrame],
-                     max_rounds: int = 10_000) -> list[DataFrame]:
-    """Run ``step`` from ``start`` until it yields no rows; return every round's rows.
-
-    Raises if the frontier is still non-empty after ``max_rounds``.
-    """
+def iterate_frontier(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """Run ``step`` from ``start`` until it yields no rows; return every round's rows."""
     checkpoint_root(start.sparkSession)
     frontier = start.checkpoint(eager=True)
     rounds = [frontier]
-    for _ in range(max_rounds):
+    while True:
         nxt = step(frontier).checkpoint(eager=True)
         if nxt.isEmpty():
             return rounds
         rounds.append(nxt)
         frontier = nxt
-    raise RuntimeError(f"graph expansion did not converge in {max_rounds} rounds")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -65,7 +65,7 @@ def select_memory_counters(perf_counters: DataFrame, server_info: DataFrame) ->
     )
     obj, ctr, inst = trimmed_lower("object_name"), trimmed_lower("counter_name"), trimmed_lower("instance_name")
     own = obj.startswith(prefix)
-    local = obj.substr(F.length(prefix) + 1, F.lit(1_000_000))
+    local = obj.substr(F.length(prefix) + 1, F.length(obj))
     page_counter = (
         F.concat(ctr, F.lit(" ")).contains("pages ")
         | ctr.contains("node memory (kb)")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.operators import catalog, work_events
 from fleetscope.session import job_table_path, prepare
@@ -70,6 +71,28 @@ def statistics_commands(spark: SparkSession, data_dir: str, fullscan: bool = Fal
     )
 
 
+def routine_statistics_plan(spark: SparkSession, data_dir: str, routines: DataFrame | None = None,
+                            fullscan: bool = False, maxdop: int = 0) -> DataFrame:
+    """For one routine or several, the statistics that each depends on and the commands
+    that would refresh them; commands are returned, never run.  See
+    ``unknown_routines`` for given names that the catalog lacks."""
+    refs, objs = _references(spark, data_dir)
+    (stats,) = _read(spark, data_dir, "stats_catalog")
+    plan = catalog.routine_statistics(refs, objs, stats, routines).withColumns(
+        {"fullscan": F.lit(fullscan), "maxdop": F.lit(maxdop)}
+    )
+    return catalog.statistics_commands(plan).select(
+        "server_id", "database_name", "root_id", "root_schema", "root_name", "work_id", "schema_name", "object_name",
+        "stat_name", "command"
+    )
+
+
+def unknown_routines(spark: SparkSession, data_dir: str, routines: DataFrame) -> DataFrame:
+    """Those of the given routines that the catalog does not hold under that name."""
+    (objs,) = _read(spark, data_dir, "db_objects")
+    return routines.distinct().join(objs, ["server_id", "database_name", "schema_name", "object_name"], "left_anti")
+
+
 def object_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table or view: routines reaching it within two hops, and directly."""
     expanded, objs = _expanded(spark, data_dir)

@@ -12,7 +12,7 @@ from fleetscope.operators.snapshots import interval_summary
 from fleetscope.plans.io_jobs import DEFAULT_END, DEFAULT_NOW, DEFAULT_START
 from fleetscope.session import job_table_path, prepare
 from fleetscope.sources import history
-from fleetscope.sources.schemas import FILE_STATS
+from fleetscope.sources.schemas import FILE_STATS, MASTER_FILES
 from fleetscope.sources.tables import read_table, table_path
 
 HISTORY_KEY = ["server_id", "collected_at", "database_id", "file_id"]
@@ -22,20 +22,21 @@ RAW_KEY = ["server_id", "source_collected_at", "database_id", "file_id"]
 
 def keep_first_collection(rows: DataFrame) -> DataFrame:
     """Merge rule of the I/O history: per server and minute stamp only the earliest
-    source collection, one row per file."""
+    source collection, one row per file.  It counts even if its files have no catalog
+    rows, which are left out last."""
     w = Window.partitionBy("server_id", "collected_at")
     first = rows.withColumn("_first", F.min("source_collected_at").over(w)).where(
         F.col("source_collected_at") == F.col("_first")
     ).drop("_first")
-    return first.dropDuplicates(HISTORY_KEY)
+    return first.where("cataloged").dropDuplicates(HISTORY_KEY)
 
 
 def collect_io_history(spark: SparkSession, file_stats: DataFrame, master_files: DataFrame, path: str,
                        keep_after=None) -> None:
-    """Stamp raw collections, join the catalog and append the collections not
+    """Stamp raw collections, look up the catalog and append the collections not
     stored yet to the history.  Rows at or before ``keep_after`` (a retention
     cutoff) are not written."""
-    rows = file_io.stamped_history(file_stats, master_files)
+    rows = file_io.stamped_history(file_stats, master_files, keep_unmatched=True)
     if keep_after is not None:
         rows = rows.where(F.col("collected_at") > keep_after)
     history.append_new(spark, rows, path, RAW_KEY)
@@ -44,7 +45,12 @@ def collect_io_history(spark: SparkSession, file_stats: DataFrame, master_files:
 def read_io_history(spark: SparkSession, path: str, now=None, days: int | None = None) -> DataFrame:
     """The I/O history as its merge rule defines it (first collection per server and
     minute), without rows expired at ``now`` when given."""
-    return history.read_merged(spark, path, keep_first_collection, now, days).select(*file_io.HISTORY_COLUMNS)
+
+    def empty() -> DataFrame:
+        exports = (spark.createDataFrame([], schema) for schema in (FILE_STATS, MASTER_FILES))
+        return file_io.stamped_history(*exports, keep_unmatched=True)
+
+    return history.read_merged(spark, path, keep_first_collection, now, days, empty=empty).select(*file_io.HISTORY_COLUMNS)
 
 
 def io_collect_history(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, retention_days: int = 7,

@@ -217,6 +217,14 @@ def memory_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tree(spark, data_dir)
 
 
+def memory_tree_fixed_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The memory tree with fixed columns and types, to compare collections exactly."""
+    return _tree(spark, data_dir).select(
+        "server_id", "collected_at", F.col("node_id").cast("int").alias("node_id"),
+        F.col("parent_id").cast("int").alias("parent_id"), "name", F.col("mb").cast("decimal(20,2)").alias("mb")
+    )
+
+
 def tree_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth and shares of parent and root for every tree node."""
     return mt.tree_shares(_tree(spark, data_dir))
@@ -498,6 +506,7 @@ def memory_snapshot_history(spark: SparkSession, data_dir: str, now: str = "2026
         path = os.path.join(base, name)
         history.append_new(spark, rows, path, key)
         history.apply_retention(spark, path, now, retention_days)
-    return history.read_merged(spark, os.path.join(base, "distribution"), now=now, days=retention_days).drop(
+    none = lambda: tables["distribution"][0].limit(0)
+    return history.read_merged(spark, os.path.join(base, "distribution"), now=now, days=retention_days, empty=none).drop(
         history.PARTITION
     )

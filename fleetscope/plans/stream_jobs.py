@@ -13,11 +13,11 @@ from fleetscope.streaming import collectors
 
 
 def io_stream_collect(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """File I/O rows as a stream into stamped latency history (3 days lateness)."""
+    """File I/O rows as a stream into stamped latency history."""
     prepare(spark)
     base = work_dir or job_table_path(spark, "io_stream")
     collectors.io_stream_collect(
-        spark, arrival_pattern(data_dir, "file_stats"), read_table(spark, data_dir, "master_files"),
+        spark, arrival_pattern(data_dir, "file_stats"), lambda: read_table(spark, data_dir, "master_files"),
         os.path.join(base, "history"), os.path.join(base, "checkpoint"),
     )
     return collectors.stamped_stream_history(spark, os.path.join(base, "history"))

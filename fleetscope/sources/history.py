@@ -88,12 +88,16 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
 
 
 def read_merged(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None,
-                now=None, days: int | None = None, time_col: str = "collected_at") -> DataFrame | None:
+                now=None, days: int | None = None, time_col: str = "collected_at",
+                empty: Callable[[], DataFrame] | None = None) -> DataFrame | None:
     """The stored history with expired rows left out (when ``now`` is given) and
-    the table's merge rule applied; None when nothing was written yet."""
+    the table's merge rule applied.  When nothing was written yet, the rows that
+    ``empty`` gives (none, with the table's columns) take its place."""
     stored = read_history(spark, path)
     if stored is None:
-        return None
+        if empty is None:
+            return None
+        stored = with_partition(empty(), time_col) if time_col in empty().columns else empty()
     if now is not None:
         stored = retained(stored, now, days, time_col)
     return merge(stored) if merge is not None else stored

@@ -10,6 +10,8 @@ continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,24 +31,28 @@ def _run(writer, checkpoint_location: str, available_now: bool = True) -> None:
         query.awaitTermination()
 
 
-def io_stream_collect(spark: SparkSession, file_stats_path: str, master_files: DataFrame, history_path: str,
-                      checkpoint_location: str, lateness: str = "3 days", max_files_per_trigger: int = 1,
+def _arriving(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Files of ``path`` as a stream; all that have arrived at once unless limited."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def io_stream_collect(spark: SparkSession, file_stats_path: str, master_files: Callable[[], DataFrame],
+                      history_path: str, checkpoint_location: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> None:
     """Turn arriving file I/O rows into stamped latency history.
 
-    Redelivered rows are dropped within the lateness allowance (a bounded state);
-    late rows are merged into their day's partition, where an earlier collection
-    of a minute replaces a later one."""
-    stream = (
-        spark.readStream.schema(FILE_STATS).option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(file_stats_path)
-    )
-    deduped = stream.withWatermark("collected_at", lateness).dropDuplicatesWithinWatermark(ROW_KEYS["file_stats"])
+    The history ignores rows it has, so redelivered rows need no state here, and rows
+    of any age are merged: servers may deliver days apart.  ``master_files`` is called
+    for each batch, so that catalog files that arrived meanwhile are seen."""
+    stream = _arriving(spark, FILE_STATS, file_stats_path, max_files_per_trigger)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        collect_io_history(batch.sparkSession, batch, master_files, history_path)
+        collect_io_history(batch.sparkSession, batch, master_files(), history_path)
 
-    _run(deduped.writeStream.foreachBatch(land), checkpoint_location, available_now)
+    _run(stream.writeStream.foreachBatch(land), checkpoint_location, available_now)
 
 
 def stamped_stream_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -62,16 +68,13 @@ def _merge_work_log(rows: DataFrame) -> DataFrame:
 
 
 def work_status_stream(spark: SparkSession, events_path: str, log_path: str, checkpoint_location: str,
-                       max_files_per_trigger: int = 1, available_now: bool = True) -> None:
+                       max_files_per_trigger: int | None = None, available_now: bool = True) -> None:
     """Keep the maintenance work log current as events arrive, in any order.
 
     The fold (earliest start, latest finish) is a streaming aggregation in update
     mode; each micro-batch's changed items are appended to the log table
     (partitioned by server), and reading the log folds an item's rows again."""
-    events = (
-        spark.readStream.schema(WORK_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(events_path)
-    )
+    events = _arriving(spark, WORK_EVENTS, events_path, max_files_per_trigger)
     folded = events.groupBy(*work_events.ITEM).agg(*work_events.work_log_aggregates())
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -82,14 +85,15 @@ def work_status_stream(spark: SparkSession, events_path: str, log_path: str, che
 
 
 def read_work_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return history.read_merged(spark, log_path, _merge_work_log).where(F.col("begin_time").isNotNull()).select(
+    none = lambda: work_events.work_log(spark.createDataFrame([], WORK_EVENTS))
+    return history.read_merged(spark, log_path, _merge_work_log, empty=none).where(F.col("begin_time").isNotNull()).select(
         *work_events.ITEM, "begin_time", "end_time"
     )
 
 
 def memory_config_stream(spark: SparkSession, perf_counters_path: str, server_info_path: str,
                          staging_path: str, config_path: str, checkpoint_location: str,
-                         max_files_per_trigger: int = 1, available_now: bool = True) -> None:
+                         max_files_per_trigger: int | None = None, available_now: bool = True) -> None:
     """Per-collection memory configuration from arriving counters and server info.
 
     Counters and server rows of one collection may arrive in different batches, so
@@ -97,10 +101,8 @@ def memory_config_stream(spark: SparkSession, perf_counters_path: str, server_in
     and the configuration is then recomputed for the collections the batch touched
     and appended to the configuration history with the batch id; a read keeps each
     collection's latest computation."""
-    perf = spark.readStream.schema(PERF_COUNTERS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        perf_counters_path).withColumn("_kind", F.lit("perf"))
-    info = spark.readStream.schema(SERVER_INFO).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        server_info_path).withColumn("_kind", F.lit("info"))
+    perf = _arriving(spark, PERF_COUNTERS, perf_counters_path, max_files_per_trigger).withColumn("_kind", F.lit("perf"))
+    info = _arriving(spark, SERVER_INFO, server_info_path, max_files_per_trigger).withColumn("_kind", F.lit("info"))
     both = perf.unionByName(info, allowMissingColumns=True)
     perf_cols, info_cols = PERF_COUNTERS.fieldNames(), SERVER_INFO.fieldNames()
     perf_stage, info_stage = f"{staging_path}/perf_counters", f"{staging_path}/server_info"

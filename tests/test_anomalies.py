@@ -55,17 +55,16 @@ def _brute_force(rows):
     for (file_id, hour), d in hourly.items():
         for measure, n, stall in (("read", d["num_of_reads"], d["io_stall_read_ms"]),
                                   ("write", d["num_of_writes"], d["io_stall_write_ms"])):
-            if n >= PARAMS["min_transfers"]:
-                points[(file_id, measure)].append((hour, n, stall / n))
+            points[(file_id, measure)].append((hour, n, stall / n if n else None))
     out = {}
     for (file_id, measure), series in points.items():
         series.sort()
         for i, (hour, n, latency) in enumerate(series):
-            base = [p[2] for p in series[max(0, i - PARAMS["baseline_hours"]):i]]
+            base = [p[2] for p in series[max(0, i - PARAMS["baseline_hours"]):i] if p[2] is not None]
             mean = statistics.fmean(base) if base else None
             std = statistics.stdev(base) if len(base) >= 2 else None
-            z = (latency - mean) / std if std else None
-            anomaly = bool(len(base) >= PARAMS["min_points"] and z is not None and z > PARAMS["threshold"]
+            z = (latency - mean) / std if std and latency is not None else None
+            anomaly = bool(n >= PARAMS["min_transfers"] and len(base) >= PARAMS["min_points"] and z is not None and z > PARAMS["threshold"]
                            and latency >= mean * PARAMS["min_increase_ratio"])
             out[(file_id, hour, measure)] = (n, latency, mean, std, len(base), z, anomaly)
     return out
