@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from fleetscope.session import checkpoint_root
+from fleetscope.sources.tables import drop_redelivered
 
 # The quantiles a statistics profile reports.
 QUARTILES = [0.25, 0.5, 0.75]
@@ -149,3 +150,43 @@ def refresh_statistics(worklist_columns: DataFrame, tables: dict[tuple[str, str]
     for r in results[1:]:
         profiled = profiled.unionByName(r)
     return worklist_columns.join(profiled, ["schema_name", "object_name", "column_name"], "inner")
+
+
+TABLE = ["server_id", "database_name", "object_id"]
+
+
+def statistics_density(stats_catalog: DataFrame, table_rows: DataFrame) -> DataFrame:
+    """How selective each leading part of a statistic's columns is: distinct
+    combinations of values and their inverse, over all rows of the statistic's table.
+
+    NULL counts as a value; a column's value is its number and text together, so a
+    number never equals a text.  Rows are first counted per full combination, and only
+    those are cut to their prefixes; each shuffle so carries one row per combination and
+    task, however many rows share it."""
+    stats = drop_redelivered(stats_catalog, "stats_catalog").select(*TABLE, "stats_id", "stat_name", "stat_columns")
+
+    def value(column):
+        cell = F.try_element_at(F.filter("cells", lambda c: c["column_name"] == column), F.lit(1))
+        return F.struct(cell["number"].alias("number"), cell["text"].alias("text"))
+
+    statistic = [*TABLE, "stats_id", "stat_name", "stat_columns"]
+    rows = drop_redelivered(table_rows, "table_rows").join(stats, TABLE)
+    whole = rows.groupBy(*statistic, F.transform("stat_columns", value).alias("combination")).agg(
+        F.count(F.lit(1)).alias("n"))
+    length = F.explode(F.sequence(F.lit(1), F.size("stat_columns"))).alias("prefix_length")
+    cut = whole.where(F.size("stat_columns") > 0).select("*", length).withColumn(
+        "combination", F.slice("combination", F.lit(1), F.col("prefix_length")))
+    distinct = cut.groupBy(*statistic, "prefix_length", "combination").agg(F.sum("n").alias("n"))
+    counted = distinct.groupBy(*statistic, "prefix_length").agg(
+        F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_count"))
+    return counted.select(
+        *TABLE, "stats_id", "stat_name", "prefix_length",
+        F.slice("stat_columns", F.lit(1), F.col("prefix_length")).alias("prefix_columns"),
+        "row_count", "distinct_count", (F.lit(1.0) / F.col("distinct_count")).alias("density"),
+    )
+
+
+def statistics_without_rows(stats_catalog: DataFrame, table_rows: DataFrame) -> DataFrame:
+    """Statistics whose table has no rows at hand, so that nothing can be computed."""
+    return drop_redelivered(stats_catalog, "stats_catalog").join(table_rows.select(*TABLE).distinct(), TABLE, "left_anti").select(
+        *TABLE, "stats_id", "stat_name")

@@ -87,3 +87,23 @@ def decode_work_messages(work_events: DataFrame) -> DataFrame:
         first["maxdop_work"].alias("maxdop"),
         (first["fullscan_work"] != 0).cast(BooleanType()).alias("fullscan"),
     )
+
+
+def maintenance_progress(status: DataFrame, pending: DataFrame, readers: int = 4) -> DataFrame:
+    """Per database with a started item: items pending, running and done, and the
+    seconds the rest will take if ``readers`` items are refreshed at a time, each in
+    the mean time of the done ones."""
+    database = ["server_id", "database_name"]
+    started = status.groupBy(*database).agg(
+        F.count(F.when(F.col("status") == "running", 1)).alias("running"),
+        F.count(F.when(F.col("status") == "done", 1)).alias("done"),
+        F.min("begin_time").alias("begin_time"),
+        F.max("end_time").alias("last_time"),
+        F.avg("duration_s").alias("avg_duration_s"),
+    )
+    waiting = pending.groupBy(*database).agg(F.count(F.lit(1)).alias("_pending"))
+    left = F.col("pending") + F.col("running")
+    return started.join(waiting, database, "left").withColumn("pending", F.coalesce("_pending", F.lit(0))).select(
+        *database, "pending", "running", "done", "begin_time", "last_time", "avg_duration_s",
+        F.when(left == 0, F.lit(0.0)).otherwise(F.col("avg_duration_s") * left / readers).alias("remaining_s"),
+    )

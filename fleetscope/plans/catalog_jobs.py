@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.operators import catalog, work_events
+from fleetscope.operators import catalog, profiling, work_events
 from fleetscope.session import job_table_path, prepare
 from fleetscope.sources import history
 from fleetscope.sources.tables import read_table
@@ -140,6 +140,21 @@ def decode_work_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_events.decode_work_messages(events)
 
 
+def maintenance_progress(spark: SparkSession, data_dir: str, readers: int = 4) -> DataFrame:
+    """How far statistics maintenance has come in each database, and what is left."""
+    return work_events.maintenance_progress(
+        maintenance_status(spark, data_dir), pending_work(spark, data_dir), readers)
+
+
+def statistics_density(spark: SparkSession, data_dir: str, missing_path: str | None = None) -> DataFrame:
+    """Distinct value combinations of every leading part of each statistic's columns.
+    Statistics whose table has no rows are written to ``missing_path`` instead."""
+    stats, rows = _read(spark, data_dir, "stats_catalog", "table_rows")
+    missing = profiling.statistics_without_rows(stats, rows)
+    missing.write.parquet(missing_path or job_table_path(spark, "statistics_without_rows"))
+    return profiling.statistics_density(stats, rows)
+
+
 # Reference SQL (DuckDB dialect, export tables registered as views) stating what
 # the jobs above return.  Tests compare against it.
 
@@ -266,7 +281,31 @@ SELECT event_id,
   CAST(regexp_extract(s, '<fullscan_work>(.*?)</fullscan_work>', 1) AS INTEGER) <> 0 AS fullscan
 FROM f"""
 
+MAINTENANCE_PROGRESS_SQL = f"""
+WITH status AS ({MAINTENANCE_STATUS_SQL}), pending AS ({PENDING_WORK_SQL}),
+s AS (SELECT server_id, database_name, count(*) FILTER (WHERE status = 'running') AS running,
+        count(*) FILTER (WHERE status = 'done') AS done, min(begin_time) AS begin_time, max(end_time) AS last_time,
+        avg(duration_s) AS avg_duration_s FROM status GROUP BY ALL),
+p AS (SELECT server_id, database_name, count(*) AS pending FROM pending GROUP BY ALL)
+SELECT server_id, database_name, coalesce(pending, 0) AS pending, running, done, begin_time, last_time, avg_duration_s,
+  CASE WHEN coalesce(pending, 0) + running = 0 THEN 0 ELSE avg_duration_s * (coalesce(pending, 0) + running) / 4 END AS remaining_s
+FROM s LEFT JOIN p USING (server_id, database_name)"""
+
+STATISTICS_DENSITY_SQL = """
+WITH s AS (SELECT DISTINCT server_id, database_name, object_id, stats_id, stat_name, stat_columns FROM stats_catalog),
+x AS (SELECT *, unnest(range(1, len(stat_columns) + 1)) AS prefix_length FROM s),
+v AS (
+  SELECT x.*, list_transform(stat_columns[1:prefix_length], lambda c: list_filter(r.cells, lambda e: e.column_name = c)[1]) AS found
+  FROM x JOIN table_rows r USING (server_id, database_name, object_id))
+SELECT server_id, database_name, object_id, stats_id, stat_name, CAST(prefix_length AS INTEGER) AS prefix_length,
+  stat_columns[1:prefix_length] AS prefix_columns, count(*) AS row_count,
+  count(DISTINCT list_transform(found, lambda e: {'n': e.number, 't': e.text})) AS distinct_count,
+  1.0 / count(DISTINCT list_transform(found, lambda e: {'n': e.number, 't': e.text})) AS density
+FROM v GROUP BY ALL"""
+
 ORACLE_SQL = {
+    "maintenance_progress": MAINTENANCE_PROGRESS_SQL,
+    "statistics_density": STATISTICS_DENSITY_SQL,
     "work_status_stream": WORK_LOG_SQL,
     "statistics_update_plan": "WITH" + _EXPANDED + """
 SELECT server_id, database_name, work_id, schema_name, object_name, stat_name, maxdop, fullscan,

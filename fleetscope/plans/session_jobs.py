@@ -123,6 +123,17 @@ def temp_space_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.temp_space_growth(task_space, sessions)
 
 
+def blocking_culprit_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement patterns at the head of blocking chains and the waits they cause."""
+    return blocking.blocking_culprit_statements(_participants(spark, data_dir)[0])
+
+
+def login_workload_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server, hour, login and program: the load its sessions caused."""
+    (live,) = _read(spark, data_dir, "live_sessions")
+    return activity.login_workload_hourly(live)
+
+
 # Reference SQL (DuckDB dialect, export tables registered as views) stating what
 # the jobs above return.  Tests compare against it.
 
@@ -313,7 +324,44 @@ walk AS (
 SELECT DISTINCT server_id, collected_at, list_sort(path) AS members, CAST(len(path) AS INTEGER) AS size
 FROM walk WHERE closed"""
 
+BLOCKING_CULPRITS_SQL = "WITH" + _PARTICIPANTS + r""",
+waits AS (SELECT * FROM participants WHERE blocking_session_id IS NOT NULL AND blocking_session_id <> 0),
+heads AS (
+  SELECT DISTINCT server_id, collected_at, session_id,
+    trim(regexp_replace(regexp_replace(regexp_replace(statement, '''(?:[^'']|'''')*''', '?', 'g'), '[0-9]+', '?', 'g'),
+         '[ \t\r\n]+', ' ', 'g')) AS pattern
+  FROM participants p
+  WHERE EXISTS (SELECT 1 FROM waits w WHERE w.server_id = p.server_id AND w.collected_at = p.collected_at
+                  AND w.blocking_session_id = p.session_id)
+    AND NOT EXISTS (SELECT 1 FROM waits w WHERE w.server_id = p.server_id AND w.collected_at = p.collected_at
+                  AND w.session_id = p.session_id))
+SELECT h.server_id, h.pattern, count(DISTINCT (h.collected_at, h.session_id)) AS heads, count(*) AS waiters,
+  CAST(sum(w.wait_time) AS BIGINT) AS wait_ms, max(w.wait_time) AS longest_wait_ms
+FROM heads h JOIN waits w ON w.server_id = h.server_id AND w.collected_at = h.collected_at
+  AND w.blocking_session_id = h.session_id
+GROUP BY h.server_id, h.pattern"""
+
+LOGIN_WORKLOAD_HOURLY_SQL = """
+WITH r AS (
+  SELECT DISTINCT *, internal_objects_alloc_page_count + user_objects_alloc_page_count AS pages FROM live_sessions),
+p AS (
+  SELECT *, login_time > min(collected_at) OVER (PARTITION BY server_id) AS seen_from_login, row_number() OVER s = 1 AS first,
+    reads - lag(reads) OVER s AS dr, writes - lag(writes) OVER s AS dw, logical_reads - lag(logical_reads) OVER s AS dl,
+    pages - lag(pages) OVER s AS dp
+  FROM r WINDOW s AS (PARTITION BY server_id, session_id, login_time ORDER BY collected_at)),
+a AS (
+  SELECT *, CASE WHEN NOT first THEN 1 WHEN seen_from_login THEN 2 ELSE 0 END AS how FROM p)
+SELECT server_id, date_trunc('hour', collected_at) AS hour, login_name, program_name,
+  count(DISTINCT (session_id, login_time)) AS sessions,
+  CAST(sum(CASE how WHEN 1 THEN dr WHEN 2 THEN reads ELSE 0 END) AS BIGINT) AS reads,
+  CAST(sum(CASE how WHEN 1 THEN dw WHEN 2 THEN writes ELSE 0 END) AS BIGINT) AS writes,
+  CAST(sum(CASE how WHEN 1 THEN dl WHEN 2 THEN logical_reads ELSE 0 END) AS BIGINT) AS logical_reads,
+  CAST(sum(CASE how WHEN 1 THEN dp WHEN 2 THEN pages ELSE 0 END) AS BIGINT) AS temp_pages
+FROM a GROUP BY ALL"""
+
 ORACLE_SQL = {
+    "blocking_culprit_statements": BLOCKING_CULPRITS_SQL,
+    "login_workload_hourly": LOGIN_WORKLOAD_HOURLY_SQL,
     "distinct_hosts_approx": DISTINCT_HOSTS_SQL,
     "blocking_cycles": BLOCKING_CYCLES_SQL,
     "active_requests": ACTIVE_REQUESTS_SQL,

@@ -93,6 +93,18 @@ WORK_EVENTS = _schema(
     ("message_body", S),
 )
 
+TABLE_ROWS = _schema(
+    ("row_id", L), ("server_id", S), ("database_name", S), ("object_id", L),
+    ("cells", ArrayType(_schema(("column_name", S), ("number", L), ("text", S)))),
+)
+
+LIVE_SESSIONS = _schema(
+    ("server_id", S), ("collected_at", T), ("session_id", L), ("login_name", S), ("host_name", S),
+    ("program_name", S), ("login_time", T), ("reads", L), ("writes", L), ("logical_reads", L),
+    ("internal_objects_alloc_page_count", L), ("internal_objects_dealloc_page_count", L),
+    ("user_objects_alloc_page_count", L), ("user_objects_dealloc_page_count", L),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "file_stats": FILE_STATS,
     "master_files": MASTER_FILES,
@@ -106,6 +118,8 @@ SCHEMAS: dict[str, StructType] = {
     "dependencies": DEPENDENCIES,
     "stats_catalog": STATS_CATALOG,
     "work_events": WORK_EVENTS,
+    "table_rows": TABLE_ROWS,
+    "live_sessions": LIVE_SESSIONS,
 }
 
 # Columns whose equality makes two rows copies of one another (redelivery key).
@@ -121,4 +135,6 @@ ROW_KEYS: dict[str, list[str]] = {
     "db_objects": ["server_id", "database_name", "object_id"],
     "stats_catalog": ["server_id", "database_name", "object_id", "stats_id"],
     "work_events": ["event_id"],
+    "table_rows": ["row_id"],
+    "live_sessions": ["server_id", "collected_at", "session_id"],
 }

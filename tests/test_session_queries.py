@@ -8,6 +8,8 @@ from fleetscope.plans import session_jobs
 from tests.compare import assert_same_rows
 
 JOBS = {
+    "blocking_culprit_statements": session_jobs.blocking_culprit_statements,
+    "login_workload_hourly": session_jobs.login_workload_hourly,
     "active_requests": session_jobs.active_requests,
     "idle_blockers": session_jobs.idle_blockers,
     "blocking_participants": session_jobs.blocking_participants,
