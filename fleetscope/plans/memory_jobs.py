@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fleetscope.operators import memory_counters as mc
 from fleetscope.operators import memory_tree as mt
 from fleetscope.operators.memory_counters import interval_delta
-from fleetscope.session import checkpoint_root, job_table_path, prepare
+from fleetscope.operators.memory_history import tree_inputs
+from fleetscope.session import job_table_path, prepare
 from fleetscope.sources import history
 from fleetscope.sources.tables import read_table
 
@@ -37,24 +38,7 @@ def _described(spark: SparkSession, data_dir: str, info: DataFrame) -> DataFrame
 
 
 def _tree_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Counter and clerk stages the tree reads many times, materialized once.
-
-    The tree has a dozen branches over the same counters; checkpointing the shared
-    stages (to the shared checkpoint folder) keeps each branch a scan of a small
-    table instead of a re-run of the whole counter pipeline.  Each stage is
-    hash-partitioned on the snapshot key first, so the per-collection aggregates
-    and windows of the tree reuse that partitioning instead of shuffling again."""
-    checkpoint_root(spark)
-    s = _counters(spark, data_dir)
-
-    def by_collection(df: DataFrame) -> DataFrame:
-        return df.repartition("server_id", "collected_at").checkpoint(eager=True)
-
-    classified = by_collection(s["classified"])
-    harmonized = by_collection(mc.harmonize_counter_names(mc.drop_superseded_counters(mc.normalize_counter_units(classified))))
-    described = by_collection(_described(spark, data_dir, s["server_info"]))
-    info = by_collection(s["server_info"])
-    return harmonized, classified, described, info
+    return tree_inputs(*_read(spark, data_dir, "perf_counters", "server_info", "memory_clerks"))
 
 
 def _tree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,15 @@ continuously with a processing-time trigger.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.operators import memory_counters, work_events
+from fleetscope.operators import memory_counters, memory_history, work_events
 from fleetscope.plans.io_history_jobs import collect_io_history, read_io_history
 from fleetscope.sources import history
-from fleetscope.sources.schemas import FILE_STATS, PERF_COUNTERS, ROW_KEYS, SERVER_INFO, WORK_EVENTS
+from fleetscope.sources.schemas import FILE_STATS, ROW_KEYS, SCHEMAS, WORK_EVENTS
 
 K = ["server_id", "collected_at"]
 
@@ -91,50 +92,71 @@ def read_work_log(spark: SparkSession, log_path: str) -> DataFrame:
     )
 
 
-def memory_config_stream(spark: SparkSession, perf_counters_path: str, server_info_path: str,
-                         staging_path: str, config_path: str, checkpoint_location: str,
-                         max_files_per_trigger: int | None = None, available_now: bool = True) -> None:
-    """Per-collection memory configuration from arriving counters and server info.
-
-    Counters and server rows of one collection may arrive in different batches, so
-    each batch is first landed in staging tables (redelivered rows are not added)
-    and the configuration is then recomputed for the collections the batch touched
-    and appended to the configuration history with the batch id; a read keeps each
-    collection's latest computation."""
-    perf = _arriving(spark, PERF_COUNTERS, perf_counters_path, max_files_per_trigger).withColumn("_kind", F.lit("perf"))
-    info = _arriving(spark, SERVER_INFO, server_info_path, max_files_per_trigger).withColumn("_kind", F.lit("info"))
-    both = perf.unionByName(info, allowMissingColumns=True)
-    perf_cols, info_cols = PERF_COUNTERS.fieldNames(), SERVER_INFO.fieldNames()
-    perf_stage, info_stage = f"{staging_path}/perf_counters", f"{staging_path}/server_info"
+def _collections_stream(spark: SparkSession, paths: dict[str, str], staging_path: str, out_path: str, key: list[str],
+                        compute: Callable[..., DataFrame], checkpoint_location: str,
+                        max_files_per_trigger: int | None, available_now: bool) -> None:
+    """Keep a history current that needs several kinds of rows of a collection.
+
+    These may arrive in different batches, so each batch is first landed in staging
+    tables (redelivered rows are not added).  ``compute`` then gets all staged rows of
+    the collections the batch touched, one frame per kind in the order of ``paths``, and
+    its result is appended with the batch id; a read keeps each collection's latest
+    computation.  Only the days the batch touched are read back."""
+    kinds = {kind: SCHEMAS[kind].fieldNames() for kind in paths}
+    arriving = [_arriving(spark, SCHEMAS[kind], path, max_files_per_trigger).withColumn("_kind", F.lit(kind))
+                for kind, path in paths.items()]
+    stream = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), arriving)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         batch = batch.persist()
-        p = batch.where(F.col("_kind") == "perf").select(*perf_cols)
-        i = batch.where(F.col("_kind") == "info").select(*info_cols)
-        history.append_new(s, p, perf_stage, ROW_KEYS["perf_counters"])
-        history.append_new(s, i, info_stage, ROW_KEYS["server_info"])
+        for kind, columns in kinds.items():
+            rows = batch.where(F.col("_kind") == kind).select(*columns)
+            history.append_new(s, rows, f"{staging_path}/{kind}", ROW_KEYS[kind])
         touched = batch.select(*K).distinct().checkpoint(eager=True)
         batch.unpersist()
-        staged_p, staged_i = history.read_history(s, perf_stage), history.read_history(s, info_stage)
-        if staged_p is None or staged_i is None:
-            return
-        staged_p = staged_p.select(*perf_cols).join(touched, K, "left_semi")
-        staged_i = staged_i.select(*info_cols).join(touched, K, "left_semi")
-        classified = memory_counters.classify_counters(memory_counters.select_memory_counters(staged_p, staged_i))
-        config = memory_counters.memory_config(classified, staged_i).drop("row_no").withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        )
-        history.append_new(s, config, config_path, [*K, "batch_id"])
+        days = [r[0] for r in touched.select(F.to_date("collected_at")).distinct().collect()]
+        staged = []
+        for kind, columns in kinds.items():
+            stored = history.read_history(s, f"{staging_path}/{kind}")
+            stored = (s.createDataFrame([], SCHEMAS[kind]) if stored is None
+                      else stored.where(F.col(history.PARTITION).isin(days)).select(*columns))
+            staged.append(stored.join(touched, K, "left_semi"))
+        computed = compute(*staged).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        history.append_new(s, computed, out_path, [*key, "batch_id"])
 
-    _run(both.writeStream.foreachBatch(land), checkpoint_location, available_now)
+    _run(stream.writeStream.foreachBatch(land), checkpoint_location, available_now)
 
 
-def _latest_computation(config: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*K).orderBy(F.col("batch_id").desc())
-    return config.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")
+def memory_config_stream(spark: SparkSession, perf_counters_path: str, server_info_path: str,
+                         staging_path: str, config_path: str, checkpoint_location: str,
+                         max_files_per_trigger: int | None = None, available_now: bool = True) -> None:
+    """Per-collection memory configuration from arriving counters and server info."""
 
+    def config(perf: DataFrame, info: DataFrame) -> DataFrame:
+        classified = memory_counters.classify_counters(memory_counters.select_memory_counters(perf, info))
+        return memory_counters.memory_config(classified, info).drop("row_no")
+
+    paths = {"perf_counters": perf_counters_path, "server_info": server_info_path}
+    _collections_stream(spark, paths, staging_path, config_path, K, config, checkpoint_location,
+                        max_files_per_trigger, available_now)
+
+
+def memory_collect_stream(spark: SparkSession, perf_counters_path: str, server_info_path: str, memory_clerks_path: str,
+                          staging_path: str, history_path: str, checkpoint_location: str,
+                          max_files_per_trigger: int | None = None, available_now: bool = True) -> None:
+    """Health, configuration and the memory tree of every collection from arriving
+    counters, server info and clerks."""
+    paths = {"perf_counters": perf_counters_path, "server_info": server_info_path, "memory_clerks": memory_clerks_path}
+    _collections_stream(spark, paths, staging_path, history_path, [*K, "section", "node_id", "name"],
+                        memory_history.memory_values, checkpoint_location, max_files_per_trigger, available_now)
 
-def read_config_history(spark: SparkSession, config_path: str) -> DataFrame:
-    return history.read_merged(spark, config_path, _latest_computation).drop(history.PARTITION)
 
+def stored_memory_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """Memory history with the batch that computed each row; none if nothing is stored."""
+    none = "server_id string, collected_at timestamp, section string, node_id int, name string, value decimal(20,2), batch_id long"
+    return history.read_merged(spark, history_path, empty=lambda: spark.createDataFrame([], none)).drop(history.PARTITION)
+
+
+def read_config_history(spark: SparkSession, config_path: str) -> DataFrame:
+    return history.read_merged(spark, config_path, memory_history.latest_computation).drop(history.PARTITION)
