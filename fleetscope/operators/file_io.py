@@ -21,6 +21,7 @@ from fleetscope.functions.scalars import (
     safe_double_ratio,
     to_hour,
     to_minute,
+    ts_lit,
 )
 from fleetscope.operators.series import previous_points_stats, series_growth, with_previous
 from fleetscope.operators.snapshots import complete_bounds, resolve_interval, snapshot_at
@@ -425,3 +426,47 @@ def io_latency_anomalies(file_stats: DataFrame, baseline_hours: int = 168, min_p
         "server_id", "database_id", "file_id", "hour", "measure", F.col("n").alias("transfers"), "latency_ms",
         "baseline_mean", "baseline_std", "baseline_points", "z_score", "is_anomaly",
     )
+
+
+# A file's activity between two collections counts only if none of these fell.
+STEADY_COUNTERS = ["num_of_reads", "num_of_writes", "io_stall_read_ms", "io_stall_write_ms"]
+
+
+def steady_pairs(first_collections: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Each file row with what its counters grew by (``d_<counter>``) since the file's
+    previous collection (``since``), both NULL if it has none or was restarted between."""
+    keys = ["server_id", "database_id", "file_id"]
+    known = ["collected_at", "file_handle", *STEADY_COUNTERS]
+    pairs = with_previous(first_collections.select(*keys, *known, *(cols or [])), keys, known)
+    steady = F.col("_has_prev") & (F.col("file_handle") == F.col("_prev_file_handle"))
+    for c in STEADY_COUNTERS:
+        steady = steady & (F.col(c) >= F.col(f"_prev_{c}"))
+    return pairs.select(
+        *keys, "collected_at", *(cols or []), F.when(steady, F.col("_prev_collected_at")).alias("since"),
+        *[F.when(steady, F.col(c) - F.col(f"_prev_{c}")).alias(f"d_{c}") for c in STEADY_COUNTERS])
+
+
+def period_compare(history: DataFrame, before: tuple, after: tuple) -> DataFrame:
+    """Each file's reads, writes and mean latencies in two periods (first and last time,
+    both included) and how the latencies changed; the most slowed writes come first.
+
+    Both ends of a pair of collections must lie in the period.  The periods are summed
+    in one aggregation, so history is read and shuffled once."""
+    pairs = steady_pairs(history, ["database_name", "physical_name"])
+    sums = []
+    for name, (first, last) in (("before", before), ("after", after)):
+        inside = (F.col("since") >= ts_lit(first)) & (F.col("collected_at") <= ts_lit(last))
+        sums += [F.sum(F.when(inside, F.col(f"d_{c}"))).alias(f"{name}_{c}") for c in STEADY_COUNTERS]
+    latest = F.max_by(F.struct("database_name", "physical_name"), "collected_at").alias("latest")
+    files = pairs.groupBy("server_id", "database_id", "file_id").agg(latest, *sums).where(
+        "before_num_of_reads is not null or after_num_of_reads is not null")
+    count = lambda period, kind: F.coalesce(F.col(f"{period}_num_of_{kind}s"), F.lit(0)).alias(f"{period}_{kind}s")
+    mean = lambda period, kind: safe_double_ratio(f"{period}_io_stall_{kind}_ms", f"{period}_num_of_{kind}s")
+    columns = []
+    for kind in ("read", "write"):
+        was, now = mean("before", kind), mean("after", kind)
+        columns += [was.alias(f"before_{kind}_ms"), now.alias(f"after_{kind}_ms"), (now - was).alias(f"{kind}_change_ms")]
+    return files.select(
+        "server_id", "database_id", "file_id", "latest.*",
+        count("before", "read"), count("after", "read"), count("before", "write"), count("after", "write"), *columns,
+    ).orderBy(F.col("write_change_ms").desc_nulls_last(), "server_id", "database_id", "file_id")

@@ -98,6 +98,17 @@ def io_latency_analyze(spark: SparkSession, data_dir: str, start=DEFAULT_START,
     return file_io.io_latency_report(file_io.interval_activity(stored, start, end))
 
 
+def io_period_compare(spark: SparkSession, data_dir: str, before_start=DEFAULT_START, before_end=DEFAULT_END,
+                      after_start="2026-10-08 06:00:00", after_end="2026-10-11 18:00:00",
+                      history_path: str | None = None) -> DataFrame:
+    """Did files get slower? Latencies of two periods, before and after a change, from
+    stored history, to which what the exports hold is added first."""
+    prepare(spark)
+    path = history_path or job_table_path(spark, "io_history")
+    collect_io_history(spark, read_table(spark, data_dir, "file_stats"), read_table(spark, data_dir, "master_files"), path)
+    return file_io.period_compare(read_io_history(spark, path), (before_start, before_end), (after_start, after_end))
+
+
 def telemetry_ingest_validate(spark: SparkSession, data_dir: str, output_path: str | None = None,
                               quarantine_path: str | None = None) -> DataFrame:
     """Load the file I/O export with its declared schema, set aside rows without

@@ -429,7 +429,31 @@ FROM (SELECT DISTINCT * FROM file_stats
         AND coalesce(num_of_writes >= 0, true) AND coalesce(io_stall_read_ms >= 0, true)
         AND coalesce(io_stall_write_ms >= 0, true))"""
 
+IO_PERIOD_COMPARE_SQL = "WITH" + _HISTORY + """,
+l AS (SELECT *, lag(stamp) OVER w AS since, lag(file_handle) OVER w AS p_handle, lag(num_of_reads) OVER w AS p_r,
+        lag(num_of_writes) OVER w AS p_w, lag(io_stall_read_ms) OVER w AS p_rs, lag(io_stall_write_ms) OVER w AS p_ws
+      FROM hist WINDOW w AS (PARTITION BY server_id, database_id, file_id ORDER BY stamp)),
+p AS (SELECT server_id, database_id, file_id, num_of_reads - p_r AS r, num_of_writes - p_w AS w, io_stall_read_ms - p_rs AS rs,
+        io_stall_write_ms - p_ws AS ws, since >= TIMESTAMPTZ '{start}' AND stamp <= TIMESTAMPTZ '{end}' AS b,
+        since >= TIMESTAMPTZ '2026-10-08 06:00:00' AND stamp <= TIMESTAMPTZ '2026-10-11 18:00:00' AS a
+      FROM l WHERE file_handle = p_handle AND num_of_reads >= p_r AND num_of_writes >= p_w AND io_stall_read_ms >= p_rs
+        AND io_stall_write_ms >= p_ws),
+s AS (SELECT server_id, database_id, file_id, CAST(coalesce(sum(r) FILTER (WHERE b), 0) AS BIGINT) AS before_reads,
+        CAST(coalesce(sum(r) FILTER (WHERE a), 0) AS BIGINT) AS after_reads,
+        CAST(coalesce(sum(w) FILTER (WHERE b), 0) AS BIGINT) AS before_writes,
+        CAST(coalesce(sum(w) FILTER (WHERE a), 0) AS BIGINT) AS after_writes,
+        sum(rs) FILTER (WHERE b) / nullif(sum(r) FILTER (WHERE b), 0) AS before_read_ms,
+        sum(rs) FILTER (WHERE a) / nullif(sum(r) FILTER (WHERE a), 0) AS after_read_ms,
+        sum(ws) FILTER (WHERE b) / nullif(sum(w) FILTER (WHERE b), 0) AS before_write_ms,
+        sum(ws) FILTER (WHERE a) / nullif(sum(w) FILTER (WHERE a), 0) AS after_write_ms
+      FROM p WHERE a OR b GROUP BY ALL),
+n AS (SELECT server_id, database_id, file_id, arg_max(database_name, stamp) AS database_name,
+        arg_max(physical_name, stamp) AS physical_name FROM hist GROUP BY ALL)
+SELECT *, after_read_ms - before_read_ms AS read_change_ms, after_write_ms - before_write_ms AS write_change_ms
+FROM s JOIN n USING (server_id, database_id, file_id)"""
+
 ORACLE_SQL.update({
+    "io_period_compare": _params(IO_PERIOD_COMPARE_SQL),
     "io_collect_history": IO_HISTORY_AFTER_RETENTION_SQL.replace("{now}", DEFAULT_NOW),
     "io_retention": IO_RETAINED_KEYS_SQL.replace("{now}", DEFAULT_NOW),
     "io_stream_collect": IO_STREAM_HISTORY_SQL,

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from fleetscope.plans import catalog_jobs, io_history_jobs, io_jobs, memory_jobs, session_jobs, stream_jobs
+from fleetscope.plans import catalog_jobs, io_history_jobs, io_jobs, memory_jobs, overview_jobs, session_jobs, stream_jobs
 from tests.compare import assert_same_rows
 
 JOBS = {
+    "io_period_compare": io_history_jobs.io_period_compare,
+    "server_daily_scorecard": overview_jobs.server_daily_scorecard,
     "io_collect_history": io_history_jobs.io_collect_history,
     "io_retention": io_history_jobs.io_retention,
     "io_stream_collect": stream_jobs.io_stream_collect,
@@ -23,7 +25,8 @@ JOBS = {
     "memory_config_stream": stream_jobs.memory_config_stream,
 }
 
-SQL = {**io_jobs.ORACLE_SQL, **session_jobs.ORACLE_SQL, **catalog_jobs.ORACLE_SQL, **memory_jobs.ORACLE_SQL}
+SQL = {**io_jobs.ORACLE_SQL, **session_jobs.ORACLE_SQL, **catalog_jobs.ORACLE_SQL, **memory_jobs.ORACLE_SQL,
+       **overview_jobs.ORACLE_SQL}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
