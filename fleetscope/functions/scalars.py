@@ -117,8 +117,3 @@ def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional days from start to end, as double."""
     micros = F.unix_micros(_col(end)) - F.unix_micros(_col(start))
     return micros.cast("double") / F.lit(86_400_000_000.0)
-
-
-def epoch_days(c: ColumnOrName) -> Column:
-    """A timestamp as fractional days since the epoch (regression abscissa)."""
-    return F.unix_micros(_col(c)).cast("double") / F.lit(86_400_000_000.0)

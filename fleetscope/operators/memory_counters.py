@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.scalars import kb_to_mb, major_version, pages_to_mb, trimmed_lower
 from fleetscope.operators.series import flagged_runs, with_previous
-from fleetscope.operators.snapshots import complete_bounds, resolve_interval, snapshot_at
+from fleetscope.operators.snapshots import complete_bounds, cut_to_interval, resolve_interval, snapshot_at
 from fleetscope.sources.tables import drop_redelivered
 
 K = ["server_id", "collected_at"]
@@ -327,7 +327,8 @@ def interval_delta(rows: DataFrame, start, end, keys: list[str], measures: list[
 
 def perf_counter_diff(perf_counters: DataFrame, start, end) -> DataFrame:
     """Every counter at the two resolved collections side by side, end minus start."""
-    p = drop_redelivered(perf_counters, "perf_counters").select(
+    (ends,) = cut_to_interval(perf_counters, start, end, perf_counters)
+    p = drop_redelivered(ends, "perf_counters").select(
         *K, F.rtrim("object_name").alias("object_name"), F.rtrim("counter_name").alias("counter_name"),
         F.rtrim("instance_name").alias("instance_name"), F.col("cntr_value").alias("value"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.scalars import span_text, to_minute, ts_lit
+from fleetscope.session import checkpoint_root
 
 
 def stamp_snapshot(df: DataFrame, at=None, grain: str | None = None, time_col: str = "collected_at") -> DataFrame:
@@ -79,20 +80,13 @@ def interval_summary(bounds: DataFrame, start, end) -> DataFrame:
     )
 
 
-def snapshot_diff(rows: DataFrame, bounds: DataFrame, keys: list[str], measures: list[str],
-                  time_col: str = "collected_at", null_as_zero: bool = False) -> DataFrame:
-    """Both resolved snapshots side by side, matched on ``server_id`` and ``keys``,
-    with ``end - start`` per measure.  Keys missing on either side drop out."""
-    first = snapshot_at(rows, bounds, "first", time_col).select(
-        "server_id", *keys, *[F.col(m).alias(f"start_{m}") for m in measures]
-    )
-    last = snapshot_at(rows, bounds, "last", time_col).select(
-        "server_id", *keys, *[F.col(m).alias(f"end_{m}") for m in measures]
-    )
-    out = first.join(last, ["server_id", *keys], "inner")
-    for m in measures:
-        a, b = F.col(f"start_{m}"), F.col(f"end_{m}")
-        if null_as_zero:
-            a, b = F.coalesce(a, F.lit(0)), F.coalesce(b, F.lit(0))
-        out = out.withColumn(f"delta_{m}", b - a)
-    return out
+def cut_to_interval(stamps: DataFrame, start, end, *tables: DataFrame) -> list[DataFrame]:
+    """Each of ``tables`` cut to two collections per server: the first at or after
+    ``start`` and the last at or before ``end`` among the collections in ``stamps``
+    (server_id, collected_at).  What is computed from them costs two collections per
+    server, however long the history is."""
+    checkpoint_root(stamps.sparkSession)
+    times = stamps.select("server_id", F.col("collected_at").alias("stamp"))
+    chosen = complete_bounds(resolve_interval(times, start, end)).select(
+        "server_id", F.explode(F.array("first_stamp", "last_stamp")).alias("collected_at")).distinct().checkpoint(eager=True)
+    return [t.join(chosen, ["server_id", "collected_at"], "left_semi") for t in tables]

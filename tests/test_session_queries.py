@@ -29,7 +29,16 @@ JOBS = {
 }
 
 
+# Reports that come sorted, largest first.
+LARGEST_FIRST = {
+    "blocking_culprit_statements": "wait_ms",
+    "blocking_leaders": "blocked_count",
+    "blocking_report": "blocked_count",
+    "temp_space_by_session": "internal_pages",
+}
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, sf001, name):
     df = JOBS[name](spark, sf001)
-    assert_same_rows(df, session_jobs.ORACLE_SQL[name], sf001)
+    assert_same_rows(df, session_jobs.ORACLE_SQL[name], sf001, ordered_by=LARGEST_FIRST.get(name))
