@@ -1,13 +1,12 @@
 """Column statistics: recompute what a statistics refresh measures, on Spark tables.
 
-For each listed column: rows, NULLs, distinct values, minimum, maximum and
-quartiles.  A full refresh reads every row (exact distinct count, exact
-percentiles); a sampled refresh reads a Bernoulli sample and uses sketches
-(approximate percentiles; the distinct count is the sample's, a lower bound),
-scaling row and NULL counts by the fraction.
-Counts, extremes and sketches of all columns of one table are measured in a single
-aggregation pass.  Exact quartiles come from per-value counts ranked across
-value-range partitions, so no task ever holds every distinct value of a column.
+For each column: rows, NULLs, distinct values, minimum, maximum and quartiles.  A full
+refresh reads every row; a sampled one reads a Bernoulli sample and scales row and NULL
+counts by the fraction (the distinct count is the sample's, a lower bound).
+
+Rows are first counted per column and distinct value, all columns in one pass.  Exact
+quartiles come from these counts, ranked across ranges of values, so no task ever holds
+every distinct value of a column, and a value that fills most of a column is one row.
 """
 
 from __future__ import annotations
@@ -22,14 +21,13 @@ from fleetscope.sources.tables import drop_redelivered
 # The quantiles a statistics profile reports.
 QUARTILES = [0.25, 0.5, 0.75]
 
-PROFILE_COLUMNS = ["column_name", "rows", "nulls", "distinct_values", "min_value", "max_value",
-                   "p25", "p50", "p75", "sampled_fraction"]
+TABLE = ["server_id", "database_name", "object_id"]
 
 
 def profile_columns(table: DataFrame, columns: list[str], fraction: float | None = None,
                     seed: int = 17) -> DataFrame:
-    """One row per column with its statistics (min and max as text; quartiles for
-    numeric columns only)."""
+    """One row per column of a Spark table with its statistics (min and max as text;
+    quartiles for numeric columns only)."""
     data = table.sample(fraction=fraction, seed=seed) if fraction else table
     scale = 1.0 / fraction if fraction else 1.0
     types = {f.name: f.dataType for f in table.schema.fields}
@@ -42,12 +40,6 @@ def profile_columns(table: DataFrame, columns: list[str], fraction: float | None
             F.min(col).cast("string").alias(f"_lo{i}"),
             F.max(col).cast("string").alias(f"_hi{i}"),
         ]
-        if fraction and isinstance(types[c], NumericType):
-            q = F.percentile_approx(col.cast("double"), QUARTILES, 10000)
-        else:
-            q = F.lit(None).cast("array<double>")
-        aggs.append(q.alias(f"_q{i}"))
-    wide = data.agg(*aggs)
     rows = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -55,104 +47,99 @@ def profile_columns(table: DataFrame, columns: list[str], fraction: float | None
             (F.col(f"_n{i}") * scale).cast("long").alias("nulls"),
             F.col(f"_d{i}").cast("long").alias("distinct_values"),
             F.col(f"_lo{i}").alias("min_value"), F.col(f"_hi{i}").alias("max_value"),
-            F.col(f"_q{i}")[0].alias("p25"), F.col(f"_q{i}")[1].alias("p50"), F.col(f"_q{i}")[2].alias("p75"),
-            F.lit(fraction if fraction else 1.0).alias("sampled_fraction"),
         )
         for i, c in enumerate(columns)
     ]
-    profiled = wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
-    numeric = [c for c in columns if isinstance(types[c], NumericType)]
-    if fraction or not numeric:
-        return profiled
-    exact = [exact_quantiles(data, c, QUARTILES) for c in numeric]
-    quartiles = exact[0]
-    for q in exact[1:]:
-        quartiles = quartiles.unionByName(q)
-    return profiled.drop("p25", "p50", "p75").join(quartiles, "column_name", "left").select(
-        *profiled.columns
-    )
+    profiled = data.agg(*aggs).select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+    numeric = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("v"))
+        for c in columns if isinstance(types[c], NumericType)
+    ]).cast("array<struct<column_name:string,v:double>>")
+    counts = data.select(F.explode(numeric).alias("s")).select("s.*").groupBy("column_name", "v").agg(
+        F.count(F.lit(1)).alias("n"))
+    return profiled.join(exact_quantiles(counts, ["column_name"]), "column_name", "left").withColumn(
+        "sampled_fraction", F.lit(fraction if fraction else 1.0))
 
 
-def exact_quantiles(table: DataFrame, column: str, probs: list[float]) -> DataFrame:
-    """One row: ``column_name`` and the exact quantiles of the column's non-NULL
-    values, named ``p<100 * prob>``, interpolated between the two nearest ranks.
+def exact_quantiles(counts: DataFrame, keys: list[str], probs: list[float] = QUARTILES) -> DataFrame:
+    """Per group of ``keys``, the exact quantiles of its non-NULL values, named
+    ``p<100 * prob>`` and interpolated between the two nearest ranks.
 
-    Values are counted per distinct value, range-partitioned by value and summed
-    in value order within each partition; a table of one row per partition gives
-    each partition's rank offset (its size is bounded by the partition count, so it
-    is broadcast).  The range-partitioned counts are checkpointed with their
-    partition id, so the running sums and the offsets read one partitioning (two
-    range shuffles would sample different bounds) and a lost executor does not
-    redo the count.  Each distinct value then knows its rank span, and the values at
-    the wanted ranks are picked by one partially merged aggregation.
+    ``counts`` has the keys, a distinct value ``v`` (double) and its number of rows
+    ``n``.  Values are partitioned by range and summed in order within each partition;
+    a table of one row per partition and group gives the rank at which each partition
+    starts.  The ranges are checkpointed with their partition id, so the running sums
+    and the starts read one partitioning (two range shuffles would sample different
+    bounds).  The values at the wanted ranks are picked by a partially merged aggregation.
     """
-    parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = table.select(F.col(f"`{column}`").cast("double").alias("v")).where(F.col("v").isNotNull()).groupBy(
-        "v"
-    ).agg(F.count(F.lit(1)).alias("n"))
-    checkpoint_root(table.sparkSession)
-    ranged = counts.repartitionByRange(parts, "v").withColumn("_part", F.spark_partition_id()).checkpoint(
-        eager=True
+    spark = counts.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.where(F.col("v").isNotNull()).repartitionByRange(parts, *keys, "v").withColumn(
+        "_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_part", *keys).agg(F.sum("n").alias("_pn")).select(
+        "_part", *keys,
+        F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_start"),
+        F.sum("_pn").over(Window.partitionBy(*keys)).alias("_total"),
     )
-    upto = ranged.withColumn("_upto", F.sum("n").over(
-        Window.partitionBy("_part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ))
-    by_part = Window.orderBy("_part")
-    offsets = ranged.groupBy("_part").agg(F.sum("n").alias("_pn")).select(
-        "_part",
-        F.coalesce(F.sum("_pn").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.sum("_pn").over(by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+    upto = F.sum("n").over(Window.partitionBy("_part", *keys).orderBy("v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    placed = ranged.withColumn("_upto", upto).join(starts, ["_part", *keys]).select(
+        *keys, "v", "_total",
+        (F.col("_start") + F.col("_upto") - F.col("n")).alias("_first"),
+        (F.col("_start") + F.col("_upto") - 1).alias("_last"),
     )
-    placed = upto.join(F.broadcast(offsets), "_part").select(
-        "v", "_total",
-        (F.col("_offset") + F.col("_upto") - F.col("n")).alias("_first"),
-        (F.col("_offset") + F.col("_upto") - 1).alias("_last"),
-    )
-
-    def position(p: float):
-        return F.lit(p) * (F.col("_total") - 1)
-
-    aggs = [F.max("_total").alias("_total")]
+    picks, quantiles = [], []
     for i, p in enumerate(probs):
-        for side, rank in (("lo", F.floor(position(p))), ("hi", F.ceil(position(p)))):
-            holds = (F.col("_first") <= rank) & (rank <= F.col("_last"))
-            aggs.append(F.max(F.when(holds, F.col("v"))).alias(f"_{side}{i}"))
-    picked = placed.agg(*aggs)
-    return picked.select(
-        F.lit(column).alias("column_name"),
-        *[
-            (F.col(f"_lo{i}") + (position(p) - F.floor(position(p))) * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
-            .alias(f"p{round(p * 100)}")
-            for i, p in enumerate(probs)
-        ],
+        position = F.lit(p) * (F.col("_total") - 1)
+        for side, rank in (("lo", F.floor(position)), ("hi", F.ceil(position))):
+            picks.append(F.max(F.when(rank.between(F.col("_first"), F.col("_last")), F.col("v"))).alias(f"_{side}{i}"))
+        low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        quantiles.append((low + (position - F.floor(position)) * (high - low)).alias(f"p{round(p * 100)}"))
+    return placed.groupBy(*keys).agg(F.max("_total").alias("_total"), *picks).select(*keys, *quantiles)
+
+
+def worklist_columns(worklist: DataFrame, db_objects: DataFrame, stats_catalog: DataFrame) -> DataFrame:
+    """The columns of each statistic in a worklist, in order, with its table's id."""
+    names = drop_redelivered(db_objects, "db_objects").select(*TABLE, "schema_name", "object_name")
+    stats = drop_redelivered(stats_catalog, "stats_catalog").select(*TABLE, "stat_name", "stat_columns")
+    item = ["server_id", "database_name", "schema_name", "object_name", "stat_name"]
+    found = worklist.select(*item).join(names, item[:4]).join(stats, [*TABLE, "stat_name"])
+    return found.select(*TABLE, *item[2:], F.posexplode("stat_columns").alias("at", "column_name")).select(
+        *TABLE, *item[2:], (F.col("at") + 1).alias("column_position"), "column_name")
+
+
+def refresh_statistics(listed: DataFrame, table_rows: DataFrame, fraction: float | None = None,
+                       seed: int = 17) -> DataFrame:
+    """Recompute every listed statistic column (see ``worklist_columns``) from the rows
+    of its own server's and database's table.
+
+    ``status`` is 'refreshed', or 'no rows' for a column of which no row is at hand; its
+    figures are then NULL.  Numbers and texts are exact values: texts that differ in case
+    differ.  Quartiles are given for columns of numbers."""
+    column = [*TABLE, "column_name"]
+    rows = drop_redelivered(table_rows, "table_rows")
+    rows = rows.sample(fraction=fraction, seed=seed) if fraction else rows
+    cells = rows.select(*TABLE, F.explode("cells").alias("c")).select(*TABLE, "c.*")
+    checkpoint_root(table_rows.sparkSession)
+    counts = cells.groupBy(*column, "number", "text").agg(F.count(F.lit(1)).alias("n")).join(
+        listed.select(*column).distinct(), column, "left_semi").checkpoint(eager=True)
+    missing = F.col("number").isNull() & F.col("text").isNull()
+    scale = 1.0 / fraction if fraction else 1.0
+    measured = counts.groupBy(*column).agg(
+        (F.sum("n") * scale).cast("long").alias("rows"),
+        (F.sum(F.when(missing, F.col("n")).otherwise(0)) * scale).cast("long").alias("nulls"),
+        F.count(F.when(~missing, 1)).alias("distinct_values"),
+        F.coalesce(F.min("number").cast("string"), F.min("text")).alias("min_value"),
+        F.coalesce(F.max("number").cast("string"), F.max("text")).alias("max_value"),
+    )
+    numbers = counts.select(*column, F.col("number").cast("double").alias("v"), "n")
+    return listed.join(measured, column, "left").join(exact_quantiles(numbers, column), column, "left").select(
+        *listed.columns, F.when(F.col("rows").isNull(), "no rows").otherwise("refreshed").alias("status"),
+        "rows", "nulls", "distinct_values", "min_value", "max_value", "p25", "p50", "p75",
+        F.lit(fraction if fraction else 1.0).alias("sampled_fraction"),
     )
-
-
-def refresh_statistics(worklist_columns: DataFrame, tables: dict[tuple[str, str], DataFrame],
-                       fraction: float | None = None) -> DataFrame:
-    """Recompute every listed statistic: ``worklist_columns`` has one row per
-    (item, column) with schema_name, object_name and column_name; ``tables`` maps
-    (schema, object) to the table's DataFrame.  Returns the item's identifiers
-    with the column statistics."""
-    items = worklist_columns.select("schema_name", "object_name", "column_name").distinct().collect()
-    by_table: dict[tuple[str, str], list[str]] = {}
-    for r in items:  # the list of statistic columns, not table data
-        by_table.setdefault((r.schema_name, r.object_name), []).append(r.column_name)
-    results = []
-    for key, cols in sorted(by_table.items()):
-        if key not in tables:
-            continue
-        prof = profile_columns(tables[key], sorted(set(cols)), fraction)
-        results.append(prof.withColumn("schema_name", F.lit(key[0])).withColumn("object_name", F.lit(key[1])))
-    if not results:
-        raise ValueError("none of the listed statistics refers to a known table")
-    profiled = results[0]
-    for r in results[1:]:
-        profiled = profiled.unionByName(r)
-    return worklist_columns.join(profiled, ["schema_name", "object_name", "column_name"], "inner")
-
-
-TABLE = ["server_id", "database_name", "object_id"]
 
 
 def statistics_density(stats_catalog: DataFrame, table_rows: DataFrame) -> DataFrame:

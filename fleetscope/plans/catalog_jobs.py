@@ -146,6 +146,14 @@ def maintenance_progress(spark: SparkSession, data_dir: str, readers: int = 4) -
         maintenance_status(spark, data_dir), pending_work(spark, data_dir), readers)
 
 
+def refresh_statistics(spark: SparkSession, data_dir: str, fraction: float | None = None) -> DataFrame:
+    """Recompute the statistics in the worklist from the exported table rows, fully or
+    from a sample: per column rows, NULLs, distinct values, extremes and quartiles."""
+    objs, stats, rows = _read(spark, data_dir, "db_objects", "stats_catalog", "table_rows")
+    listed = profiling.worklist_columns(_worklist(spark, data_dir), objs, stats)
+    return profiling.refresh_statistics(listed, rows, fraction)
+
+
 def statistics_density(spark: SparkSession, data_dir: str, missing_path: str | None = None) -> DataFrame:
     """Distinct value combinations of every leading part of each statistic's columns.
     Statistics whose table has no rows are written to ``missing_path`` instead."""
@@ -303,7 +311,27 @@ SELECT server_id, database_name, object_id, stats_id, stat_name, CAST(prefix_len
   1.0 / count(DISTINCT list_transform(found, lambda e: {'n': e.number, 't': e.text})) AS density
 FROM v GROUP BY ALL"""
 
+REFRESH_STATISTICS_SQL = "WITH" + _EXPANDED + """,
+listed AS (
+  SELECT w.server_id, w.database_name, o.object_id, w.schema_name, w.object_name, w.stat_name,
+    CAST(generate_subscripts(s.stat_columns, 1) AS INTEGER) AS column_position, unnest(s.stat_columns) AS column_name
+  FROM worklist w JOIN obj o USING (server_id, database_name, schema_name, object_name)
+  JOIN (SELECT DISTINCT * FROM stats_catalog) s USING (server_id, database_name, object_id, stat_name)),
+cells AS (SELECT server_id, database_name, object_id, unnest(cells, recursive := true) FROM (SELECT DISTINCT * FROM table_rows)),
+measured AS (
+  SELECT server_id, database_name, object_id, column_name, count(*) AS rows,
+    count(*) FILTER (WHERE number IS NULL AND text IS NULL) AS nulls,
+    count(DISTINCT number) + count(DISTINCT text) AS distinct_values,
+    coalesce(CAST(min(number) AS VARCHAR), min(text)) AS min_value, coalesce(CAST(max(number) AS VARCHAR), max(text)) AS max_value,
+    quantile_cont(CAST(number AS DOUBLE), 0.25) AS p25, quantile_cont(CAST(number AS DOUBLE), 0.5) AS p50,
+    quantile_cont(CAST(number AS DOUBLE), 0.75) AS p75
+  FROM cells GROUP BY ALL)
+SELECT l.*, CASE WHEN m.rows IS NULL THEN 'no rows' ELSE 'refreshed' END AS status, m.rows, m.nulls, m.distinct_values,
+  m.min_value, m.max_value, m.p25, m.p50, m.p75, 1.0 AS sampled_fraction
+FROM listed l LEFT JOIN measured m USING (server_id, database_name, object_id, column_name)"""
+
 ORACLE_SQL = {
+    "refresh_statistics": REFRESH_STATISTICS_SQL,
     "maintenance_progress": MAINTENANCE_PROGRESS_SQL,
     "statistics_density": STATISTICS_DENSITY_SQL,
     "work_status_stream": WORK_LOG_SQL,

@@ -7,7 +7,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from fleetscope.operators.profiling import QUARTILES, exact_quantiles, profile_columns
+from fleetscope.operators.profiling import QUARTILES, profile_columns
+from fleetscope.plans.catalog_jobs import refresh_statistics
 
 
 def _table(spark):
@@ -21,8 +22,10 @@ def _table(spark):
 
 def test_exact_quantiles_equal_spark_percentile(spark):
     df = _table(spark)
-    for c in ["id", "skewed", "spread", "same", "empty"]:
-        got = exact_quantiles(df, c, QUARTILES).first()
+    columns = ["id", "skewed", "spread", "same", "empty"]
+    found = {r.column_name: r for r in profile_columns(df, columns).collect()}
+    for c in columns:
+        got = found[c]
         want = df.agg(F.percentile(F.col(c).cast("double"), QUARTILES).alias("q")).first().q
         if want is None:
             assert (got.p25, got.p50, got.p75) == (None, None, None)
@@ -39,3 +42,14 @@ def test_full_profile_carries_exact_quartiles(spark):
     assert prof["tag"].p50 is None and prof["tag"].distinct_values == 13
     assert prof["spread"].nulls == len([i for i in range(997) if i % 7 == 0])
     assert prof["spread"].rows == 997
+
+
+def test_sampled_refresh_is_close_to_full(spark, sf001):
+    key = lambda r: (r.server_id, r.database_name, r.object_id, r.stat_name, r.column_position)
+    full = {key(r): r for r in refresh_statistics(spark, sf001).collect()}
+    sampled = refresh_statistics(spark, sf001, fraction=0.5).collect()
+    assert len(sampled) == len(full) and {r.status for r in sampled} == {"refreshed", "no rows"}
+    for r in sampled:
+        if r.status == "refreshed":
+            assert abs(r.rows - full[key(r)].rows) <= 0.35 * full[key(r)].rows
+            assert r.distinct_values <= full[key(r)].distinct_values
