@@ -126,7 +126,7 @@ def telemetry_ingest_validate(spark: SparkSession, data_dir: str, output_path: s
         history.PARTITION, F.to_date("collected_at")
     )
     out = output_path or job_table_path(spark, "file_stats_valid")
-    good.write.partitionBy(history.PARTITION).parquet(out)
+    history.by_day(good).write.partitionBy(history.PARTITION).parquet(out)
     quarantine.write.parquet(quarantine_path or job_table_path(spark, "file_stats_quarantine"))
     return spark.read.parquet(out).select(
         "server_id", "collected_at", history.PARTITION, "database_id", "file_id", "file_handle", *counters

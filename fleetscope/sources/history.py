@@ -21,23 +21,19 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.scalars import to_minute, ts_lit
-from fleetscope.session import checkpoint_root, created_in_this_run, mark_created
+from fleetscope.session import SNAPSHOT_KEY, checkpoint_root, created_in_this_run, mark_created
 
 PARTITION = "collected_date"
 
 
-def _write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Dynamic partition overwrite of the partitions present in ``df``.
-
-    Rows are spread by server and collection time within each partition, so a large
-    day (or a busy server's share of it) is written by many tasks, not one."""
-    spread = [c for c in ("server_id", "collected_at") if c in df.columns and c != partition_col]
-    (df.repartition(partition_col, *spread).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+def _write_partitions(df: DataFrame, path: str) -> None:
+    """Dynamic partition overwrite of the days present in ``df``."""
+    (by_day(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(path))
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame | None:
@@ -50,41 +46,41 @@ def read_history(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def with_partition(df: DataFrame, time_col: str = "collected_at") -> DataFrame:
+def with_partition(df: DataFrame, time_col: str | Column = "collected_at") -> DataFrame:
     return df.withColumn(PARTITION, F.to_date(time_col))
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Rows dealt out by ranges of day, server and time: a task writes one day or a few,
+    and a large day (or a busy server's share of it) is written by many tasks."""
+    return rows.repartitionByRange(PARTITION, *[c for c in SNAPSHOT_KEY if c in rows.columns])
+
+
 def _touched_dates(rows: DataFrame) -> list:
     # One value per calendar day present in the batch: a small, bounded list.
     return [r[0] for r in rows.select(PARTITION).distinct().collect()]
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
-               time_col: str = "collected_at", partition_col: str = PARTITION) -> None:
+               time_col: str | Column = "collected_at") -> None:
     """Append to the table at ``path`` the rows whose ``key`` is not stored yet.
 
-    ``rows`` gets the date partition of ``time_col`` unless it partitions by
-    another column.  Copies within ``rows`` are written once.
+    ``rows`` gets the date partition of ``time_col``, which must follow from ``key``.
+    Copies within ``rows`` are written once.  Rows go straight to the table; only the
+    days they touch (a short list, however many rows or servers there are) are looked up
+    first, and only if the table exists.
     """
-    checkpoint_root(spark)
-    if partition_col == PARTITION and PARTITION not in rows.columns:
+    if PARTITION not in rows.columns:
         rows = with_partition(rows, time_col)
-    # Computed once: the partition list, the comparison and the write read this copy.
-    rows = rows.dropDuplicates(key).checkpoint(eager=True)
-    # One value per partition present in the batch (days, servers): a small list.
-    touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
-    if not touched:
-        return
+    new = rows.dropDuplicates(key)
     stored = read_history(spark, path)
     if stored is None:
         mark_created(path)
-        new = rows
     else:
-        have = stored.where(F.col(partition_col).isin(touched)).select(*key).alias("_h")
+        have = stored.where(F.col(PARTITION).isin(_touched_dates(rows)) | F.col(PARTITION).isNull()).select(*key).alias("_h")
         cond = [F.col(f"_r.{k}").eqNullSafe(F.col(f"_h.{k}")) for k in key]
-        new = rows.alias("_r").join(have, cond, "left_anti").select(*[F.col(f"_r.{c}") for c in rows.columns])
-    spread = [c for c in ("server_id", "collected_at") if c in rows.columns and c != partition_col]
-    new.repartition(partition_col, *spread).write.mode("append").partitionBy(partition_col).parquet(path)
+        new = new.alias("_r").join(have, cond, "left_anti").select(*[F.col(f"_r.{c}") for c in rows.columns])
+    by_day(new).write.mode("append").partitionBy(PARTITION).parquet(path)
 
 
 def read_merged(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None,
@@ -168,5 +164,5 @@ def apply_retention(spark: SparkSession, path: str, now, days: int = 7,
     survivors = old.where(F.col(time_col).isNull() | (F.col(time_col) > F.lit(cutoff))).checkpoint(eager=True)
     kept_dates = set(_touched_dates(survivors))
     if kept_dates:
-        _write_partitions(survivors, path, PARTITION)
+        _write_partitions(survivors, path)
     _empty_partitions(spark, path, [d for d in old_dates if d not in kept_dates], stored)

@@ -73,14 +73,16 @@ def work_status_stream(spark: SparkSession, events_path: str, log_path: str, che
     """Keep the maintenance work log current as events arrive, in any order.
 
     The fold (earliest start, latest finish) is a streaming aggregation in update
-    mode; each micro-batch's changed items are appended to the log table
-    (partitioned by server), and reading the log folds an item's rows again."""
+    mode; each micro-batch's changed items are appended to the log table, and reading
+    the log folds an item's rows again."""
     events = _arriving(spark, WORK_EVENTS, events_path, max_files_per_trigger)
     folded = events.groupBy(*work_events.ITEM).agg(*work_events.work_log_aggregates())
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         history.append_new(batch.sparkSession, batch, log_path, [*work_events.ITEM, "begin_time", "end_time"],
-                           partition_col="server_id")
+                           F.coalesce("begin_time", "end_time"))
+        batch.unpersist()
 
     _run(folded.writeStream.outputMode("update").foreachBatch(land), checkpoint_location, available_now)
 
