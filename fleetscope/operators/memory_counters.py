@@ -57,9 +57,14 @@ def server_versions(server_info: DataFrame) -> DataFrame:
 def select_memory_counters(perf_counters: DataFrame, server_info: DataFrame) -> DataFrame:
     """Memory-related counters of each server's own instance (columns untrimmed).
 
-    Keeps ``is_old`` for the steps that differ by version."""
-    p = drop_redelivered(perf_counters, "perf_counters")
-    joined = p.join(server_versions(server_info), K, "inner")
+    Keeps ``is_old`` for the steps that differ by version.  Redelivered rows are dropped
+    last, when few rows are left."""
+    return drop_redelivered(delivered_memory_counters(perf_counters, server_info), "perf_counters")
+
+
+def delivered_memory_counters(perf_counters: DataFrame, server_info: DataFrame) -> DataFrame:
+    """The selected counters with their redelivered copies, enough to see which exist."""
+    joined = perf_counters.join(server_versions(server_info), K, "inner")
     prefix = F.when(F.upper("service_name") == "MSSQLSERVER", F.lit("sqlserver:")).otherwise(
         F.concat(F.lit("mssql$"), F.lower("service_name"), F.lit(":"))
     )
@@ -208,6 +213,19 @@ def memory_health(classified: DataFrame) -> DataFrame:
     )
 
 
+def health_collections(classified: DataFrame) -> DataFrame:
+    """The collections for which ``memory_health`` has rows, without computing these."""
+    fam, low = F.col("family"), F.lower("counter_name")
+    ple = low == "page life expectancy"
+    always = ((fam == "Memory Manager") & low.isin("memory grants outstanding", "memory grants pending")) | (
+        (fam == "Buffer Manager") & ple)
+    node = F.when(fam == "Buffer Node", F.col("instance_name"))
+    return classified.groupBy(*K).agg(
+        F.max(always).alias("_always"), F.max((fam == "Buffer Node") & ple).alias("_per_node"),
+        (F.min(node) < F.max(node)).alias("_nodes"),
+    ).where("_always or (_per_node and _nodes)").select(*K)
+
+
 def memory_config(classified: DataFrame, server_info: DataFrame) -> DataFrame:
     """Per collection: configured minimum and maximum, target, total, physical and
     locked-page memory in MB (two decimals).  Every server_info row gets a row."""

@@ -83,10 +83,11 @@ def interval_summary(bounds: DataFrame, start, end) -> DataFrame:
 def cut_to_interval(stamps: DataFrame, start, end, *tables: DataFrame) -> list[DataFrame]:
     """Each of ``tables`` cut to two collections per server: the first at or after
     ``start`` and the last at or before ``end`` among the collections in ``stamps``
-    (server_id, collected_at).  What is computed from them costs two collections per
-    server, however long the history is."""
+    (server_id, collected_at).  The cut rows are checkpointed, so what is computed from
+    them costs two collections per server, however long the history is and however often
+    they are read."""
     checkpoint_root(stamps.sparkSession)
     times = stamps.select("server_id", F.col("collected_at").alias("stamp"))
     chosen = complete_bounds(resolve_interval(times, start, end)).select(
         "server_id", F.explode(F.array("first_stamp", "last_stamp")).alias("collected_at")).distinct().checkpoint(eager=True)
-    return [t.join(chosen, ["server_id", "collected_at"], "left_semi") for t in tables]
+    return [t.join(chosen, ["server_id", "collected_at"], "left_semi").checkpoint(eager=True) for t in tables]

@@ -59,8 +59,9 @@ def snapshot_at_job(spark: SparkSession, data_dir: str, start=DEFAULT_START, end
     fs, _ = _inputs(spark, data_dir)
     stamps = fs.select("server_id", F.date_trunc("minute", "collected_at").alias("stamp"))
     bounds = resolve_interval(stamps, start, end)
-    rows = file_io.stamp_collections(fs)
-    return snapshot_at(rows, bounds, side).select(
+    minute = fs.withColumn("stamp", F.date_trunc("minute", "collected_at"))
+    rows = file_io.stamp_collections(snapshot_at(minute, bounds, side).drop("stamp"))
+    return rows.select(
         "server_id", "stamp", "database_id", "file_id", "file_handle", "num_of_reads",
         "num_of_writes", "io_stall_read_ms", "io_stall_write_ms", "num_of_bytes_read",
         "num_of_bytes_written",

@@ -12,6 +12,7 @@ from fleetscope.operators import memory_counters as mc
 from fleetscope.operators import memory_tree as mt
 from fleetscope.operators.memory_counters import interval_delta
 from fleetscope.operators.memory_history import tree_inputs
+from fleetscope.operators.snapshots import cut_to_interval
 from fleetscope.session import job_table_path, prepare
 from fleetscope.sources import history
 from fleetscope.sources.tables import read_table
@@ -84,7 +85,10 @@ def memory_config(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memory_health_delta(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Change of each health value between two times, matched on row number and label."""
-    health = memory_health(spark, data_dir)
+    perf, info = _read(spark, data_dir, "perf_counters", "server_info")
+    seen = mc.health_collections(mc.classify_counters(mc.delivered_memory_counters(perf, info)))
+    perf, info = cut_to_interval(seen, start, end, perf, info)
+    health = mc.memory_health(mc.classify_counters(mc.select_memory_counters(perf, info)))
     d = interval_delta(health, start, end, ["row_no", "counter_name"], ["value"])
     return d.select(
         "server_id", "row_no", "counter_name", "start_value", "end_value",
@@ -94,7 +98,9 @@ def memory_health_delta(spark: SparkSession, data_dir: str, start=DEFAULT_START,
 
 def memory_config_delta(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Change of target, total and locked-page memory between two times per server."""
-    config = memory_config(spark, data_dir)
+    perf, info = _read(spark, data_dir, "perf_counters", "server_info")
+    perf, info = cut_to_interval(info, start, end, perf, info)
+    config = mc.memory_config(mc.classify_counters(mc.select_memory_counters(perf, info)), info)
     measures = ["target_mb", "total_mb", "locked_pages_mb"]
     d = interval_delta(config, start, end, [], measures)
     cols = []
@@ -221,7 +227,11 @@ def memory_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memory_distribution_delta(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Change in MB per distribution row between two times."""
-    return mt.memory_distribution_delta(memory_distribution(spark, data_dir), start, end)
+    perf, info, clerks = _read(spark, data_dir, "perf_counters", "server_info", "memory_clerks")
+    seen = mt.tree_collections(mc.classify_counters(mc.delivered_memory_counters(perf, info)), info)
+    harmonized, classified, described, info = tree_inputs(*cut_to_interval(seen, start, end, perf, info, clerks))
+    tree = mt.memory_tree(harmonized, classified, described, info).checkpoint(eager=True)
+    return mt.memory_distribution_delta(mt.memory_distribution(mt.tree_shares(tree)), start, end)
 
 
 # Reference SQL (DuckDB dialect, export tables registered as views) stating what
