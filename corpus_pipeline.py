@@ -19,22 +19,33 @@ from fleetscope.llm.tables import stored
 from fleetscope.llm.toxicity import toxicity_scores
 
 
+#: A stage's own column beside those of the documents, which may have any other name.
+SCORE = "__score"
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of good quality."""
-    scored = quality_scores(docs, jobs.labels_to_learn(spark, data_dir, "quality"))
-    return scored.where(F.col("quality_score") >= jobs.GOOD_QUALITY).select(docs.columns)
+    scored = quality_scores(docs, jobs.labels_to_learn(spark, data_dir, "quality"), SCORE)
+    return scored.where(F.col(SCORE) >= jobs.GOOD_QUALITY).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not toxic."""
-    scored = toxicity_scores(docs, jobs.labels_to_learn(spark, data_dir, "toxic"))
-    return scored.where(F.col("toxicity_score") < jobs.TOXIC).select(docs.columns)
+    scored = toxicity_scores(docs, jobs.labels_to_learn(spark, data_dir, "toxic"), SCORE)
+    return scored.where(F.col(SCORE) < jobs.TOXIC).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, by shingles of five words."""
-    dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, by shingles of five words.
+
+    Rows that share a doc_id are one document: it goes if any of them repeats an earlier
+    document, and of equal ones among them one stays. Documents without words and rows
+    without doc_id are near nothing and stay.
+    """
+    of_id = near_duplicate_groups(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("kept").alias("first"), F.count("*").alias("rows"))
+    other = stored(of_id.where("not first or rows > 1"), "repeated-documents")  # all but single documents that stay
+    repeated = docs.join(other.where("first"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(other, "doc_id", "left_anti").select(docs.columns).unionByName(repeated.select(docs.columns))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

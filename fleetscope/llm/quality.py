@@ -164,13 +164,13 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Netwo
     return vectors, trained_network(np.stack(found["row"].to_numpy()), truth, weights / weights.mean())
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`docs` with a column `quality_score` from 0 to 1; higher: label 1 is likelier.
+def quality_scores(docs: DataFrame, labels: DataFrame, column: str = "quality_score") -> DataFrame:
+    """`docs` with a score in `column`, from 0 to 1; higher: label 1 is likelier.
 
     `docs` has doc_id and text; `labels` has doc_id and label (0 or 1) of rows to learn
     from, of which at most `SAMPLE_PER_CLASS` of each class are used. Null and empty
     texts get the score of a text without words. Without labels every score is 0.5.
-    Columns that `docs` has besides are kept; one named quality_score is replaced.
+    Columns that `docs` has besides are kept; one named `column` is replaced.
     """
     text_session(docs.sparkSession)
     vectors, network = quality_model(docs, labels)
@@ -181,4 +181,4 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             return pd.Series(0.5, texts.index)
         return pd.Series(network.probabilities(np.stack([pooled(t, vectors) for t in texts])), texts.index)
 
-    return docs.withColumn("quality_score", score("text"))
+    return docs.withColumn(column, score("text"))

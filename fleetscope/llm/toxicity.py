@@ -158,13 +158,13 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[Voters, LinearCl
     return voters, trained_classifier(votes, target, weight)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`docs` with a column `toxicity_score` from 0 to 1; higher: label 1 is likelier.
+def toxicity_scores(docs: DataFrame, labels: DataFrame, column: str = "toxicity_score") -> DataFrame:
+    """`docs` with a score in `column`, from 0 to 1; higher: label 1 is likelier.
 
     `docs` has doc_id and text; `labels` has doc_id and label (0 or 1) of rows to learn
     from, of which at most `SAMPLE_PER_CLASS` of each class are used. Null and empty texts
     get the score of a text in which no voter fires. Other columns of `docs` are kept;
-    one named toxicity_score is replaced.
+    one named `column` is replaced.
     """
     text_session(docs.sparkSession)
     voters, classifier = toxicity_model(docs, labels)
@@ -173,4 +173,4 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([classifier.score(voters.fired(t)) for t in texts], texts.index, float)
 
-    return docs.withColumn("toxicity_score", score("text"))
+    return docs.withColumn(column, score("text"))
