@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
 from datetime import date
 from functools import lru_cache
 
@@ -22,6 +23,9 @@ from fleetscope.llm.tables import text_session
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+#: The first four digits of card numbers by the ranges of payment networks, which tell
+#: numbers in groups from rows of years and other short numbers.
+ISSUER = "(?:2[2-7]|[3-6][0-9]|8[12]|97)[0-9]{2}"
 #: The kinds of values, in the order in which they are tried at a place.
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
@@ -31,9 +35,12 @@ KINDS = {
     "date": r"(?<![\d./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![\d/-])",
     "phone": r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\d)",
     "social": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
-    "card": r"(?<![\w.])[0-9](?:[ -]?[0-9]){12,18}(?![\d])",
+    "card": rf"(?<![\w.])(?:[0-9]{{13,19}}|{ISSUER}(?:(?: [0-9]{{4}}){{3}}|(?:-[0-9]{{4}}){{3}}| [0-9]{{6}} [0-9]{{4,5}}|-[0-9]{{6}}-[0-9]{{4,5}}|(?: [0-9]{{3}}){{3}}|(?:-[0-9]{{3}}){{3}}))(?!\d)",
+    # after the shorter ones, as the last three digits may be a number of their own
+    "long_card": rf"(?<![\w.]){ISSUER}(?:(?: [0-9]{{4}}){{3}} |(?:-[0-9]{{4}}){{3}}-)[0-9]{{3}}(?!\d)",
 }
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
+EACH = {kind: re.compile(pattern) for kind, pattern in KINDS.items()}
 #: Every kind holds one of these.
 HINT = re.compile(r"[0-9@]|[A-Za-z+/_-]{20}")
 
@@ -96,6 +103,7 @@ def _in_place(text: str, digits: str) -> str:
 
 def pseudonym(kind: str, value: str, key: bytes) -> str:
     """The pseudonym of a value found as `kind`; the value itself if it fails the checks."""
+    kind = "card" if kind == "long_card" else kind
     key += kind.encode()
     digits = re.sub("[^0-9]", "", value)
     if kind == "email":
@@ -142,13 +150,32 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
         return "".join(c if c == " " else next(rest) for c in value)
     if kind == "phone":
         return _in_place(value, digits[:-10] + permuted_digits(digits[-10:], key))
-    if kind == "card":  # a valid number stays valid, an invalid one stays invalid
-        away = (int(digits[-1]) - check_digit(digits[:-1])) % 10
+    if kind == "card":
+        if int(digits[-1]) != check_digit(digits[:-1]):
+            return value
         body = permuted_digits(digits[:-1], key)
-        return _in_place(value, body + str((check_digit(body) + away) % 10))
+        return _in_place(value, body + str(check_digit(body)))
     return _in_place(value, permuted_digits(digits, key))
 
 
+def with_pseudonyms(text: str, made: Callable[[str, str], str]) -> str:
+    """`text` with every value found in it replaced by `made(kind, value)`.
+
+    Where a value fails the checks of its kind, the other kinds are tried at its place, and
+    then the places inside it: a number beside a card must not hide the card.
+    """
+    out, done, at = [], 0, 0
+    while found := FOUND.search(text, at):
+        at = found.start() + 1
+        for kind, pattern in EACH.items():
+            value = pattern.match(text, found.start())
+            if value and (new := made(kind, value[0])) != value[0]:
+                out += [text[done : value.start()], new]
+                done = at = value.end()
+                break
+    return "".join(out) + text[done:] if out else text
+
+
 def pseudonymized(docs: DataFrame, key: bytes) -> DataFrame:
     """`docs` with personal data in the column `text` replaced, and all else unchanged.
 
@@ -160,8 +187,6 @@ def pseudonymized(docs: DataFrame, key: bytes) -> DataFrame:
     @F.pandas_udf("string")
     def replaced(texts: pd.Series) -> pd.Series:
         known = lru_cache(maxsize=100_000)(lambda kind, value: pseudonym(kind, value, key))
-        kind_of = lambda m: next(k for k in KINDS if m[k] is not None)
-        put = lambda m: known(kind_of(m), m[0])
-        return texts.map(lambda t: FOUND.sub(put, t) if t and HINT.search(t) else t)
+        return texts.map(lambda t: with_pseudonyms(t, known) if t and HINT.search(t) else t)
 
     return docs.withColumn("text", replaced("text"))
