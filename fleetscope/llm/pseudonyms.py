@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 from datetime import date
 from functools import lru_cache
@@ -23,6 +24,27 @@ from fleetscope.llm.tables import text_session
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+#: Country codes of phone numbers by the fewest and most digits that follow them.
+COUNTRIES = {
+    (10, 10): "1 7 30 52 90 91 98",
+    (9, 9): "27 31 33 34 40 41 48 56 61 84 212 213 351 380 420 421 966 971 972",
+    (8, 8): "45 47 65 216 371 372 852 853",
+    (8, 9): "32 36 51 359 370 385 386",
+    (7, 9): "353",
+    (7, 10): "46 44",
+    (8, 10): "20 57 58 60 62 63 64 66 81 82 92 93 94 95",
+    (10, 11): "54 55 86",
+    (5, 11): "49 39 352 358",
+    (4, 13): "43",
+    (6, 12): "53 21[0-9] 22[0-9] 23[0-9] 24[0-9] 25[0-9] 26[0-9] 29[0-9] 35[0-9] 37[0-9] 38[0-9] 42[0-9] 50[0-9] 59[0-9] 67[0-9] 68[0-9] 69[0-9] 80[08] 85[0-9] 87[08] 88[0-9] 96[0-9] 97[0-9] 99[0-9]",
+}
+CODE = "|".join(code for codes in COUNTRIES.values() for code in codes.split())
+#: A number with its country: groups are parted by blanks, hyphens and slashes, or by dots.
+#: The domestic zero, as in +49 (0)30, is no part of the number.
+ABROAD = rf"(?=\+|00(?:{CODE})[ ./(-])(?:\+|00)(?:" + "|".join(
+    rf"(?:{codes.replace(' ', '|')})(?: ?\(0\))?(?:(?:[ /-]?\(|\)[ /-]?|[ /-])?[0-9]|(?<=[0-9])\.[0-9]){{{least},{most}}}" for (least, most), codes in COUNTRIES.items()
+) + r")(?!\.?[0-9])"
+COUNTRY = re.compile(rf"(?:\+|00)(?:{CODE})(?: ?\(0\))?")
 #: The first four digits of card numbers by the ranges of payment networks, which tell
 #: numbers in groups from rows of years and other short numbers.
 ISSUER = "(?:2[2-7]|[3-6][0-9]|8[12]|97)[0-9]{2}"
@@ -33,7 +55,8 @@ KINDS = {
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "address": r"(?<![\d.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?\d)",
     "date": r"(?<![\d./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![\d/-])",
-    "phone": r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\d)",
+    "phone": rf"(?<![\w.]){ABROAD}",
+    "domestic_phone": r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\d)",
     "social": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "card": rf"(?<![\w.])(?:[0-9]{{13,19}}|{ISSUER}(?:(?: [0-9]{{4}}){{3}}|(?:-[0-9]{{4}}){{3}}| [0-9]{{6}} [0-9]{{4,5}}|-[0-9]{{6}}-[0-9]{{4,5}}|(?: [0-9]{{3}}){{3}}|(?:-[0-9]{{3}}){{3}}))(?!\d)",
     # after the shorter ones, as the last three digits may be a number of their own
@@ -101,9 +124,29 @@ def _in_place(text: str, digits: str) -> str:
     return "".join(next(rest) if c.isdigit() else c for c in text)
 
 
+@lru_cache(maxsize=1)
+def late_days() -> list[int]:
+    """The days after the twelfth of their month, which no other order of day and month allows."""
+    return [n for n in range(FIRST_DAY, LAST_DAY + 1) if date.fromordinal(n).day > 12]
+
+
+def month_first(value: str, year: int, month: int, day: int, key: bytes) -> str:
+    """The pseudonym of a date that is valid only with the month first, which is such a date
+    too: so it never equals that of a date with the day first."""
+    days = late_days()
+    try:
+        number = date(year, month, day).toordinal()
+    except ValueError:
+        return value
+    if not FIRST_DAY <= number <= LAST_DAY:
+        return value
+    place = bisect_left(days, number)
+    return date.fromordinal(days[permuted(place, len(days), key + b"month first")]).strftime("%m/%d/%Y")
+
+
 def pseudonym(kind: str, value: str, key: bytes) -> str:
     """The pseudonym of a value found as `kind`; the value itself if it fails the checks."""
-    kind = "card" if kind == "long_card" else kind
+    abroad, kind = kind == "phone", {"long_card": "card", "domestic_phone": "phone"}.get(kind, kind)
     key += kind.encode()
     digits = re.sub("[^0-9]", "", value)
     if kind == "email":
@@ -132,6 +175,8 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
     if kind == "date":
         iso = value[4] == "-"
         year, month, day = (int(x) for x in (value.split("-") if iso else reversed(re.split("[./]", value))))
+        if value[2] == "/" and month > 12 >= day:
+            return month_first(value, year, day, month, key)
         try:
             number = date(year, month, day).toordinal()
         except ValueError:
@@ -149,7 +194,8 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
         rest = iter(body)
         return "".join(c if c == " " else next(rest) for c in value)
     if kind == "phone":
-        return _in_place(value, digits[:-10] + permuted_digits(digits[-10:], key))
+        own = len(re.sub("[^0-9]", "", value[COUNTRY.match(value).end() :])) if abroad else 10
+        return _in_place(value, digits[:-own] + permuted_digits(digits[-own:], key))
     if kind == "card":
         if int(digits[-1]) != check_digit(digits[:-1]):
             return value
