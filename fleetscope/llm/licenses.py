@@ -3,7 +3,8 @@
 A notice and a stretch of text are aligned on the words that are unique in both: the
 longest run of them that rises in both is kept, and the gaps between them are aligned the
 same way. The share of the notice's words that find a partner is its coverage, so changed
-names, dropped words or other line breaks do not hide a notice.
+names, dropped words or other line breaks do not hide a notice. The words that name the
+license and its version, and clauses that only one of several variants has, must match exactly.
 """
 
 from __future__ import annotations
@@ -18,35 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.llm.license_texts import NOTICES, TELLING
 from fleetscope.llm.tables import text_session
 
-#: Notices by the license that they name.
-NOTICES = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    ],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    ],
-    "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ],
-    "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-}
 LEAST_COVERAGE = 0.8
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
@@ -92,47 +67,75 @@ def aligned(one: list[str], other: list[str], first: int = 0, second: int = 0) -
 
 
 class Notice:
-    """A notice's words, and rare ones of which any text that covers it must hold one."""
+    """A notice's words, the phrases in it that must stand word for word, and anchors.
+
+    An anchor is a word with its places in the notice; any text that covers the notice has
+    one of them: a word of the first phrase, or else rare words of the notice.
+    """
 
     def __init__(self, name: str, text: str, coverage: float) -> None:
-        self.name, self.words = name, WORD.findall(text.lower())
+        self.name, spans = name, [m.span() for m in WORD.finditer(text)]
+        self.words = [text[a:b].lower() for a, b in spans]
+        within = lambda m: [k for k, (a, b) in enumerate(spans) if a < m.end() and b > m.start()]
+        self.phrases = [within(m) for m in re.finditer(TELLING, text)]
+        self.anchors: dict[str, list[int]] = {}
+        if self.phrases:
+            place = max(self.phrases[0], key=lambda k: len(self.words[k]))
+            self.anchors[self.words[place]] = [place]
+            return
         spare = floor((1 - coverage) * len(self.words) + 1e-9)
-        order, self.marks, held = sorted(set(self.words), key=lambda w: (-len(w), w)), [], 0
-        for word in order:  # more places than may be missing
-            if held <= spare:
-                self.marks.append(word)
-                held += self.words.count(word)
+        for word in sorted(set(self.words), key=lambda w: (-len(w), w)):
+            if sum(map(len, self.anchors.values())) <= spare:  # more places than may be missing
+                self.anchors[word] = [k for k, w in enumerate(self.words) if w == word]
+
+    def begins(self, words: list[str], places: dict[str, list[int]]) -> set[int]:
+        """Where the notice may begin in a text; the first phrase must stand there whole."""
+        found = {at - k for word, own in self.anchors.items() for k in own for at in places.get(word, [])}
+        if not self.phrases:
+            return found
+        first, last = self.phrases[0][0], self.phrases[0][-1] + 1
+        return {b for b in found if b + first >= 0 and words[b + first : b + last] == self.words[first:last]}
+
+    def pairs(self, words: list[str], begin: int) -> list[tuple[int, int]]:
+        """Places of the notice's words and their partners in a text; none if a phrase differs."""
+        size, slack = len(self.words), len(self.words) // 4 + 1
+        low, high = max(0, begin - slack), begin + size + slack
+        if not self.phrases:
+            return aligned(self.words, words[low:high], 0, low)
+        first, last = self.phrases[0][0], self.phrases[0][-1] + 1
+        out = aligned(self.words[:first], words[low : begin + first], 0, low) + [(k, begin + k) for k in range(first, last)]
+        out += aligned(self.words[last:], words[begin + last : high], last, begin + last)
+        partner = dict(out)
+        whole = all(partner.get(k, -1) == partner.get(phrase[0], -2) + k - phrase[0] for phrase in self.phrases for k in phrase)
+        return out if whole else []
 
 
 class Scanner:
     def __init__(self, notices: dict[str, list[str]], coverage: float) -> None:
         self.coverage = coverage
         self.notices = [Notice(name, text, coverage) for name, texts in notices.items() for text in texts]
+        self.anchors = {word for notice in self.notices for word in notice.anchors}
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """License, coverage, start and end of every notice in a text, none overlapping."""
         lower = (text or "").lower()
-        present = [n for n in self.notices if any(m in lower for m in n.marks)]
-        if not present:
+        if not any(word in lower for word in self.anchors):
             return []
         spans = [(m.start(), m.end()) for m in WORD.finditer(text)]
         words = [text[a:b].lower() for a, b in spans]
         places: dict[str, list[int]] = {}
-        wanted = {m for n in present for m in n.marks}
         for at, word in enumerate(words):
-            if word in wanted:
+            if word in self.anchors:
                 places.setdefault(word, []).append(at)
         found = set()
-        for notice in present:
-            size, slack = len(notice.words), len(notice.words) // 4 + 1
-            begins = {at - k for k, w in enumerate(notice.words) if w in notice.marks for at in places.get(w, [])}
-            for begin in begins:
-                low = max(0, begin - slack)
-                pairs = aligned(notice.words, words[low : begin + size + slack])
+        for notice in self.notices if places else []:
+            size = len(notice.words)
+            for begin in notice.begins(words, places):
+                pairs = notice.pairs(words, begin)
                 if len(pairs) >= self.coverage * size:
-                    found.add((-len(pairs) / size, -len(pairs), spans[low + pairs[0][1]][0], spans[low + pairs[-1][1]][1], notice.name))
+                    found.add((-sum(map(len, notice.phrases)), -len(pairs) / size, -len(pairs), spans[pairs[0][1]][0], spans[pairs[-1][1]][1], notice.name))
         taken: list[tuple[str, float, int, int]] = []
-        for share, _, start, end, name in sorted(found):
+        for _, share, _, start, end, name in sorted(found):
             if all(end <= s or start >= e for _, _, s, e in taken):
                 taken.append((name, -share, start, end))
         return sorted(taken, key=lambda t: t[2])
@@ -143,7 +146,7 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None
 
     Columns: doc_id, license, coverage (share of the notice's words found, at least
     `coverage`), start and end (characters of the text), and notice, the text found. Where
-    notices overlap, the best covered one counts. Null, empty and other texts without
+    notices overlap, the one with the most telling words counts, then the best covered one. Null, empty and other texts without
     notices give no rows; repeated rows each give theirs.
     """
     text_session(docs.sparkSession)
