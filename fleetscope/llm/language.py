@@ -40,7 +40,11 @@ def letter_counts(text: str | None) -> np.ndarray | None:
     """Hashed letter pairs and triples of a text as a unit vector; None without letters.
     Any run of other characters counts as one blank."""
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), "<u4")
-    letter = _LETTER[np.minimum(points, 0xFFFF)] | (points > 0xFFFF)
+    letter = _LETTER[np.minimum(points, 0xFFFF)]
+    high = points > 0xFFFF
+    if high.any():
+        distinct, place = np.unique(points[high], return_inverse=True)
+        letter[high] = np.array([chr(c).isalpha() for c in distinct])[place]
     if not letter.any():
         return None
     points = np.where(letter, points, 32)
