@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetscope.llm.bpe import encoded_documents
 from fleetscope.llm.language import predicted_languages
 from fleetscope.llm.licenses import license_notices
+from fleetscope.llm.manifest import merkle_manifest
 from fleetscope.llm.near_duplicates import near_duplicate_groups
 from fleetscope.llm.packing import packed_documents
 from fleetscope.llm.pseudonyms import pseudonymized
@@ -112,3 +113,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, by shingles of four words."""
     return near_duplicate_groups(table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def proof_digests(docs: DataFrame, **options: int) -> DataFrame:
+    """A manifest checked against documents of which every other one lost its line breaks."""
+    lost = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    found = merkle_manifest(docs, lost, **options)
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf, proof digest and whether it still leads to the manifest's root."""
+    return proof_digests(table(spark, data_dir, "documents"))
