@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.bpe import encoded_documents
 from fleetscope.llm.language import predicted_languages
+from fleetscope.llm.lexical_search import ranked_documents
 from fleetscope.llm.licenses import license_notices
 from fleetscope.llm.manifest import merkle_manifest
 from fleetscope.llm.near_duplicates import near_duplicate_groups
@@ -125,3 +126,8 @@ def proof_digests(docs: DataFrame, **options: int) -> DataFrame:
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's leaf, proof digest and whether it still leads to the manifest's root."""
     return proof_digests(table(spark, data_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
