@@ -22,6 +22,7 @@ from fleetscope.llm.near_duplicates import near_duplicate_groups
 from fleetscope.llm.packing import packed_documents
 from fleetscope.llm.pseudonyms import pseudonymized
 from fleetscope.llm.quality import quality_scores
+from fleetscope.llm.repeated_passages import without_repeated_passages
 from fleetscope.llm.spot_signatures import edited_fingerprints
 from fleetscope.llm.top_k import nearest_vectors
 from fleetscope.llm.toxicity import toxicity_scores
@@ -131,3 +132,9 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages that occur earlier, and the digest of the rest."""
+    found = without_repeated_passages(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

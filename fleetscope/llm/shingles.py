@@ -9,7 +9,9 @@ import numpy as np
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[32, 9, 10, 11, 12, 13]] = False  # the blank and the controls from tab to carriage return
-_LOWER = np.arange(1, 257, dtype=np.uint64)
+#: What each byte counts in a hash: as it is, and with A-Z like a-z.
+AS_IS = np.arange(1, 257, dtype=np.uint64)
+_LOWER = AS_IS.copy()
 _LOWER[65:91] += np.uint64(32)
 
 #: Odd multipliers: of byte places within a word, of word places within a shingle.
@@ -40,8 +42,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word; equal words (A-Z lower-cased) have equal hashes."""
+def word_hashes(data: np.ndarray, values: np.ndarray = _LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word; equal words (by default, A-Z lower-cased) have equal hashes."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = _IS_WORD[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -49,7 +51,7 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     size = 1 << max(20, int(len(data)).bit_length())
     up, down = _weights(size)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LOWER[data] * up[: len(data)], out=sums[1:])
+    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
     return starts, mixed((sums[ends] - sums[starts]) * down[starts])
 
 
@@ -58,16 +60,24 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
-def _sets_of(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
-    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    starts, words = word_hashes(data)
-    text_ends = np.cumsum([len(t) + 1 for t in texts])
-    bounds = np.concatenate([[0], np.searchsorted(starts, text_ends)])
+def texts_words(texts: list[bytes], values: np.ndarray = _LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of some texts, and the number of words before each text and in all."""
+    starts, words = word_hashes(np.frombuffer(b"\n".join(texts) + b"\n", np.uint8), values)
+    return words, np.concatenate([[0], np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))])
+
+
+def runs_of_words(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for every `size` consecutive words."""
     factors = _powers(_PLACE, size)
     total = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for k in range(size):
         total += words[k : k + len(total)] * factors[k]
-    total = mixed(total)
+    return mixed(total)
+
+
+def _sets_of(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
+    words, bounds = texts_words(texts)
+    factors, total = _powers(_PLACE, size), runs_of_words(words, size)
     for first, last in zip(bounds[:-1], bounds[1:], strict=True):
         if last - first >= size:
             yield _distinct(total[first : last - size + 1])
