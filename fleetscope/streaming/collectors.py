@@ -24,7 +24,8 @@ from fleetscope.sources.schemas import FILE_STATS, ROW_KEYS, SCHEMAS, WORK_EVENT
 K = ["server_id", "collected_at"]
 
 
-def _run(writer, checkpoint_location: str, available_now: bool = True) -> None:
+def run_query(writer, checkpoint_location: str, available_now: bool = True) -> None:
+    """Start a streaming query: drain what has arrived and stop, or go on every minute."""
     writer = writer.option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -32,7 +33,7 @@ def _run(writer, checkpoint_location: str, available_now: bool = True) -> None:
         query.awaitTermination()
 
 
-def _arriving(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None) -> DataFrame:
+def arriving_files(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None) -> DataFrame:
     """Files of ``path`` as a stream; all that have arrived at once unless limited."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
@@ -48,12 +49,12 @@ def io_stream_collect(spark: SparkSession, file_stats_path: str, master_files: C
     The history ignores rows it has, so redelivered rows need no state here, and rows
     of any age are merged: servers may deliver days apart.  ``master_files`` is called
     for each batch, so that catalog files that arrived meanwhile are seen."""
-    stream = _arriving(spark, FILE_STATS, file_stats_path, max_files_per_trigger)
+    stream = arriving_files(spark, FILE_STATS, file_stats_path, max_files_per_trigger)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         collect_io_history(batch.sparkSession, batch, master_files(), history_path)
 
-    _run(stream.writeStream.foreachBatch(land), checkpoint_location, available_now)
+    run_query(stream.writeStream.foreachBatch(land), checkpoint_location, available_now)
 
 
 def stamped_stream_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -75,7 +76,7 @@ def work_status_stream(spark: SparkSession, events_path: str, log_path: str, che
     The fold (earliest start, latest finish) is a streaming aggregation in update
     mode; each micro-batch's changed items are appended to the log table, and reading
     the log folds an item's rows again."""
-    events = _arriving(spark, WORK_EVENTS, events_path, max_files_per_trigger)
+    events = arriving_files(spark, WORK_EVENTS, events_path, max_files_per_trigger)
     folded = events.groupBy(*work_events.ITEM).agg(*work_events.work_log_aggregates())
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +85,7 @@ def work_status_stream(spark: SparkSession, events_path: str, log_path: str, che
                            F.coalesce("begin_time", "end_time"))
         batch.unpersist()
 
-    _run(folded.writeStream.outputMode("update").foreachBatch(land), checkpoint_location, available_now)
+    run_query(folded.writeStream.outputMode("update").foreachBatch(land), checkpoint_location, available_now)
 
 
 def read_work_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -105,7 +106,7 @@ def _collections_stream(spark: SparkSession, paths: dict[str, str], staging_path
     its result is appended with the batch id; a read keeps each collection's latest
     computation.  Only the days the batch touched are read back."""
     kinds = {kind: SCHEMAS[kind].fieldNames() for kind in paths}
-    arriving = [_arriving(spark, SCHEMAS[kind], path, max_files_per_trigger).withColumn("_kind", F.lit(kind))
+    arriving = [arriving_files(spark, SCHEMAS[kind], path, max_files_per_trigger).withColumn("_kind", F.lit(kind))
                 for kind, path in paths.items()]
     stream = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), arriving)
 
@@ -127,7 +128,7 @@ def _collections_stream(spark: SparkSession, paths: dict[str, str], staging_path
         computed = compute(*staged).withColumn("batch_id", F.lit(batch_id).cast("long"))
         history.append_new(s, computed, out_path, [*key, "batch_id"])
 
-    _run(stream.writeStream.foreachBatch(land), checkpoint_location, available_now)
+    run_query(stream.writeStream.foreachBatch(land), checkpoint_location, available_now)
 
 
 def memory_config_stream(spark: SparkSession, perf_counters_path: str, server_info_path: str,
