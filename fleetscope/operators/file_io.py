@@ -89,32 +89,40 @@ def io_file_metrics(file_stats: DataFrame, master_files: DataFrame) -> DataFrame
     return with_file_metrics(fs.join(catalog, FILE_KEY, "inner")).select(*HISTORY_COLUMNS)
 
 
-def stamped_history(file_stats: DataFrame, master_files: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-    """History rows as the collector stores them: first collection per server and
-    minute, joined to the catalog, with metrics.  Rows without a catalog row drop,
-    or stay with ``cataloged`` false if ``keep_unmatched`` is set.  ``collected_at`` is the stamp;
-    ``source_collected_at`` keeps the original time so later merges can tell which
-    collection of a minute came first."""
+def stamped_history(file_stats: DataFrame, master_files: DataFrame) -> DataFrame:
+    """History rows straight from the exports: first collection per server and minute,
+    joined to the catalog, with metrics.  Rows without a catalog row drop.
+    ``collected_at`` is the stamp."""
     first = stamp_collections(file_stats)
     catalog = master_files.select(
         *FILE_KEY, "database_name", "physical_name", "type_desc", "size_pages"
-    ).withColumns({"stamp": to_minute("collected_at"), "_listed": F.lit(True)})
-    joined = first.join(catalog, ["server_id", "stamp", *FILE_KEY[1:]], "left" if keep_unmatched else "inner")
-    with_metrics = with_file_metrics(joined)
-    return with_metrics.select(
-        *[F.col("stamp").alias("collected_at") if c == "collected_at" else F.col(c) for c in HISTORY_COLUMNS],
-        F.col("collected_at").alias("source_collected_at"),
-        *([F.col("_listed").isNotNull().alias("cataloged")] if keep_unmatched else []),
-    )
+    ).withColumn("stamp", to_minute("collected_at"))
+    joined = with_file_metrics(first.join(catalog, ["server_id", "stamp", *FILE_KEY[1:]]))
+    return joined.select(*[F.col("stamp").alias("collected_at") if c == "collected_at" else F.col(c) for c in HISTORY_COLUMNS])
+
 
+def cataloged_bounds(file_stats: DataFrame, master_files: DataFrame, start, end) -> DataFrame:
+    """Per server, the first and last stamps of an interval that stored history would show:
+    the first collections of their minutes, if at least one of their files has a catalog row.
 
-def cataloged_stamps(file_stats: DataFrame, master_files: DataFrame) -> DataFrame:
-    """Server and stamp of the collections that stored history would show: the first
-    one of each minute, if at least one of its files has a catalog row."""
-    stamped = file_stats.select(*FILE_KEY, to_minute("collected_at").alias("stamp"))
-    first = stamped.groupBy("server_id", "stamp").agg(F.min("collected_at").alias("collected_at"))
-    listed = stamped.join(master_files.select(*FILE_KEY), FILE_KEY, "left_semi").select("server_id", "stamp", "collected_at").distinct()
-    return first.join(listed, ["server_id", "stamp", "collected_at"]).select("server_id", "stamp")
+    Both tables are reduced to one row per collection to find the bounds.  Only there are
+    single files looked up; a collection that turns out to have no cataloged file is left out
+    and the search goes on without it."""
+    checkpoint_root(file_stats.sparkSession)
+    first = file_stats.groupBy("server_id", to_minute("collected_at").alias("stamp")).agg(F.min("collected_at").alias("collected_at"))
+    listed = master_files.select("server_id", "collected_at").distinct()
+    collections = first.join(listed, ["server_id", "collected_at"], "left_semi").checkpoint(eager=True)
+    while True:
+        # one row per server: materialized once, read by every branch
+        bounds = complete_bounds(resolve_interval(collections, start, end)).checkpoint(eager=True)
+        at_bounds = bounds.select("server_id", F.explode(F.array("first_stamp", "last_stamp")).alias("stamp")).distinct()
+        near = collections.join(at_bounds, ["server_id", "stamp"], "left_semi")
+        files = file_stats.select(*FILE_KEY).join(near, ["server_id", "collected_at"], "left_semi")
+        cataloged = files.join(master_files.select(*FILE_KEY).join(near, ["server_id", "collected_at"], "left_semi"), FILE_KEY, "left_semi")
+        wrong = near.join(cataloged, ["server_id", "collected_at"], "left_anti").checkpoint(eager=True)
+        if wrong.isEmpty():
+            return bounds
+        collections = collections.join(wrong, ["server_id", "collected_at"], "left_anti").checkpoint(eager=True)
 
 
 def history_bounds(history: DataFrame, start, end) -> DataFrame:
@@ -133,14 +141,11 @@ def interval_snapshots_from_exports(file_stats: DataFrame, master_files: DataFra
                                     ) -> tuple[DataFrame, DataFrame]:
     """First and last snapshots of the interval straight from the exports.
 
-    Bounds come from a scan of the row keys, as only collections with catalog rows
-    count (see ``cataloged_stamps``); both exports are then semi-joined down to the two
-    chosen collections of each server before stamping and the catalog join, so
-    the heavy work touches two collections per server, not the whole history."""
-    checkpoint_root(file_stats.sparkSession)
-    stamps = cataloged_stamps(file_stats, master_files)
-    # One row per server: materialized once, read by every branch below.
-    bounds = complete_bounds(resolve_interval(stamps, start, end)).checkpoint(eager=True)
+    Bounds come from the collections alone (see ``cataloged_bounds``); both exports are
+    then semi-joined down to the two chosen collections of each server before stamping and
+    the catalog join, so the heavy work touches two collections per server, not the whole
+    history."""
+    bounds = cataloged_bounds(file_stats, master_files, start, end)
     chosen = bounds.select(
         "server_id", F.explode(F.array("first_stamp", "last_stamp")).alias("stamp")
     ).distinct()

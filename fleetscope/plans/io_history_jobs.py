@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetscope.functions.scalars import to_minute
 from fleetscope.operators import file_io
 from fleetscope.operators.snapshots import interval_summary
 from fleetscope.plans.io_jobs import DEFAULT_END, DEFAULT_NOW, DEFAULT_START
@@ -20,37 +21,59 @@ HISTORY_KEY = ["server_id", "collected_at", "database_id", "file_id"]
 RAW_KEY = ["server_id", "source_collected_at", "database_id", "file_id"]
 
 
+def catalog_path(path: str) -> str:
+    """Where the file catalog of the I/O history at ``path`` is stored: beside it."""
+    return path.rstrip("/") + "-catalog"
+
+
 def keep_first_collection(rows: DataFrame) -> DataFrame:
     """Merge rule of the I/O history: per server and minute stamp only the earliest
     source collection, one row per file.  It counts even if its files have no catalog
-    rows, which are left out last."""
+    rows."""
     w = Window.partitionBy("server_id", "collected_at")
     first = rows.withColumn("_first", F.min("source_collected_at").over(w)).where(
         F.col("source_collected_at") == F.col("_first")
     ).drop("_first")
-    return first.where("cataloged").dropDuplicates(HISTORY_KEY)
+    return first.dropDuplicates(HISTORY_KEY)
 
 
-def collect_io_history(spark: SparkSession, file_stats: DataFrame, master_files: DataFrame, path: str,
-                       keep_after=None) -> None:
-    """Stamp raw collections, look up the catalog and append the collections not
-    stored yet to the history.  Rows at or before ``keep_after`` (a retention
-    cutoff) are not written."""
-    rows = file_io.stamped_history(file_stats, master_files, keep_unmatched=True)
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("source_collected_at", F.col("collected_at")).withColumn("collected_at", to_minute("collected_at"))
+
+
+def append_rows(spark: SparkSession, rows: DataFrame, path: str, keep_after=None) -> None:
+    """Append exported file counters, or catalog rows, that ``path`` doesn't hold yet.
+    Rows stamped at or before ``keep_after`` (a retention cutoff) are not written."""
+    rows = _stamped(rows)
     if keep_after is not None:
         rows = rows.where(F.col("collected_at") > keep_after)
     history.append_new(spark, rows, path, RAW_KEY)
 
 
+def collect_io_history(spark: SparkSession, file_stats: DataFrame, master_files: DataFrame, path: str,
+                       keep_after=None) -> None:
+    """Append what the exports hold to the history: counters and catalog, each to its own
+    table.  They meet when the history is read, so it is the same in whatever order they
+    arrive."""
+    append_rows(spark, file_stats, path, keep_after)
+    append_rows(spark, master_files, catalog_path(path), keep_after)
+
+
 def read_io_history(spark: SparkSession, path: str, now=None, days: int | None = None) -> DataFrame:
     """The I/O history as its merge rule defines it (first collection per server and
-    minute), without rows expired at ``now`` when given."""
+    minute) with the catalog rows known by now, without rows expired at ``now`` when given."""
+    none = lambda schema: lambda: _stamped(spark.createDataFrame([], schema))
+    counters = history.read_merged(spark, path, keep_first_collection, now, days, empty=none(FILE_STATS))
+    catalog = history.read_merged(spark, catalog_path(path), None, now, days, empty=none(MASTER_FILES))
+    listed = catalog.select(*RAW_KEY, "collected_at", "database_name", "physical_name", "type_desc", "size_pages")
+    joined = counters.join(listed, ["server_id", "collected_at", "source_collected_at", "database_id", "file_id"])
+    return file_io.with_file_metrics(joined).select(*file_io.HISTORY_COLUMNS)
 
-    def empty() -> DataFrame:
-        exports = (spark.createDataFrame([], schema) for schema in (FILE_STATS, MASTER_FILES))
-        return file_io.stamped_history(*exports, keep_unmatched=True)
 
-    return history.read_merged(spark, path, keep_first_collection, now, days, empty=empty).select(*file_io.HISTORY_COLUMNS)
+def expire_io_history(spark: SparkSession, path: str, now, days: int) -> None:
+    """Remove expired counters and catalog rows."""
+    for stored in (path, catalog_path(path)):
+        history.apply_retention(spark, stored, now, days)
 
 
 def io_collect_history(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, retention_days: int = 7,
@@ -61,7 +84,7 @@ def io_collect_history(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, rete
     fs, mf = read_table(spark, data_dir, "file_stats"), read_table(spark, data_dir, "master_files")
     # Rows already past retention are never written; stored rows past it are expired.
     collect_io_history(spark, fs, mf, path, keep_after=history.retention_cutoff(now, retention_days))
-    history.apply_retention(spark, path, now, retention_days)
+    expire_io_history(spark, path, now, retention_days)
     return read_io_history(spark, path, now, retention_days)
 
 
@@ -72,7 +95,7 @@ def io_retention(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, days: int
     path = history_path or job_table_path(spark, "io_history")
     fs, mf = read_table(spark, data_dir, "file_stats"), read_table(spark, data_dir, "master_files")
     collect_io_history(spark, fs, mf, path)
-    history.apply_retention(spark, path, now, days)
+    expire_io_history(spark, path, now, days)
     return read_io_history(spark, path, now, days).select(*HISTORY_KEY)
 
 

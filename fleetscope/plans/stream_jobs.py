@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetscope.operators import memory_history
 from fleetscope.plans.memory_jobs import DEFAULT_END, DEFAULT_START
 from fleetscope.session import job_table_path, prepare
-from fleetscope.sources.tables import arrival_pattern, read_table
+from fleetscope.sources.tables import arrival_pattern
 from fleetscope.streaming import collectors
 
 
@@ -19,7 +19,7 @@ def io_stream_collect(spark: SparkSession, data_dir: str, work_dir: str | None =
     prepare(spark)
     base = work_dir or job_table_path(spark, "io_stream")
     collectors.io_stream_collect(
-        spark, arrival_pattern(data_dir, "file_stats"), lambda: read_table(spark, data_dir, "master_files"),
+        spark, arrival_pattern(data_dir, "file_stats"), arrival_pattern(data_dir, "master_files"),
         os.path.join(base, "history"), os.path.join(base, "checkpoint"),
     )
     return collectors.stamped_stream_history(spark, os.path.join(base, "history"))

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import memory_counters, memory_history, work_events
-from fleetscope.plans.io_history_jobs import collect_io_history, read_io_history
+from fleetscope.plans.io_history_jobs import append_rows, catalog_path, read_io_history
 from fleetscope.sources import history
-from fleetscope.sources.schemas import FILE_STATS, ROW_KEYS, SCHEMAS, WORK_EVENTS
+from fleetscope.sources.schemas import ROW_KEYS, SCHEMAS, WORK_EVENTS
 
 K = ["server_id", "collected_at"]
 
@@ -41,20 +41,22 @@ def arriving_files(spark: SparkSession, schema, path: str, max_files_per_trigger
     return reader.parquet(path)
 
 
-def io_stream_collect(spark: SparkSession, file_stats_path: str, master_files: Callable[[], DataFrame],
+def io_stream_collect(spark: SparkSession, file_stats_path: str, master_files_path: str,
                       history_path: str, checkpoint_location: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> None:
-    """Turn arriving file I/O rows into stamped latency history.
+    """Turn arriving file I/O rows and catalog rows into stamped latency history.
 
-    The history ignores rows it has, so redelivered rows need no state here, and rows
-    of any age are merged: servers may deliver days apart.  ``master_files`` is called
-    for each batch, so that catalog files that arrived meanwhile are seen."""
-    stream = arriving_files(spark, FILE_STATS, file_stats_path, max_files_per_trigger)
+    Each kind is a stream of its own, and they meet only when the history is read: a
+    catalog that arrives late completes what is stored.  The history ignores rows
+    it has, so redelivered rows need no state here, and rows of any age are merged:
+    servers may deliver days apart."""
+    for kind, path, target in (("master_files", master_files_path, catalog_path(history_path)), ("file_stats", file_stats_path, history_path)):
+        stream = arriving_files(spark, SCHEMAS[kind], path, max_files_per_trigger)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        collect_io_history(batch.sparkSession, batch, master_files(), history_path)
+        def land(batch: DataFrame, batch_id: int, target: str = target) -> None:
+            append_rows(batch.sparkSession, batch, target)
 
-    run_query(stream.writeStream.foreachBatch(land), checkpoint_location, available_now)
+        run_query(stream.writeStream.foreachBatch(land), f"{checkpoint_location}/{kind}", available_now)
 
 
 def stamped_stream_history(spark: SparkSession, history_path: str) -> DataFrame:

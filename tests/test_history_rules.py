@@ -78,3 +78,32 @@ def test_stream_of_one_file_per_server_equals_batch(spark, sf0001, tmp_path):
     servers = [r[0] for r in got.select("server_id").distinct().collect()]
     want = file_io.stamped_history(stats, read_table(spark, sf0001, "master_files"))
     assert got.count() == want.where(want.server_id.isin(servers)).count() and len(servers) > 1
+
+
+def test_history_is_the_same_whenever_the_catalog_arrives(spark, sf0001, tmp_path):
+    fs, mf = read_table(spark, sf0001, "file_stats"), read_table(spark, sf0001, "master_files")
+    want = sorted(map(tuple, file_io.stamped_history(fs, mf).collect()))
+    odd, even = (mf.where(f"pmod(hash(file_id, collected_at), 2) = {k}") for k in (1, 0))
+    orders = {"before": [(fs.limit(0), mf), (fs, mf.limit(0))], "after": [(fs, mf.limit(0)), (fs, mf)], "between": [(fs, odd), (fs, even)]}
+    for name, batches in orders.items():
+        path = str(tmp_path / name)
+        for batch in batches:
+            io_history_jobs.collect_io_history(spark, *batch, path)
+        assert sorted(map(tuple, io_history_jobs.read_io_history(spark, path).collect())) == want, name
+
+
+def test_stream_completes_history_when_the_catalog_arrives(spark, sf0001, tmp_path):
+    landing, work = tmp_path / "landing", str(tmp_path / "work")
+    read_table(spark, sf0001, "file_stats").coalesce(1).write.parquet(str(landing / "file_stats.parquet"))
+    read_table(spark, sf0001, "master_files").limit(0).coalesce(1).write.parquet(str(landing / "master_files.parquet"))
+    assert stream_jobs.io_stream_collect(spark, str(landing), work).count() == 0
+    read_table(spark, sf0001, "master_files").coalesce(1).write.parquet(str(landing / "master_files-late.parquet"))
+    assert stream_jobs.io_stream_collect(spark, str(landing), work).count() == file_io.stamped_history(read_table(spark, sf0001, "file_stats"), read_table(spark, sf0001, "master_files")).count()
+
+
+def test_bounds_pass_over_collections_whose_files_are_not_cataloged(spark):
+    times = [START + timedelta(hours=k) for k in range(4)]
+    fs, mf = _exports(spark, times, times[1:3])
+    other = mf.unionByName(_exports(spark, times, [times[0], times[3]])[1].selectExpr("* except (file_id)", "2 AS file_id"))  # lists another file only
+    row = file_io.cataloged_bounds(fs, other, START, times[3]).first()
+    assert (row["first_stamp"], row["last_stamp"]) == (times[1], times[2])
