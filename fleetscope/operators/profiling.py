@@ -115,8 +115,8 @@ def refresh_statistics(listed: DataFrame, table_rows: DataFrame, fraction: float
     """Recompute every listed statistic column (see ``worklist_columns``) from the rows
     of its own server's and database's table.
 
-    ``status`` is 'refreshed', or 'no rows' for a column of which no row is at hand; its
-    figures are then NULL.  Numbers and texts are exact values: texts that differ in case
+    ``status`` is 'refreshed', or 'no rows' for a column of whose table no row is at hand;
+    its figures are then NULL.  A row that lacks the column's cell counts as NULL.  Numbers and texts are exact values: texts that differ in case
     differ.  Quartiles are given for columns of numbers."""
     column = [*TABLE, "column_name"]
     rows = drop_redelivered(table_rows, "table_rows")
@@ -128,14 +128,18 @@ def refresh_statistics(listed: DataFrame, table_rows: DataFrame, fraction: float
     missing = F.col("number").isNull() & F.col("text").isNull()
     scale = 1.0 / fraction if fraction else 1.0
     measured = counts.groupBy(*column).agg(
-        (F.sum("n") * scale).cast("long").alias("rows"),
-        (F.sum(F.when(missing, F.col("n")).otherwise(0)) * scale).cast("long").alias("nulls"),
+        F.sum(F.when(~missing, F.col("n"))).alias("_filled"),
         F.count(F.when(~missing, 1)).alias("distinct_values"),
         F.coalesce(F.min("number").cast("string"), F.min("text")).alias("min_value"),
         F.coalesce(F.max("number").cast("string"), F.max("text")).alias("max_value"),
     )
     numbers = counts.select(*column, F.col("number").cast("double").alias("v"), "n")
-    return listed.join(measured, column, "left").join(exact_quantiles(numbers, column), column, "left").select(
+    at_hand = rows.groupBy(*TABLE).agg(F.count("*").alias("_rows"))
+    measured = listed.join(at_hand, TABLE, "left").join(measured, column, "left").withColumns({
+        "rows": (F.col("_rows") * scale).cast("long"),
+        "nulls": ((F.col("_rows") - F.coalesce("_filled", F.lit(0))) * scale).cast("long"),
+        "distinct_values": F.when(F.col("_rows").isNotNull(), F.coalesce("distinct_values", F.lit(0)))})
+    return measured.join(exact_quantiles(numbers, column), column, "left").select(
         *listed.columns, F.when(F.col("rows").isNull(), "no rows").otherwise("refreshed").alias("status"),
         "rows", "nulls", "distinct_values", "min_value", "max_value", "p25", "p50", "p75",
         F.lit(fraction if fraction else 1.0).alias("sampled_fraction"),

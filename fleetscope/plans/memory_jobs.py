@@ -83,13 +83,20 @@ def memory_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return mc.memory_config(s["classified"], s["server_info"])
 
 
-def memory_health_delta(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Change of each health value between two times, matched on row number and label."""
+def memory_health_delta(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+                        match: str = "position") -> DataFrame:
+    """Change of each health value between two times, matched on row number and label, or
+    with ``match="name"`` on the label alone, which survives rows moving position."""
+    if match not in ("position", "name"):
+        raise ValueError("match must be 'position' or 'name'")
     perf, info = _read(spark, data_dir, "perf_counters", "server_info")
     seen = mc.health_collections(mc.classify_counters(mc.delivered_memory_counters(perf, info)))
     perf, info = cut_to_interval(seen, start, end, perf, info)
     health = mc.memory_health(mc.classify_counters(mc.select_memory_counters(perf, info)))
-    d = interval_delta(health, start, end, ["row_no", "counter_name"], ["value"])
+    if match == "position":
+        d = interval_delta(health, start, end, ["row_no", "counter_name"], ["value"])
+    else:
+        d = interval_delta(health, start, end, ["counter_name"], ["value", "row_no"]).withColumnRenamed("start_row_no", "row_no")
     return d.select(
         "server_id", "row_no", "counter_name", "start_value", "end_value",
         F.col("delta_value").alias("delta"),
@@ -443,9 +450,9 @@ FROM k GROUP BY server_id, type HAVING count(*) >= 2"""
 
 FOREIGN_MEMORY_NODE_SQL = "WITH" + _SELECTED + """
 SELECT server_id, collected_at, 1150 AS node_id, 1000 AS parent_id, 'Foreign Node Memory' AS name,
-  CAST(((2 * sum(cntr_value) * 100 + 1024) // 2048) / 100 AS DECIMAL(20,2)) AS mb
+  CAST(sum((200 * cntr_value + 1024) // 2048) / 100 AS DECIMAL(20,2)) AS mb
 FROM classified WHERE family = 'Memory Node' AND lower(counter_name) = 'foreign node memory (kb)'
-GROUP BY server_id, collected_at HAVING sum(cntr_value) > 0"""
+GROUP BY server_id, collected_at HAVING mb > 0"""
 
 WORKSPACE_NODES_SQL = """
 WITH k AS (SELECT server_id, collected_at,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import activity, blocking
-from fleetscope.session import prepare
+from fleetscope.session import checkpoint_root, prepare
 from fleetscope.sources.tables import read_table
 
 
@@ -23,6 +23,13 @@ def _participants(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return blocking.participants_from(requests, sessions), requests
 
 
+def _shared_participants(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Participants for jobs that read them several times: computed once and kept."""
+    participants, requests = _participants(spark, data_dir)
+    checkpoint_root(spark)
+    return participants.checkpoint(eager=True), requests
+
+
 def active_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """User requests other than the observer's, with login, host, program and statement."""
     requests, sessions = _read(spark, data_dir, "requests", "sessions")
@@ -58,13 +65,13 @@ def blocking_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocking_head_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive collections in which a session heads blocking."""
-    participants, requests = _participants(spark, data_dir)
+    participants, requests = _shared_participants(spark, data_dir)
     return blocking.blocking_head_runs(participants, requests)
 
 
 def blocking_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server and day, how often and how widely sessions were blocked."""
-    participants, requests = _participants(spark, data_dir)
+    participants, requests = _shared_participants(spark, data_dir)
     return blocking.blocking_daily(participants, requests)
 
 
@@ -125,7 +132,7 @@ def temp_space_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocking_culprit_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement patterns at the head of blocking chains and the waits they cause."""
-    return blocking.blocking_culprit_statements(_participants(spark, data_dir)[0])
+    return blocking.blocking_culprit_statements(_shared_participants(spark, data_dir)[0])
 
 
 def login_workload_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 
 from fleetscope.operators import blocking, catalog
 from fleetscope.operators.snapshots import stamp_snapshot
+from fleetscope.plans import memory_jobs
 from tests.rows import table, ts
 from tests.test_blocking_cases import _inputs
 from tests.test_catalog_cases import _catalog
@@ -23,9 +24,18 @@ def test_count_distinct_waiting_sessions(spark):
 
 def test_default_schema_resolves_schema_less_references(spark):
     db_objects, dependencies, _ = _catalog(spark)
-    plain = catalog.resolve_references(dependencies, db_objects).count()
-    with_default = catalog.resolve_references(dependencies, db_objects, default_schema="dbo").count()
-    assert plain == 12 and with_default == 12  # the schema-less row names t1, already referenced by p1
+    more = table(spark, "dependencies", [dict(referencing_id=1, referenced_entity_name="t9", referenced_minor_id=0)], server_id="srv", database_name="db1")
+    found = lambda **options: {(r.referencing_id, r.referenced_id) for r in catalog.resolve_references(dependencies.unionByName(more), db_objects, **options).collect()}
+    assert found(default_schema="dbo") - found() == {(1, 19)}
+    assert found(default_schema="other") == found()
+
+
+def test_health_changes_matched_by_name(spark, sf0001):
+    """Matching by name finds all that matching by position does, and rows that moved."""
+    key = lambda r: (r.server_id, r.counter_name, r.start_value, r.end_value, r.delta)
+    by_name = memory_jobs.memory_health_delta(spark, sf0001, match="name")
+    assert {key(r) for r in memory_jobs.memory_health_delta(spark, sf0001).collect()} <= {key(r) for r in by_name.collect()}
+    assert by_name.columns == memory_jobs.memory_health_delta(spark, sf0001).columns
 
 
 def test_stamp_snapshot(spark):

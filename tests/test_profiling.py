@@ -8,7 +8,9 @@ import random
 from pyspark.sql import functions as F
 
 from fleetscope.operators.profiling import QUARTILES, profile_columns
+from fleetscope.operators.profiling import refresh_statistics as profiled
 from fleetscope.plans.catalog_jobs import refresh_statistics
+from tests.rows import table
 
 
 def _table(spark):
@@ -53,3 +55,10 @@ def test_sampled_refresh_is_close_to_full(spark, sf001):
         if r.status == "refreshed":
             assert abs(r.rows - full[key(r)].rows) <= 0.35 * full[key(r)].rows
             assert r.distinct_values <= full[key(r)].distinct_values
+
+
+def test_rows_without_a_cell_count_as_null(spark):
+    listed = spark.createDataFrame([("s", "d", 1, "x"), ("s", "d", 1, "gone"), ("s", "d", 2, "x")], "server_id string, database_name string, object_id long, column_name string")
+    rows = table(spark, "table_rows", [{"row_id": k, "cells": cells} for k, cells in enumerate([[("x", 5, None)], [("x", None, None)], [("other", 1, None)], []])], server_id="s", database_name="d", object_id=1)
+    got = {(r.object_id, r.column_name): (r.status, r.rows, r.nulls, r.distinct_values) for r in profiled(listed, rows).collect()}
+    assert got == {(1, "x"): ("refreshed", 4, 3, 1), (1, "gone"): ("refreshed", 4, 4, 0), (2, "x"): ("no rows", None, None, None)}
