@@ -114,7 +114,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, by shingles of four words."""
-    return near_duplicate_groups(table(spark, data_dir, "documents"), shingle_words=4)
+    return near_duplicate_groups(table(spark, data_dir, "documents"), shingle_words=4).drop("text_id")
 
 
 def proof_digests(docs: DataFrame, **options: int) -> DataFrame:

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.components import connected_components
@@ -116,7 +116,7 @@ def _described(size: int):
                 else:
                     nodes.append(None)
                     signatures.append(None)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": counts, "node": pd.array(nodes, "Int64"), "signature": signatures})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_id": batch["text_id"], "n_shingles": counts, "node": pd.array(nodes, "Int64"), "signature": signatures})
 
     return describe
 
@@ -170,19 +170,25 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     return close.unionByName(met.where(F.col("members") > SMALL_BUCKET).select(F.col("smallest").alias("a"), F.col("node").alias("b")).distinct())
 
 
+def text_id(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row of `docs` (doc_id, text).
+    """doc_id, n_shingles, component_id, kept and text_id for every row of `docs` (doc_id, text).
 
     Two documents are linked if the Jaccard similarity of their sets of shingles of
     `shingle_words` words is at least `percent` / 100; `component_id` is the smallest
     doc_id that links lead to, the document's own included, and `kept` is true for that
     document. A text that is null, empty or without words has no shingles and is linked
-    with nothing. Repeated rows each get their row. Rows without doc_id have a null
+    with nothing. Repeated rows each get their row, and `text_id`, the text's xxhash64,
+    tells apart different texts that share a doc_id. Rows without doc_id have a null
     component_id and are kept. An empty table gives no rows.
     """
     spark: SparkSession = text_session(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(texts.mapInPandas(_described(shingle_words), "doc_id long, n_shingles long, node long, signature array<int>"), "signatures")
+    described = texts.select("doc_id", text_id(F.col("text")).alias("text_id"), "text")
+    described = stored(described.mapInPandas(_described(shingle_words), "doc_id long, text_id long, n_shingles long, node long, signature array<int>"), "signatures")
     known = described.where("node is not null and doc_id is not null")
     nodes = stored(known.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "nodes")
 
@@ -202,4 +208,4 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(smallest, "component").select("node", "component_id")
     found = described.drop("signature").join(named, "node", "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
-    return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+    return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"), "text_id")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,6 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetscope.llm.bpe import byte_letters
 from fleetscope.llm.tables import stored, text_session
@@ -38,6 +40,10 @@ TASK_RANGE = 1 << 40
 #: How the byte-level vocabulary splits texts before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: The split pattern steps back through white space, which longer runs than about a million exhaust.
+LONG_BLANK = 200_000
+BLANKS = re.compile(r"\s+")
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = PIECES + ", sequence_id long, offset long"
 
@@ -53,6 +59,24 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _whole_tokenizer(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a text by the tokenizer file at `path`.
+
+    Texts with very long runs of white space go to the slower tokenizer, which can take them.
+    """
+    if len(text) >= LONG_BLANK and any(len(run[0]) >= LONG_BLANK for run in BLANKS.finditer(text)):
+        return np.array(_whole_tokenizer(path).encode(text, add_special_tokens=False).ids, "<u4")
+    return byte_level_encoding(path).encode_to_numpy(text, allowed_special="all").astype("<u4")
+
+
 class OpenSequences:
     """The open sequences, by free space."""
 
@@ -90,12 +114,10 @@ class OpenSequences:
 
 def _pieces(path: str, capacity: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_level_encoding(path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4")
-                ids = np.append(ids, np.uint32(SEPARATOR_ID)).astype("<u4")
+                ids = np.append(token_ids(text or "", path), np.uint32(SEPARATOR_ID)).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1  # only the first piece may be shorter
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity)

@@ -44,6 +44,12 @@ def test_one_near_copy_stays_and_repeated_rows_count_once(spark, odd_dir, docs):
     assert sorted(r.doc_id or 0 for r in got.select("doc_id").collect()) == [-6, -5, -4, -3, 0]
 
 
+def test_a_text_that_shares_its_id_with_a_copy_stays(spark, odd_dir):
+    rows = [(1, COPIED), (2, COPIED), (2, "another text found nowhere else"), (3, COPIED)]
+    got = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), odd_dir)
+    assert sorted(map(tuple, got.collect())) == [(1, COPIED), (2, "another text found nowhere else")]
+
+
 def test_whole_pipeline_packs_what_the_stages_keep(spark, odd_dir):
     packed = corpus_pipeline.run(spark, odd_dir)
     known = jobs.table(spark, odd_dir, "documents").select("doc_id")
