@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import jobs
-from fleetscope.llm.near_duplicates import near_duplicate_groups
+from fleetscope.llm.near_duplicates import near_duplicate_groups, text_id
 from fleetscope.llm.packing import packed_documents
 from fleetscope.llm.pseudonyms import pseudonymized
 from fleetscope.llm.quality import quality_scores
@@ -19,8 +19,8 @@ from fleetscope.llm.tables import stored
 from fleetscope.llm.toxicity import toxicity_scores
 
 
-#: A stage's own column beside those of the documents, which may have any other name.
-SCORE = "__score"
+#: Stages' own columns beside those of the documents, which may have any other name.
+SCORE, TEXT_ID = "__score", "__text_id"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,14 +38,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, by shingles of five words.
 
-    Rows that share a doc_id are one document: it goes if any of them repeats an earlier
-    document, and of equal ones among them one stays. Documents without words and rows
-    without doc_id are near nothing and stay.
+    Of rows with equal doc_id and text one stays, if it repeats no earlier document. Rows
+    that share only their doc_id are judged each by its text. Documents without words and
+    rows without doc_id are near nothing and stay.
     """
-    of_id = near_duplicate_groups(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("kept").alias("first"), F.count("*").alias("rows"))
-    other = stored(of_id.where("not first or rows > 1"), "repeated-documents")  # all but single documents that stay
-    repeated = docs.join(other.where("first"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(other, "doc_id", "left_anti").select(docs.columns).unionByName(repeated.select(docs.columns))
+    row = ["doc_id", TEXT_ID]
+    groups = near_duplicate_groups(docs).where("doc_id is not null").withColumnRenamed("text_id", TEXT_ID)
+    known = groups.groupBy(row).agg(F.min("kept").alias("first"), F.count("*").alias("rows"))
+    other = stored(known.where("not first or rows > 1"), "repeated-documents")  # all but single documents that stay
+    named = docs.withColumn(TEXT_ID, text_id(F.col("text")))
+    repeated = named.join(other.where("first"), row, "left_semi").dropDuplicates(row)
+    return named.join(other, row, "left_anti").select(docs.columns).unionByName(repeated.select(docs.columns))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
