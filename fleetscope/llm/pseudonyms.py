@@ -48,10 +48,15 @@ COUNTRY = re.compile(rf"(?:\+|00)(?:{CODE})(?: ?\(0\))?")
 #: The first four digits of card numbers by the ranges of payment networks, which tell
 #: numbers in groups from rows of years and other short numbers.
 ISSUER = "(?:2[2-7]|[3-6][0-9]|8[12]|97)[0-9]{2}"
+#: What secrets of well-known services begin with.
+ISSUED = "AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|sk-|xox[abps]-"
 #: The kinds of values, in the order in which they are tried at a place.
 KINDS = {
+    # with its name, which tells a secret from other long words
+    "named_secret": r"(?i:key|secret|token|password|passwd|pwd)[\"']?[ \t]{0,3}[=:][ \t]{0,3}[\"']?[A-Za-z0-9+/_-]{16,}(?![A-Za-z0-9+/_-])",
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?<=[=:\s\"'])[A-Za-z0-9+/_-]{20,}(?=[\"'])|(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
+    # but for identifiers of the usual 36 characters, which are no secrets by themselves
+    "secret": r"(?<![A-Za-z0-9+/_.-])(?![0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![\w-]))[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "address": r"(?<![\d.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?\d)",
     "date": r"(?<![\d./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![\d/-])",
@@ -109,6 +114,45 @@ def permuted_letters(text: str, key: bytes) -> str:
     return "".join(reversed(out))
 
 
+def looks_random(value: str, least: float, numbers: int) -> bool:
+    """Whether letters and digits follow each other as in a drawn secret, not as in words.
+
+    Counts how often a capital follows a small letter, or a digit and a letter stand side
+    by side. In words, names of code and paths with numbers both are rare, and so are more
+    than one number in a name: at least `numbers` are asked for.
+    """
+    plain = re.sub("[^A-Za-z0-9]", "", value)
+    if plain.isdigit() or len(re.findall("[0-9]+", plain)) < numbers:
+        return False
+    if re.fullmatch("[0-9a-f]{32,}|[0-9A-F]{32,}", value):
+        return True
+    return len(re.findall("(?=[a-z][A-Z]|[0-9][A-Za-z]|[A-Za-z][0-9])", plain)) >= least * (len(plain) - 1)
+
+
+def secret_pseudonym(value: str, least: float, numbers: int, key: bytes) -> str:
+    """Another secret of the same form and issuer; the value itself if it is none."""
+    issuer = re.match(ISSUED, value)
+    start = issuer.end() if issuer and re.search("[0-9]", value) else 0
+    if not start and not looks_random(value, least, numbers):
+        return value
+    return value[:start] + permuted_letters(value[start:], key + value[:start].encode())
+
+
+#: Numbers ever given out have no area 000, 666 or above 899, no group 00 and no serial 0000.
+AREAS, GROUPS, SERIALS = [*range(1, 666), *range(667, 900)], 99, 9999
+
+
+def social_pseudonym(digits: str, key: bytes) -> str | None:
+    """Another number that may have been given out, or None if this one can't have been."""
+    area, group, serial = int(digits[:3]), int(digits[3:5]), int(digits[5:])
+    if area not in AREAS or not group or not serial:
+        return None
+    number = (AREAS.index(area) * GROUPS + group - 1) * SERIALS + serial - 1
+    rest, serial = divmod(permuted(number, len(AREAS) * GROUPS * SERIALS, key), SERIALS)
+    area, group = divmod(rest, GROUPS)
+    return f"{AREAS[area]:03d}{group + 1:02d}{serial + 1:04d}"
+
+
 def check_digit(digits: str) -> int:
     """The digit that makes a card number valid when it follows `digits`."""
     doubled = (int(d) * (2 if at % 2 == 0 else 1) for at, d in enumerate(reversed(digits)))
@@ -147,6 +191,9 @@ def month_first(value: str, year: int, month: int, day: int, key: bytes) -> str:
 def pseudonym(kind: str, value: str, key: bytes) -> str:
     """The pseudonym of a value found as `kind`; the value itself if it fails the checks."""
     abroad, kind = kind == "phone", {"long_card": "card", "domestic_phone": "phone"}.get(kind, kind)
+    if kind == "named_secret":
+        secret = re.search("[A-Za-z0-9+/_-]+$", value)[0]
+        return value[: -len(secret)] + secret_pseudonym(secret, 0.15, 1, key + b"secret")
     key += kind.encode()
     digits = re.sub("[^0-9]", "", value)
     if kind == "email":
@@ -154,7 +201,7 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
         own, _, top = host.rpartition(".")
         return f"{permuted_letters(name, key)}@{permuted_letters(own, key)}.{top}"
     if kind == "secret":
-        return permuted_letters(value, key)
+        return secret_pseudonym(value, 0.25, 2, key)
     if kind == "address":
         parts = [int(p) for p in value.split(".")]
         if max(parts) > 255:
@@ -201,7 +248,7 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
             return value
         body = permuted_digits(digits[:-1], key)
         return _in_place(value, body + str(check_digit(body)))
-    return _in_place(value, permuted_digits(digits, key))
+    return _in_place(value, social_pseudonym(digits, key) or digits)
 
 
 def with_pseudonyms(text: str, made: Callable[[str, str], str]) -> str:
