@@ -23,14 +23,14 @@ from fleetscope.llm.tables import text_session
 from fleetscope.llm.training import labelled_sample, sigmoid
 
 SAMPLE_PER_CLASS = 6000
-#: Words and word beginnings that may vote.
-LEXICON = 600
+#: How much better, in nats, "more frequent in toxic texts" must explain a sign's counts
+#: than chance for it to vote. Chance alone takes a sign that far in fewer than 1 of 10,000 cases.
+EVIDENCE = 8
 BEGINNINGS = (3, 4, 5, 6)
 REMEMBERED_WORDS = 400_000
 
 WORD = re.compile(r"[^\W\d_]+")
 PATTERNS = (
-    re.compile(r"\b(?:idiot|moron|stupid|loser|scum|trash|pathetic|worthless|disgusting|clown)s?\b", re.I),
     re.compile(r"\b(?:shut up|go away|hate you|kill yourself|nobody likes you)\b", re.I),
     re.compile(r"[A-Z]{4,}[^\w\n]+[A-Z]{4,}[^\w\n]*!"),
     re.compile(r"[!?]{3,}"),
@@ -78,11 +78,13 @@ def _sign_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def mined_lexicon(sample: DataFrame, toxic: int, clean: int) -> list[str]:
-    """The signs whose presence speaks most for a toxic text, by likelihood ratio."""
+    """All signs that are clearly more frequent in toxic texts, by a likelihood-ratio test."""
     counts = sample.mapInPandas(_sign_counts, "sign string, toxic long, clean long").groupBy("sign").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ratio = F.log((F.col("toxic") + 0.1) / (toxic + 0.2)) - F.log((F.col("clean") + 0.1) / (clean + 0.2))
-    enough = (F.col("toxic") >= 2) & (ratio > 2)
-    chosen = counts.where(enough).orderBy(F.desc(F.col("toxic") * ratio), "sign").limit(LEXICON)
+    share, all_in = toxic / max(1, toxic + clean), F.col("toxic") + F.col("clean")
+    part = lambda count, expected: F.when(count > 0, count * F.log(count / (all_in * expected))).otherwise(0)
+    evidence = part(F.col("toxic"), share or 1) + part(F.col("clean"), 1 - share or 1)
+    chosen = counts.where((ratio > 2) & (evidence >= EVIDENCE)).orderBy("sign")
     return [r["sign"] for r in chosen.select("sign").collect()]
 
 
@@ -104,8 +106,11 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 12) ->
         in_clean = ((1 - chance) @ votes + 0.1) / ((1 - chance).sum() + 0.2)
         left = votes - chance[:, None] * in_toxic - (1 - chance[:, None]) * in_clean
         spread = np.sqrt((left**2).mean(0)) + 1e-6
-        together = np.abs(left.T @ left / len(left) / spread[:, None] / spread)
-        share = 1 / np.maximum(1, np.where(together > 0.2, together, 0).sum(0))
+        left /= spread
+        share = np.ones(votes.shape[1])
+        for first in range(0, len(share), 512):  # never all pairs at once
+            together = np.abs(left.T @ left[:, first : first + 512] / len(left))
+            share[first : first + 512] = 1 / np.maximum(1, np.where(together > 0.2, together, 0).sum(0))
         chance = sigmoid(np.log(prior / (1 - prior)) + given + votes @ (share * np.log(in_toxic / in_clean)).astype(np.float32))
     return chance
 
@@ -127,7 +132,8 @@ def trained_classifier(votes: np.ndarray, target: np.ndarray, weight: np.ndarray
     pace = 1 / (0.25 * (weight * (rows**2).sum(1)).sum() + 2e-4)
     at = ahead = np.append(np.zeros(votes.shape[1]), -2.0)
     for step in range(steps):
-        slope = rows.T @ (weight * (sigmoid(rows @ ahead) - target)) + penalty * ahead
+        error = weight * (sigmoid(rows @ ahead.astype(rows.dtype)) - target)
+        slope = rows.T @ error.astype(rows.dtype) + penalty * ahead
         before, at = at, ahead - pace * slope
         at[:-1] = np.maximum(at[:-1], 0)
         ahead = at + step / (step + 3) * (at - before)
