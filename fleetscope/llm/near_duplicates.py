@@ -10,10 +10,12 @@ indexed once for each place that may differ, without that place, and two such
 signatures meet in at least one bucket, for certain.
 
 Texts with equal shingle sets are one node from the start. In a bucket of up to
-`SMALL_BUCKET` nodes, pairs within the distance are kept; the nodes of a larger one are
-tied to its smallest node instead, so pairs never grow with the square of a group.
-These ties only say who must be compared: within each family that they connect, links
-are decided on the full shingle sets, in blocks of bounded size.
+`SMALL_BUCKET` nodes, pairs within the distance are kept. Of a larger one, all nodes
+within the distance of its smallest are tied to it, so a group of near copies never makes
+pairs that grow with its square. Only nodes that are not, as where many texts share a
+passage, are compared with the whole bucket, by signature and in blocks of bounded size.
+These ties only say whose texts must be compared: within each family that they connect,
+links are decided on the full shingle sets, again in blocks.
 """
 
 from __future__ import annotations
@@ -39,6 +41,9 @@ SMALL_BUCKET = 32
 BLOCK_NODES = 1024
 BLOCK_SHINGLES = 4_000_000
 
+#: In how many places the signatures x and y differ.
+DIFFERENT = "aggregate(zip_with(x, y, (p, q) -> int(p <> q)), 0, (s, d) -> s + d)"
+
 
 def _multipliers() -> np.ndarray:
     return mixed(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -155,6 +160,46 @@ def _confirmed(size: int, percent: int):
     return confirm
 
 
+def _near_in_cell(cell: pd.DataFrame) -> pd.DataFrame:
+    """Tie together the nodes of a cell that are connected by pairs within the distance.
+
+    Pairs are made of one node that asks and any other one.
+    """
+    asks = cell["asks"].to_numpy()
+    places = np.stack(cell["signature"].to_numpy()).astype(np.uint16)
+    nodes, asking, others = cell["node"].to_numpy(), np.flatnonzero(asks), np.flatnonzero(~asks)
+    equal = np.zeros((len(asking), len(others)), np.uint8)
+    for place in range(PLACES):
+        equal += places[asking, place][:, None] == places[others, place]
+    near = equal >= PLACES - MOST_DIFFERENT
+    labels, before = np.arange(len(cell)), None
+    while before is None or (labels != before).any():
+        before = labels.copy()
+        lowest = np.where(near, labels[others], len(cell)).min(1, initial=len(cell))
+        labels[asking] = np.minimum(labels[asking], lowest)
+        lowest = np.where(near, labels[asking][:, None], len(cell)).min(0, initial=len(cell))
+        labels[others] = np.minimum(labels[others], lowest)
+    tied = labels != np.arange(len(cell))
+    return pd.DataFrame({"a": nodes[tied], "b": nodes[labels[tied]]})
+
+
+def _ties_in_large_buckets(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Ties (a, b) that connect all nodes within the distance of each other in the buckets
+    `members` (key, node, smallest)."""
+    signed = lambda node, signature: nodes.select(F.col("node").alias(node), F.col("signature").alias(signature))
+    pairs = members.select("smallest", "node").distinct().join(signed("smallest", "x"), "smallest").join(signed("node", "y"), "node")
+    near = stored(pairs.where(F.expr(DIFFERENT) <= MOST_DIFFERENT).select("smallest", "node"), "near-smallest")
+    rest = stored(members.join(near, ["smallest", "node"], "left_anti").select("key", "node"), "far-from-smallest")
+    blocks = lambda: F.ceil(F.count("*") / BLOCK_NODES).cast("int")
+    sizes = members.join(rest.groupBy("key").agg(blocks().alias("rows")), "key").groupBy("key", "rows").agg(blocks().alias("columns"))
+    own = lambda count: F.expr(f"cast(pmod(node, {count}) as int)")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    cells = rest.join(sizes, "key").select("key", "node", own("rows").alias("i"), every("columns").alias("j"), F.lit(True).alias("asks"))
+    cells = cells.unionByName(members.join(sizes, "key").select("key", "node", every("rows").alias("i"), own("columns").alias("j"), F.lit(False).alias("asks")))
+    found = cells.join(signed("node", "signature"), "node").groupBy("key", "i", "j").applyInPandas(_near_in_cell, "a long, b long")
+    return near.select(F.col("smallest").alias("a"), F.col("node").alias("b")).unionByName(found)
+
+
 def _candidates(nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes that tie together all that must be compared."""
     keys = nodes.select("node", "signature").mapInPandas(_keyed, "key long, node long")
@@ -165,9 +210,8 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     pairs = small.select(F.posexplode("nodes").alias("at", "a"), "nodes").select("a", F.explode(F.expr("slice(nodes, at + 2, size(nodes))")).alias("b")).distinct()
     of_a = nodes.select(F.col("node").alias("a"), F.col("signature").alias("x"), F.col("n_shingles").alias("m"))
     of_b = nodes.select(F.col("node").alias("b"), F.col("signature").alias("y"), F.col("n_shingles").alias("n"))
-    different = F.expr("aggregate(zip_with(x, y, (p, q) -> int(p <> q)), 0, (s, d) -> s + d)")
-    close = pairs.join(of_a, "a").join(of_b, "b").where(different <= MOST_DIFFERENT).select("a", "b")
-    return close.unionByName(met.where(F.col("members") > SMALL_BUCKET).select(F.col("smallest").alias("a"), F.col("node").alias("b")).distinct())
+    close = pairs.join(of_a, "a").join(of_b, "b").where(F.expr(DIFFERENT) <= MOST_DIFFERENT).select("a", "b")
+    return close.unionByName(_ties_in_large_buckets(met.where(F.col("members") > SMALL_BUCKET).select("key", "node", "smallest"), nodes))
 
 
 def text_id(text: Column) -> Column:
