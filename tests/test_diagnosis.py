@@ -16,6 +16,7 @@ from fleetscope.operators import change_points, incidents, overlap, refresh_orde
 from fleetscope.operators.blocking import statement_pattern
 from fleetscope.operators.file_io import stamp_collections, steady_pairs
 from fleetscope.plans import diagnosis_jobs as jobs
+from fleetscope.plans import memory_jobs
 from fleetscope.sources.tables import read_table
 from fleetscope.streaming import overdue
 from tests.compare import assert_same_rows
@@ -199,3 +200,20 @@ def test_overdue_runs_do_not_depend_on_how_events_arrive(spark, sf001, tmp_path)
         overdue.watch_maintenance(spark, str(landing / "*.parquet"), *(str(tmp_path / n) for n in ("runs", "clock", "checkpoint")))
         reports.append(overdue.overdue_runs(spark, str(tmp_path / "runs")).collect())
     assert reports[0] and {tuple(r) for r in reports[-1]} == want and len(reports[-1]) == len(want)
+
+
+def test_changes_since_before_low_page_life_expectancy(spark, sf0001):
+    """Against the whole memory tree and the runs, looked up one by one."""
+    tree, seen = {}, {}
+    for r in memory_jobs.memory_tree_fixed_output(spark, sf0001).collect():
+        tree.setdefault((r.server_id, r.collected_at), {})[r.node_id, r.name] = r.mb
+    for r in read_table(spark, sf0001, "server_info").select("server_id", "collected_at").collect():
+        seen.setdefault(r.server_id, set()).add(r.collected_at)
+    life = [r for r in memory_jobs.memory_health(spark, sf0001).collect() if r.counter_name == "Page life expectancy"]
+    want = set()
+    for run in memory_jobs.ple_low_runs(spark, sf0001).collect():
+        worst = min((r.value, r.collected_at) for r in life if r.server_id == run.server_id and run.run_start <= r.collected_at <= run.run_end)[1]
+        before = max((t for t in seen[run.server_id] if t < run.run_start), default=None)
+        old, new = tree.get((run.server_id, before), {}), tree.get((run.server_id, worst), {})
+        want |= {(run.server_id, run.run_start, before, worst, *node, old.get(node), new.get(node), None if before is None else (new.get(node) or 0) - (old.get(node) or 0)) for node in old | new}
+    assert want and {tuple(r) for r in jobs.memory_pressure_causes(spark, sf0001).collect()} == want
