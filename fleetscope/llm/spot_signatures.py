@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.tables import stored
 
-#: Articles, forms of "to be" and the like in English, German, French and Spanish.
+#: Articles, prepositions, forms of "to be" and the like, one line for each language: English,
+#: German, French, Spanish, Italian, Portuguese, Dutch, Swedish, Polish, Turkish, Russian.
 ANCHORS = """
 a an and are be by for from in is it of on that the this to was with
 auf das dem den der des die ein eine ist mit nicht und von zu
 au dans de des du est et la le les pour que qui sur un une
 con del el en es las los para por se una y
+che della di gli il nel non per sono
+ao da do dos em não os uma
+aan dat een het niet op te van voor zijn
+att av det ett för inte med och som till är
+jest na nie od się w z że
+bir bu da de için ile ve
+в и из к на не о от по с у что это
 """
 CHAIN = 3
 #: Stands for a missing doc_id.
@@ -31,8 +39,8 @@ NO_ID = -(1 << 63)
 def signatures(text: Column, anchors: str = ANCHORS, chain: int = CHAIN) -> Column:
     """Sorted distinct hashes of a text's signatures: array<long>, never null.
 
-    A text without anchors has one signature, its whole sequence of words; one that is
-    null or has no letter or digit has none.
+    A text without anchors has its single words and its whole sequence of words as
+    signatures; one that is null or has no letter or digit has none.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     marked = F.array_join(F.transform(words, lambda w: F.when(w.isin(*sorted(set(anchors.split()))), "|").otherwise(w)), " ")
@@ -40,7 +48,7 @@ def signatures(text: Column, anchors: str = ANCHORS, chain: int = CHAIN) -> Colu
     parts = F.slice(F.split(marked, r"\|"), 2, F.length(marked) + 1)
     found = F.filter(F.transform(parts, lambda p: F.substring_index(F.trim(p), " ", chain)), lambda p: p != "")
     plain = F.array_join(words, " ")
-    whole = F.when(plain == "", F.array().cast("array<string>")).otherwise(F.array(plain))
+    whole = F.when(plain == "", F.array().cast("array<string>")).otherwise(F.array_append(words, plain))
     return F.array_sort(F.array_distinct(F.transform(F.when(F.size(found) > 0, found).otherwise(whole), lambda p: F.xxhash64(p))))
 
 
