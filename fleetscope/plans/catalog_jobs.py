@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.operators import catalog, profiling, work_events
+from fleetscope.operators import catalog, maintenance_window, profiling, work_events
 from fleetscope.session import job_table_path, prepare
 from fleetscope.sources import history
 from fleetscope.sources.tables import read_table
@@ -146,6 +146,14 @@ def maintenance_progress(spark: SparkSession, data_dir: str, readers: int = 4) -
         maintenance_status(spark, data_dir), pending_work(spark, data_dir), readers)
 
 
+def maintenance_window_plan(spark: SparkSession, data_dir: str, window_minutes: int = 120, readers: int = 4) -> DataFrame:
+    """What the next maintenance window can refresh, when, and what no longer fits."""
+    events, stats, objs = _read(spark, data_dir, "work_events", "stats_catalog", "db_objects")
+    return maintenance_window.maintenance_window_plan(
+        _worklist(spark, data_dir), maintenance_window.modified_shares(stats, objs),
+        work_events.maintenance_status(events), window_minutes, readers)
+
+
 def refresh_statistics(spark: SparkSession, data_dir: str, fraction: float | None = None) -> DataFrame:
     """Recompute the statistics in the worklist from the exported table rows, fully or
     from a sample: per column rows, NULLs, distinct values, extremes and quartiles."""
@@ -299,6 +307,32 @@ SELECT server_id, database_name, coalesce(pending, 0) AS pending, running, done,
   CASE WHEN coalesce(pending, 0) + running = 0 THEN 0 ELSE avg_duration_s * (coalesce(pending, 0) + running) / 4 END AS remaining_s
 FROM s LEFT JOIN p USING (server_id, database_name)"""
 
+MAINTENANCE_WINDOW_PLAN_SQL = "WITH RECURSIVE" + _EXPANDED + f""",
+done AS (SELECT *, epoch_us(end_time) - epoch_us(begin_time) AS us FROM ({MAINTENANCE_STATUS_SQL}) WHERE status = 'done'),
+means AS (SELECT server_id, database_name, avg(us) AS us FROM done GROUP BY ALL),
+shares AS (
+  SELECT server_id, database_name, schema_name, object_name, stat_name,
+    max(CASE WHEN s.rows <> 0 THEN CAST(s.modification_counter AS DOUBLE) / s.rows END) AS mod_ratio
+  FROM stats_catalog s JOIN obj o USING (server_id, database_name, object_id) GROUP BY ALL),
+queue AS (
+  SELECT w.server_id, w.database_name, w.work_id, w.schema_name, w.object_name, w.stat_name, mod_ratio,
+    CAST(floor(greatest(coalesce(d.us, m.us, 60000000), 0) / 1000 + 0.5) AS BIGINT) AS expected_ms,
+    row_number() OVER (PARTITION BY w.server_id, w.database_name ORDER BY mod_ratio DESC NULLS LAST, w.work_id) AS place
+  FROM worklist w LEFT JOIN shares USING (server_id, database_name, schema_name, object_name, stat_name)
+  LEFT JOIN done d USING (server_id, database_name, schema_name, object_name, stat_name)
+  LEFT JOIN means m USING (server_id, database_name)),
+-- free: when each reader is free, before the item at this place
+turns AS (
+  SELECT server_id, database_name, CAST(1 AS BIGINT) AS place, [CAST(0 AS BIGINT), 0, 0, 0] AS free FROM queue WHERE place = 1
+  UNION ALL
+  SELECT t.server_id, t.database_name, t.place + 1,
+    list_transform(t.free, lambda x, i: CASE WHEN i = list_position(t.free, list_min(t.free)) THEN x + q.expected_ms ELSE x END)
+  FROM turns t JOIN queue q USING (server_id, database_name, place))
+SELECT server_id, database_name, work_id, schema_name, object_name, stat_name, mod_ratio, expected_ms,
+  CAST(list_position(free, list_min(free)) AS INTEGER) AS reader, list_min(free) AS start_ms,
+  list_min(free) + expected_ms AS end_ms, list_min(free) + expected_ms <= 120 * 60000 AS fits
+FROM queue JOIN turns USING (server_id, database_name, place)"""
+
 STATISTICS_DENSITY_SQL = """
 WITH s AS (SELECT DISTINCT server_id, database_name, object_id, stats_id, stat_name, stat_columns FROM stats_catalog),
 x AS (SELECT *, unnest(range(1, len(stat_columns) + 1)) AS prefix_length FROM s),
@@ -333,6 +367,7 @@ FROM listed l LEFT JOIN measured m USING (server_id, database_name, object_id, c
 ORACLE_SQL = {
     "refresh_statistics": REFRESH_STATISTICS_SQL,
     "maintenance_progress": MAINTENANCE_PROGRESS_SQL,
+    "maintenance_window_plan": MAINTENANCE_WINDOW_PLAN_SQL,
     "statistics_density": STATISTICS_DENSITY_SQL,
     "work_status_stream": WORK_LOG_SQL,
     "statistics_update_plan": "WITH" + _EXPANDED + """
