io_latency_shifts: bring each file's history together once

Symptom: io_latency_shifts wrote 183 MB and read 241 MB of shuffle data for 1,188,790 rows of file_stats.
Evidence: The plan had 8 exchanges. Collections were paired by file and day, then shuffled again to join each day to the day before, and a third time to gather every file for the search for steady periods.
Fix: Collections are now paired in the task that goes on to search the file's history, and reads and writes of a file are cut into periods there. Two exchanges are left: one for the first collection of a minute, one by file.
Effect: at 1 GB of input CPU 1418 -> 1400 s, shuffle 1.86 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 86 -> 99 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 8903 -> 7475 s, shuffle 14.23 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 239 -> 186 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 1714 -> 1523 s, shuffle 1.86 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 108 -> 111 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetscope.operators.file_io import steady_pairs
 
 SHORTEST = 12
-SERIES = ["server_id", "database_id", "file_id", "measure"]
+FILE = ["server_id", "database_id", "file_id"]
 PERIODS = ("server_id string, database_id int, file_id int, measure string, period_no int, "
            "start_at timestamp, end_at timestamp, points long, mean_ms double")
 
@@ -57,21 +57,28 @@ def steady_periods(values: np.ndarray, shortest: int = SHORTEST) -> list[int]:
     return cuts[::-1]
 
 
-def _cut(series: pd.DataFrame) -> pd.DataFrame:
-    series = series.sort_values("collected_at")
-    values, times = series["ms"].to_numpy(np.float64), series["collected_at"].to_numpy()
-    starts = np.array(steady_periods(values))
-    ends = np.append(starts[1:], len(values))
-    return pd.DataFrame({name: series[name].iloc[0] for name in SERIES} | {
-        "period_no": np.arange(1, len(starts) + 1), "start_at": times[starts], "end_at": times[ends - 1],
-        "points": ends - starts, "mean_ms": np.add.reduceat(values, starts) / (ends - starts)})
+def _cut(file: pd.DataFrame) -> pd.DataFrame:
+    """The periods of one file's read latencies, then of its write latencies."""
+    file = file.sort_values("collected_at")
+    found = []
+    for measure in ("read", "write"):
+        series = file[file[measure].notna()]
+        if series.empty:
+            continue
+        values, times = series[measure].to_numpy(np.float64), series["collected_at"].to_numpy()
+        starts = np.array(steady_periods(values))
+        ends = np.append(starts[1:], len(values))
+        found.append(pd.DataFrame({name: series[name].iloc[0] for name in FILE} | {
+            "measure": measure, "period_no": np.arange(1, len(starts) + 1), "start_at": times[starts], "end_at": times[ends - 1],
+            "points": ends - starts, "mean_ms": np.add.reduceat(values, starts) / (ends - starts)}))
+    return pd.concat(found)
 
 
 def latency_periods(first_collections: DataFrame) -> DataFrame:
     """Per file and measure (read or write): its periods of steady latency, in time order.
 
-    A task holds one file's values, one for each collection in which it was used."""
-    of = lambda kind: F.struct(F.lit(kind).alias("measure"), F.col(f"d_num_of_{kind}s").alias("n"), F.col(f"d_io_stall_{kind}_ms").alias("stall"))
-    each = steady_pairs(first_collections).select(*SERIES[:3], "collected_at", F.explode(F.array(of("read"), of("write"))).alias("m"))
-    values = each.where("m.n > 0").select(*SERIES[:3], "m.measure", "collected_at", (F.col("m.stall") / F.col("m.n")).alias("ms"))
-    return values.groupBy(*SERIES).applyInPandas(_cut, PERIODS)
+    A task holds one file's values, one for each collection in which it was used. Files are
+    brought together once, to pair their collections, and cut into periods where they are."""
+    latency = lambda kind: F.when(F.col(f"d_num_of_{kind}s") > 0, F.col(f"d_io_stall_{kind}_ms") / F.col(f"d_num_of_{kind}s")).alias(kind)
+    values = steady_pairs(first_collections, together=True).select(*FILE, "collected_at", latency("read"), latency("write"))
+    return values.where("read is not null or write is not null").groupBy(*FILE).applyInPandas(_cut, PERIODS)

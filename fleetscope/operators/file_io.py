@@ -437,12 +437,13 @@ def io_latency_anomalies(file_stats: DataFrame, baseline_hours: int = 168, min_p
 STEADY_COUNTERS = ["num_of_reads", "num_of_writes", "io_stall_read_ms", "io_stall_write_ms"]
 
 
-def steady_pairs(first_collections: DataFrame, cols: list[str] | None = None) -> DataFrame:
+def steady_pairs(first_collections: DataFrame, cols: list[str] | None = None, together: bool = False) -> DataFrame:
     """Each file row with what its counters grew by (``d_<counter>``) since the file's
-    previous collection (``since``), both NULL if it has none or was restarted between."""
+    previous collection (``since``), both NULL if it has none or was restarted between.
+    ``together`` is for callers that group by file next (see ``with_previous``)."""
     keys = ["server_id", "database_id", "file_id"]
     known = ["collected_at", "file_handle", *STEADY_COUNTERS]
-    pairs = with_previous(first_collections.select(*keys, *known, *(cols or [])), keys, known)
+    pairs = with_previous(first_collections.select(*keys, *known, *(cols or [])), keys, known, together=together)
     steady = F.col("_has_prev") & (F.col("file_handle") == F.col("_prev_file_handle"))
     for c in STEADY_COUNTERS:
         steady = steady & (F.col(c) >= F.col(f"_prev_{c}"))

@@ -47,7 +47,7 @@ def position_in_time(rows: DataFrame, keys: list[str], time_col: str = "collecte
 
 
 def with_previous(rows: DataFrame, keys: list[str], cols: list[str],
-                  time_col: str = "collected_at") -> DataFrame:
+                  time_col: str = "collected_at", together: bool = False) -> DataFrame:
     """Add ``_prev_<c>`` for each of ``cols`` and ``_has_prev``: the values of the
     row of the same ``keys`` just before it in ``time_col`` order (rows are unique
     per keys and time), as a lag over the key's whole history would give.
@@ -58,7 +58,17 @@ def with_previous(rows: DataFrame, keys: list[str], cols: list[str],
     of one key, however long the key's history is.  Rows with a NULL time are
     compared only among themselves: no timed row takes its previous values from
     them.
+
+    With ``together``, a key's whole history is sorted in one task.  This is for callers
+    that next group by ``keys`` and gather it there anyway: rows are shuffled once, and
+    that grouping finds them in place.
     """
+    if together:
+        history = Window.partitionBy(*keys).orderBy(time_col)
+        before = {f"_prev_{c}": F.lag(c).over(history) for c in cols}
+        paired = rows.withColumns(before | {"_before": F.lag(F.lit(True)).over(history), "_before_at": F.lag(time_col).over(history)})
+        has_prev = F.col("_before").isNotNull() & (F.col("_before_at").isNotNull() | F.col(time_col).isNull())
+        return paired.select(*rows.columns, *[F.when(has_prev, F.col(c)).alias(c) for c in before], has_prev.alias("_has_prev"))
     dated = rows.withColumn("_day", F.to_date(time_col))
     day = Window.partitionBy(*keys, "_day").orderBy(time_col)
     local = dated

@@ -1,4 +1,5 @@
-"""Build small export tables with their fixed schemas for hand-worked cases."""
+"""Build small export tables with their fixed schemas for hand-worked cases, and count the
+shuffles of a plan."""
 
 from __future__ import annotations
 
@@ -20,3 +21,8 @@ def table(spark, kind: str, rows: list[dict], **defaults):
         merged = {**defaults, **r}
         full.append(tuple(merged.get(f.name) for f in schema.fields))
     return spark.createDataFrame(full, schema)
+
+
+def shuffles(df) -> int:
+    """How often ``df`` deals out rows anew, by its plan before it runs."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")

@@ -20,7 +20,7 @@ from fleetscope.plans import memory_jobs
 from fleetscope.sources.tables import read_table
 from fleetscope.streaming import overdue
 from tests.compare import assert_same_rows
-from tests.rows import table, ts
+from tests.rows import shuffles, table, ts
 
 START = ts("2026-10-01 00:00:00")
 minutes = lambda n: START + dt.timedelta(minutes=n)
@@ -138,6 +138,23 @@ def test_periods_cover_every_value(spark, sf0001):
     assert (got["start_at"] <= got["end_at"]).all()
 
 
+def test_periods_are_found_in_two_shuffles(spark, sf0001):
+    # one to find the first collection of a minute, one to bring each file's history together
+    assert shuffles(jobs.io_latency_shifts(spark, sf0001)) == 2
+
+
+def test_periods_of_odd_files(spark):
+    # file 1 is only read, file 2 never used, file 3 restarted before its last collection; copies count once
+    reads = {1: [0, 10, 30, 30], 2: [5, 5, 5, 5], 3: [0, 10, 20, 1]}
+    rows = [{"server_id": server, "database_id": None if server is None else 1, "collected_at": minutes(1440 * i), "file_id": f,
+             "num_of_reads": n, "io_stall_read_ms": 2 * n, "num_of_writes": 7 * i if f == 3 else 0, "io_stall_write_ms": 0}
+            for server in ("a", None) for f, counts in reads.items() for i, n in enumerate(counts)]
+    got = change_points.latency_periods(stamp_collections(table(spark, "file_stats", rows + rows, file_handle="h"))).collect()
+    assert Counter(map(tuple, got)) == Counter(
+        (server, server and 1, f, measure, 1, minutes(1440), minutes(2880), 2, ms)
+        for server in ("a", None) for f, measure, ms in ((1, "read", 2.0), (3, "read", 2.0), (3, "write", 0.0)))
+
+
 def test_blocked_seconds_match_every_second_counted(spark):
     at = lambda s: START + dt.timedelta(seconds=s)
     collected = [0, 3000, 3700, 8000, 20_000]

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -61,12 +62,13 @@ def test_flagged_runs_match_brute_force(spark):
     assert sorted(map(tuple, runs.collect())) == sorted(expected)
 
 
-def test_previous_row_matches_whole_key_lag(spark):
+@pytest.mark.parametrize("together", [False, True])
+def test_previous_row_matches_whole_key_lag(spark, together):
     rows = [(s, t, i if i % 7 else None) for i, (s, t, _) in enumerate(_rows())]
     # a NULL key forms its own series, as in a window partition
     rows += [(None, dt.datetime(2026, 10, 3, 23, 59), 1), (None, dt.datetime(2026, 10, 5, 0, 1), 2)]
     df = spark.createDataFrame(rows, "server_id string, collected_at timestamp, v int")
-    got = with_previous(df, ["server_id"], ["v"]).select("server_id", "collected_at", "_prev_v", "_has_prev")
+    got = with_previous(df, ["server_id"], ["v"], together=together).select("server_id", "collected_at", "_prev_v", "_has_prev")
     w = Window.partitionBy("server_id").orderBy("collected_at")
     want = df.select(
         "server_id", "collected_at", F.lag("v").over(w).alias("_prev_v"),
@@ -75,10 +77,11 @@ def test_previous_row_matches_whole_key_lag(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
-def test_rows_without_time_stay_apart(spark):
+@pytest.mark.parametrize("together", [False, True])
+def test_rows_without_time_stay_apart(spark, together):
     rows = [("a", None, 1), ("a", dt.datetime(2026, 10, 1, 8, 0), 2), ("a", dt.datetime(2026, 10, 2, 8, 0), 3)]
     df = spark.createDataFrame(rows, "server_id string, collected_at timestamp, v int")
-    got = {r.v: (r._prev_v, r._has_prev) for r in with_previous(df, ["server_id"], ["v"]).collect()}
+    got = {r.v: (r._prev_v, r._has_prev) for r in with_previous(df, ["server_id"], ["v"], together=together).collect()}
     assert got == {1: (None, False), 2: (None, False), 3: (2, True)}
 
 
